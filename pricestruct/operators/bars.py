@@ -40,7 +40,9 @@ def add_index(bars: DataFrame) -> DataFrame:
 def ticks_to_bars(ticks: DataFrame, timeframe: str = "1 hour") -> DataFrame:
     """OHLC and tick count per (symbol, period); empty periods give no bar.
 
-    Open and close are the first and last prices by (ts, seq).  The aggregate
+    Open and close are the first and last prices by (ts, seq).  Each bar also
+    carries ``first_tick`` (ts, seq of its first tick) and ``last_ts`` for
+    outcome clocks that start or end inside a bar.  The aggregate
     is partial/final, so a hot symbol is pre-reduced map-side before the
     shuffle on (symbol, period).
     """
@@ -51,11 +53,13 @@ def ticks_to_bars(ticks: DataFrame, timeframe: str = "1 hour") -> DataFrame:
                  F.max("price").alias("high"),
                  F.min("price").alias("low"),
                  F.max_by("price", order).alias("close"),
-                 F.count(F.lit(1)).alias("volume"))
+                 F.count(F.lit(1)).alias("volume"),
+                 F.min(order).alias("first_tick"),
+                 F.max("ts").alias("last_ts"))
             .select("symbol", F.col("bts").alias("ts"),
                     (F.col("bts") + F.expr(f"INTERVAL {_TIMEFRAMES[timeframe]}")).alias("end_ts"),
-                    "open", "high", "low", "close", "volume"))
-    return add_index(bars).select(*BAR_COLUMNS)
+                    "open", "high", "low", "close", "volume", "first_tick", "last_ts"))
+    return add_index(bars).select(*BAR_COLUMNS, "first_tick", "last_ts")
 
 
 def resample_bars(bars: DataFrame, timeframe: str) -> DataFrame:

@@ -36,7 +36,7 @@ def ingest_quotes(spark: SparkSession, base: str) -> DataFrame:
 
 def hourly_bars(spark: SparkSession, base: str) -> DataFrame:
     """H1 OHLC bars with tick counts per symbol and UTC hour."""
-    return h1_bars(spark, base)
+    return h1_bars(spark, base).select(*B.BAR_COLUMNS)
 
 
 def resample_bars(spark: SparkSession, base: str, timeframes=("4 hours", "1 day")) -> DataFrame:
