@@ -14,7 +14,9 @@ from pyspark import cloudpickle
 
 
 def ship_module(name: str) -> None:
-    module = sys.modules[name]
+    """Register the top-level package of module ``name`` (and so all of its
+    submodules) for by-value pickling."""
+    module = sys.modules[name.split(".")[0]]
     try:
         cloudpickle.register_pickle_by_value(module)
     except ValueError:
