@@ -17,8 +17,15 @@ def colour(open_: str | Column = "open", close: str | Column = "close") -> Colum
 
 
 def round_half_away(x: str | Column, scale: int = 0) -> Column:
-    """Round half away from zero (Spark's ``round`` on doubles is HALF_UP)."""
-    return F.round(col(x), scale)
+    """Round the binary double half away from zero at ``scale`` decimals.
+
+    Spark's ``round`` rounds the shortest decimal string of a double, so
+    2.036135 (stored just below the half) would go up; this rounds the value
+    actually stored, like C ``round`` on ``x * 10^scale``.
+    """
+    v = col(x)
+    f = float(10 ** scale)
+    return F.signum(v) * F.floor(F.abs(v) * f + 0.5) / f
 
 
 def hour_start(ts: str | Column) -> Column:

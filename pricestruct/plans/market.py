@@ -130,3 +130,16 @@ def attach_timeframe(spark: SparkSession, base: str, timeframe: str = "4 hours")
     higher = B.resample_bars(h1, timeframe)
     return B.attach_timeframe(h1.select("symbol", "ts"), higher).select(
         "symbol", "ts", "higher_ts", "higher_high", "higher_low", "higher_close")
+
+
+def manual_levels(spark: SparkSession, base: str) -> DataFrame:
+    from pricestruct.operators.edits import clean_captured_levels
+    from pricestruct.session import read_table as _rt
+    return clean_captured_levels(_rt(spark, base, "level_edits"))
+
+
+def merge_levels(spark: SparkSession, base: str) -> DataFrame:
+    """Manual levels first, then grid levels not within 1000 ticks of a kept level."""
+    from pricestruct.operators.edits import merge_levels as merge
+    tol = specs(spark, base).select("symbol", (F.lit(1000.0) * F.col("tick_size")).alias("tol"))
+    return merge(manual_levels(spark, base), grid_levels(spark, base), tol)

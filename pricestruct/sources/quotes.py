@@ -48,14 +48,17 @@ def quarantine_reason() -> F.Column:
 def clean_ticks(quotes: DataFrame) -> DataFrame:
     """One row per distinct ``seq`` with a positive price.
 
-    Copies of one quote are identical apart from ``recv_ts``, so any copy
-    represents it; the shuffle is keyed by ``seq`` and therefore even no matter
-    how skewed the symbols are.
+    Redelivered copies of a quote share its ``seq``; the first arrival (least
+    ``recv_ts``) represents it, so the result does not depend on which copy a
+    task sees first.  The aggregation is keyed by ``seq`` (partial, then
+    final), so the shuffle stays even no matter how skewed the symbols are.
     """
+    payload = F.struct(*[F.col(c) for c in TICK_COLUMNS if c != "seq"])
     return (quotes
             .where(F.col("price").isNotNull() & (F.col("price") > 0))
-            .select(*TICK_COLUMNS)
-            .dropDuplicates(["seq"]))
+            .groupBy("seq")
+            .agg(F.min_by(payload, "recv_ts").alias("q"))
+            .select("seq", *[F.col(f"q.{c}").alias(c) for c in TICK_COLUMNS if c != "seq"]))
 
 
 def quarantined_quotes(quotes: DataFrame) -> DataFrame:
