@@ -143,3 +143,25 @@ def merge_levels(spark: SparkSession, base: str) -> DataFrame:
     from pricestruct.operators.edits import merge_levels as merge
     tol = specs(spark, base).select("symbol", (F.lit(1000.0) * F.col("tick_size")).alias("tol"))
     return merge(manual_levels(spark, base), grid_levels(spark, base), tol)
+
+
+def bars_with_tick(spark: SparkSession, base: str) -> DataFrame:
+    return h1_bars(spark, base).join(specs(spark, base).select("symbol", "tick_size"), "symbol", "left")
+
+
+def atr_levels(spark: SparkSession, base: str) -> DataFrame:
+    """ATR-scaled grid levels, five nearest on each side of the last close."""
+    from pricestruct.operators.detectors import atr_levels as detect
+    return detect(bars_with_tick(spark, base), lookback=LOOKBACK)
+
+
+def volatility_levels(spark: SparkSession, base: str) -> DataFrame:
+    """Body-scaled swing buckets, strongest first, spaced by two bodies."""
+    from pricestruct.operators.detectors import volatility_levels as detect
+    return detect(bars_with_tick(spark, base), lookback=LOOKBACK)
+
+
+def recent_touch_levels(spark: SparkSession, base: str) -> DataFrame:
+    """Manual levels plus touch-counted leader clusters of recent highs and lows."""
+    from pricestruct.operators.detectors import recent_touch_levels as detect
+    return detect(bars_with_tick(spark, base), manual_levels(spark, base), lookback=LOOKBACK)
