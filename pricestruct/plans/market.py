@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pricestruct.operators import bars as B
 from pricestruct.operators import levels as LV
 from pricestruct.operators import signals as S
+from pricestruct.operators import snapshots as SN
 from pricestruct.operators import swings as SW
-from pricestruct.session import prepare, read_table
+from pricestruct.session import fresh_run_dir, prepare, read_table, stage_table
 from pricestruct.sources.quotes import QUOTES_SCHEMA, clean_ticks
 
 LOOKBACK = 5000
@@ -97,11 +98,48 @@ def signals_from_snapshots(bars: DataFrame, snaps: DataFrame, on_equal: str = "n
                          "entry", "target", "stop", "next_ts")
 
 
+def level_signal_job(spark: SparkSession, base: str, name: str, history, on_equal: str = "none") -> DataFrame:
+    """Shared shape of the point-in-time level signal jobs.
+
+    Clean ticks become H1 bars, written partitioned by symbol; ``history``
+    turns those bars into daily level snapshots (symbol, as_of, levels),
+    written as well; the setups are written partitioned by symbol and read
+    back.  Each written table is a restart point if executors are lost.
+    """
+    run = fresh_run_dir(spark, name)
+    staged = stage_table(h1_bars(spark, base), f"{run}/h1_bars", ["symbol"])
+    bars = LV.with_grid(staged, specs(spark, base))
+    snaps = stage_table(history(bars), f"{run}/level_snapshots", ["symbol"])
+    setups = signals_from_snapshots(bars, snaps, on_equal).drop("next_ts")
+    return stage_table(setups, f"{run}/setups", ["symbol"])
+
+
 def grid_level_signals(spark: SparkSession, base: str) -> DataFrame:
     """Ticks -> H1 bars -> daily point-in-time grid levels -> bracketed setups."""
-    bars, cal, hist = grid_history_parts(spark, base)
-    snaps = LV.level_snapshots(hist, cal)
-    return signals_from_snapshots(bars, snaps).drop("next_ts")
+    def history(bars):
+        cal = LV.snapshot_calendar(bars)
+        return LV.level_snapshots(LV.grid_level_history(bars, lookback=LOOKBACK, calendar=cal), cal)
+    return level_signal_job(spark, base, "grid-level-signals", history)
+
+
+def atr_level_signals(spark: SparkSession, base: str) -> DataFrame:
+    """The grid-signal job on daily ATR-scaled levels; a next open equal to
+    the focus sells."""
+    return level_signal_job(spark, base, "atr-level-signals",
+                            lambda bars: SN.atr_level_history(bars, lookback=LOOKBACK), on_equal="sell")
+
+
+def daily_range_levels(spark: SparkSession, base: str) -> DataFrame:
+    """Swing clusters sized by the previous day's range, locked, five nearest per side."""
+    return SN.daily_range_levels(bars_with_tick(spark, base), lookback=LOOKBACK)
+
+
+def daily_range_level_signals(spark: SparkSession, base: str) -> DataFrame:
+    """The grid-signal job on daily-range levels rebuilt each midnight; a next
+    open equal to the focus sells."""
+    return level_signal_job(spark, base, "daily-range-level-signals",
+                            lambda bars: SN.daily_range_level_history(bars, lookback=LOOKBACK),
+                            on_equal="sell")
 
 
 def average_true_range(spark: SparkSession, base: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC calendar arithmetic and adaptive execution
@@ -59,3 +62,32 @@ def cut_lineage(df: DataFrame, eager: bool = True) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
     return df.checkpoint(eager=eager)
+
+
+def work_root(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder; a private temporary folder
+    only when the session names none (local runs and tests)."""
+    root = checkpoint_dir(spark)
+    if root:
+        return root
+    return tempfile.mkdtemp(prefix="pricestruct-")
+
+
+def fresh_run_dir(spark: SparkSession, name: str) -> str:
+    """A new folder name under the work root for one run of a job."""
+    return f"{work_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stage_table(df: DataFrame, folder: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write an intermediate table and continue from the written copy.
+
+    Later stages then recompute from these files, not from the raw scan, when
+    an executor is lost.  Columns keep their order after the read-back.
+    """
+    cols = df.columns
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(folder)
+    # the schema is given so that an empty result reads back too
+    return df.sparkSession.read.schema(df.schema).parquet(folder).select(*cols)

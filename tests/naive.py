@@ -54,3 +54,42 @@ def replay_grid(highs, lows, grid, min_dist, min_taps=3, min_strength=1.5, decay
                     locked.append((price, taps, last))
                     locked_set.add(b)
     return [(p, t, t * math.exp(-decay * (n - 2 - last))) for p, t, last in locked]
+
+
+def replay_clusters(highs, lows, tol, min_dist, min_taps=3, min_strength=1.5, decay=0.0005):
+    """Bar-by-bar leader clustering and locking over one window.
+
+    A tap joins the earliest-founded cluster whose founder is strictly within
+    ``tol`` of it, else founds one.  Returns [(price, taps, strength)] in lock order.
+    """
+    n = len(highs)
+    if n < 3:
+        return []
+    clusters = []  # [founder price, taps, last]
+    locked = []
+    locked_ids = set()
+    for i in range(1, n - 1):
+        for kind in (0, 1):
+            if kind == 0:
+                ok = highs[i] > highs[i - 1] and highs[i] > highs[i + 1]
+                p = highs[i]
+            else:
+                ok = lows[i] < lows[i - 1] and lows[i] < lows[i + 1]
+                p = lows[i]
+            if not ok:
+                continue
+            for c in clusters:
+                if abs(c[0] - p) < tol:
+                    c[1] += 1
+                    c[2] = i
+                    break
+            else:
+                clusters.append([p, 1, i])
+        for cid, (price, taps, last) in enumerate(clusters):
+            if cid in locked_ids:
+                continue
+            if taps >= min_taps and taps * math.exp(-decay * (i - last)) >= min_strength:
+                if all(abs(lp - price) >= min_dist for lp, _, _ in locked):
+                    locked.append((price, taps, last))
+                    locked_ids.add(cid)
+    return [(p, t, t * math.exp(-decay * (n - 2 - last))) for p, t, last in locked]
