@@ -85,11 +85,18 @@ def grid_level_history(spark: SparkSession, base: str) -> DataFrame:
 
 
 def signals_from_snapshots(bars: DataFrame, snaps: DataFrame, on_equal: str = "none") -> DataFrame:
-    """Bars against the daily snapshot in force at their end_ts, priced at the
-    next open: focus, classify, sandwich (0.5 tick) and bracket (2 ticks)."""
+    """Bars against the snapshot in force at their end_ts, priced at the next
+    open: focus, classify, sandwich (0.5 tick) and bracket (2 ticks).
+
+    Daily snapshots (keyed by ``as_of``) apply from their midnight on;
+    per-bar snapshots (keyed by ``e``) apply to the bar that ends them.
+    """
     tick = F.col("tick_size")
-    b = B.bar_context(S.with_next_open(bars)).withColumn("as_of", F.date_trunc("day", "end_ts"))
-    joined = b.join(snaps, ["symbol", "as_of"], "inner")
+    b = B.bar_context(S.with_next_open(bars))
+    if "as_of" in snaps.columns:
+        joined = b.withColumn("as_of", F.date_trunc("day", "end_ts")).join(snaps, ["symbol", "as_of"], "inner")
+    else:
+        joined = b.join(snaps.withColumnRenamed("e", "idx"), ["symbol", "idx"], "inner")
     focused = S.focus_level(joined, tol=0.5 * tick)
     sig = S.classify_signals(focused, ref="next_open", on_equal=on_equal)
     sig = S.sandwich_filter(sig, gap=0.5 * tick)
@@ -102,8 +109,8 @@ def level_signal_job(spark: SparkSession, base: str, name: str, history, on_equa
     """Shared shape of the point-in-time level signal jobs.
 
     Clean ticks become H1 bars, written partitioned by symbol; ``history``
-    turns those bars into daily level snapshots (symbol, as_of, levels),
-    written as well; the setups are written partitioned by symbol and read
+    turns those bars into level snapshots, daily (symbol, as_of, levels) or
+    per bar (symbol, e, levels), written as well; the setups are written partitioned by symbol and read
     back.  Each written table is a restart point if executors are lost.
     """
     run = fresh_run_dir(spark, name)
@@ -129,6 +136,14 @@ def atr_level_signals(spark: SparkSession, base: str) -> DataFrame:
                             lambda bars: SN.atr_level_history(bars, lookback=LOOKBACK), on_equal="sell")
 
 
+def volatility_level_signals(spark: SparkSession, base: str) -> DataFrame:
+    """The grid-signal job on body-scaled strongest-first levels rebuilt after
+    every bar; a next open equal to the focus sells."""
+    return level_signal_job(spark, base, "volatility-level-signals",
+                            lambda bars: SN.per_bar_snapshots(SN.volatility_level_history(bars, lookback=LOOKBACK)),
+                            on_equal="sell")
+
+
 def daily_range_levels(spark: SparkSession, base: str) -> DataFrame:
     """Swing clusters sized by the previous day's range, locked, five nearest per side."""
     return SN.daily_range_levels(bars_with_tick(spark, base), lookback=LOOKBACK)

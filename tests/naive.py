@@ -93,3 +93,33 @@ def replay_clusters(highs, lows, tol, min_dist, min_taps=3, min_strength=1.5, de
                     locked.append((price, taps, last))
                     locked_ids.add(cid)
     return [(p, t, t * math.exp(-decay * (n - 2 - last))) for p, t, last in locked]
+
+
+def replay_volatility(opens, highs, lows, closes, tick, period=20, min_bars=25, grid_factor=0.25,
+                      spacing_factor=2.0, fallback_ticks=20.0, min_taps=3, min_strength=1.5, decay=0.0005):
+    """Body-scaled buckets of one window, kept strongest first; [(price, taps, strength)]."""
+    n = len(highs)
+    if n < min_bars:
+        return []
+    body = sum(abs(c - o) for o, c in zip(opens[-period:], closes[-period:])) / period
+    if body == 0:
+        body = fallback_ticks * tick
+    grid = grid_factor * body
+    buckets = {}  # bucket -> [taps, first seen (bar, kind), last bar]
+    for i, kind, p in swings(highs, lows):
+        x = p / grid
+        b = int(math.floor(abs(x) + 0.5)) * (1 if x >= 0 else -1)
+        if b not in buckets:
+            buckets[b] = [0, (i, kind), i]
+        buckets[b][0] += 1
+        buckets[b][2] = i
+    cands = []
+    for b, (taps, first, last) in buckets.items():
+        strength = taps * math.exp(-decay * (n - last))
+        if taps >= min_taps and strength >= min_strength:
+            cands.append((-strength, first, b * grid, taps, strength))
+    kept = []
+    for _, _, price, taps, strength in sorted(cands):
+        if all(abs(k[0] - price) >= spacing_factor * body for k in kept):
+            kept.append((price, taps, strength))
+    return kept

@@ -67,3 +67,39 @@ def test_daily_range_levels_are_nearest_per_side(spark):
         assert above == sorted(above) and below == sorted(below, reverse=True)
         assert [r.ord for r in mine] == list(range(1, len(mine) + 1))
         assert [r.price for r in mine] == above + below
+
+
+def test_volatility_history_matches_replay_per_bar(spark):
+    from tests.naive import replay_volatility
+    lookback = 60
+    rows = _walk_bars(51, 220, "AAA") + _walk_bars(52, 20, "BBB")
+    bars = _bars_df(spark, rows).drop("grid", "min_dist").withColumn("tick_size", F.lit(0.01))
+    got = SN.volatility_level_history(bars, lookback=lookback).collect()
+    by_snap = {}
+    for r in got:
+        by_snap.setdefault((r.symbol, r.e), []).append(r)
+    checked = 0
+    for sym, e in {(r[0], r[3]) for r in rows}:
+        sub = [r for r in rows if r[0] == sym and e - lookback < r[3] <= e]
+        want = replay_volatility([r[4] for r in sub], [r[5] for r in sub], [r[6] for r in sub],
+                                 [r[7] for r in sub], 0.01)
+        mine = sorted(by_snap.get((sym, e), []), key=lambda r: r.ord)
+        assert [m.taps for m in mine] == [w[1] for w in want], (sym, e)
+        for m, w in zip(mine, want):
+            assert m.price == pytest.approx(w[0]) and m.strength == pytest.approx(w[2])
+        checked += bool(want)
+    assert checked > 50
+
+
+def test_latest_window_volatility_levels_match_replay(spark):
+    from pricestruct.operators.detectors import volatility_levels
+    from tests.naive import replay_volatility
+    rows = _walk_bars(61, 300, "AAA") + _walk_bars(62, 24, "BBB") + _walk_bars(63, 90, "CCC")
+    bars = _bars_df(spark, rows).drop("grid", "min_dist").withColumn("tick_size", F.lit(0.01))
+    got = volatility_levels(bars, lookback=120).collect()
+    for sym in ("AAA", "BBB", "CCC"):
+        sub = [r for r in rows if r[0] == sym][-120:]
+        want = replay_volatility([r[4] for r in sub], [r[5] for r in sub], [r[6] for r in sub],
+                                 [r[7] for r in sub], 0.01)
+        mine = sorted((r for r in got if r.symbol == sym), key=lambda r: r.ord)
+        assert [(m.taps, round(m.price, 9)) for m in mine] == [(w[1], round(w[0], 9)) for w in want], sym
