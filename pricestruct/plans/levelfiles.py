@@ -138,7 +138,9 @@ def bracket_targets(spark: SparkSession, base: str, ratio: float = 1.0) -> DataF
     return out.select("symbol", F.col("ts").alias("signal_ts"), "side", "kind", "entry", "target", "stop")
 
 
-def _next_open_entries(spark: SparkSession, base: str, strategy: str, reversal: bool) -> DataFrame:
+def next_open_setups(spark: SparkSession, base: str, strategy: str, reversal: bool) -> DataFrame:
+    """Next-open setups of one strategy against the file in force at the bar's
+    end, with the next bar's ts (``next_ts``) where the entry happens."""
     f = focused(spark, base, at="end_ts")
     sig = S.classify_signals(f, ref="next_open", on_equal="sell")
     red, green = F.col("colour") == "red", F.col("colour") == "green"
@@ -149,17 +151,17 @@ def _next_open_entries(spark: SparkSession, base: str, strategy: str, reversal:
     sig = S.sandwich_filter(sig.where(keep), gap=0.5 * F.col("tick_size"))
     out = S.bracket_targets(sig, gap=2 * F.col("tick_size"), ratio=1.0)
     return out.select("symbol", F.lit(strategy).alias("strategy"), F.col("ts").alias("signal_ts"),
-                      "side", F.lit("market").alias("entry_type"), "entry", "target", "stop")
+                      "side", F.lit("market").alias("entry_type"), "entry", "target", "stop", "next_ts")
 
 
 def reversal_entries(spark: SparkSession, base: str) -> DataFrame:
     """Counter-trend setups: buys after red bars, sells after green, at the next open."""
-    return _next_open_entries(spark, base, "v3a", reversal=True)
+    return next_open_setups(spark, base, "v3a", reversal=True).drop("next_ts")
 
 
 def continuation_entries(spark: SparkSession, base: str) -> DataFrame:
     """Trend setups: buys unless red, sells unless green, at the next open."""
-    return _next_open_entries(spark, base, "v3b", reversal=False)
+    return next_open_setups(spark, base, "v3b", reversal=False).drop("next_ts")
 
 
 def midline_events(spark: SparkSession, base: str) -> DataFrame:
