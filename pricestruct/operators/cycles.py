@@ -108,3 +108,63 @@ def cycle_calendar(phased: DataFrame, anchor: str = ANCHOR, bear_days: int = BEA
         F.struct(F.lit("bull").alias("phase"), F.date_add(start, bear_days).alias("start_day"),
                  F.date_add(start, period).alias("end_day")))))
     return iv.where(F.col("start_day") <= F.col("horizon")).select("symbol", "phase", "start_day", "end_day")
+
+
+def cycle_trades(legs: DataFrame, daily: DataFrame, instruments: DataFrame, capital: float = 10000.0,
+                 pct: float = 50.0) -> DataFrame:
+    """Trade the cycle legs at the next day's open, sized from running equity.
+
+    A leg that opens on the symbol's first dated bar is not traded (no signal
+    on the first bar).  Each other leg enters at the open of the bar after its
+    start day and exits at the open of the bar after its end day; a leg with
+    no such bar stays open.  Lots are ``pct``% of the equity before the trade
+    over price times contract size (a non-positive size counts as 1), rounded
+    to the lot step and clamped to the lot limits; closed trades add
+    ``side * lots * contract_size * (exit - entry)`` to the equity.  Equity
+    compounds in leg order, so the sizing is a fold over each symbol's legs,
+    a few per cycle of several years.
+    Rows: symbol, leg_no, side, entry_day, entry_price, exit_day, exit_price,
+    exit_reason, equity_before, lots, pnl, equity_after.
+    """
+    w = Window.partitionBy("symbol").orderBy("day")
+    nxt = daily.select("symbol", "day", F.lead("day").over(w).alias("next_day"),
+                       F.lead("open").over(w).alias("next_open"))
+    first = legs.groupBy("symbol").agg(F.min("start_day").alias("first_day"))
+    t = (legs.join(first, "symbol").where(F.col("start_day") > F.col("first_day"))
+         .join(nxt.select("symbol", F.col("day").alias("start_day"), F.col("next_day").alias("entry_day"),
+                          F.col("next_open").alias("entry_price")), ["symbol", "start_day"], "left")
+         .join(nxt.select("symbol", F.col("day").alias("end_day"), F.col("next_day").alias("exit_day"),
+                          F.col("next_open").alias("exit_price")), ["symbol", "end_day"], "left")
+         .where(F.col("entry_day").isNotNull()))
+    spec = instruments.select("symbol", F.when(F.col("contract_size").isNull() | (F.col("contract_size") <= 0), 1.0)
+                              .otherwise(F.col("contract_size")).alias("cs"), "lot_step", "lot_min", "lot_max")
+    packed = (t.groupBy("symbol")
+              .agg(F.array_sort(F.collect_list(F.struct(
+                  "leg_no", "side", "entry_day", "entry_price", "exit_day", "exit_price",
+                  F.col("end_reason").alias("exit_reason")))).alias("trades"))
+              .join(spec, "symbol", "left"))
+    out_type = ("array<struct<leg_no:int,side:string,entry_day:date,entry_price:double,exit_day:date,"
+                "exit_price:double,exit_reason:string,equity_before:double,lots:double,pnl:double,"
+                "equity_after:double>>")
+    start = F.struct(F.lit(float(capital)).alias("eq"), F.array().cast(out_type).alias("rows"))
+
+    def step(acc, x):
+        eq = acc["eq"]
+        raw = eq * (pct / 100.0) / (x["entry_price"] * F.col("cs"))
+        stepped = F.round(raw / F.col("lot_step")) * F.col("lot_step")
+        lots = F.greatest(stepped, F.col("lot_min"))
+        lots = F.when(F.col("lot_max").isNull(), lots).otherwise(F.least(lots, F.col("lot_max")))
+        sign = F.when(x["side"] == "long", 1.0).otherwise(-1.0)
+        pnl = F.when(x["exit_price"].isNotNull(), sign * lots * F.col("cs") * (x["exit_price"] - x["entry_price"]))
+        after = eq + F.coalesce(pnl, F.lit(0.0))
+        row = F.struct(x["leg_no"].alias("leg_no"), x["side"].alias("side"), x["entry_day"].alias("entry_day"),
+                       x["entry_price"].alias("entry_price"), x["exit_day"].alias("exit_day"),
+                       x["exit_price"].alias("exit_price"),
+                       F.when(x["exit_price"].isNotNull(), x["exit_reason"]).alias("exit_reason"),
+                       eq.alias("equity_before"), lots.cast("double").alias("lots"), pnl.alias("pnl"),
+                       after.alias("equity_after"))
+        return F.struct(after.alias("eq"), F.concat(acc["rows"], F.array(row)).alias("rows"))
+
+    folded = packed.select("symbol", F.inline(F.aggregate("trades", start, step)["rows"]))
+    return folded.select("symbol", "leg_no", "side", "entry_day", "entry_price", "exit_day", "exit_price",
+                         "exit_reason", "equity_before", "lots", "pnl", "equity_after")

@@ -56,3 +56,10 @@ def cycle_legs(spark: SparkSession, base: str) -> DataFrame:
 def cycle_calendar(spark: SparkSession, base: str) -> DataFrame:
     """Bull and bear intervals per symbol up to two years past its last bar."""
     return C.cycle_calendar(phased(spark, base))
+
+
+def cycle_trader(spark: SparkSession, base: str, capital: float = 10000.0, pct: float = 50.0) -> DataFrame:
+    """Cycle legs traded at the next day's open, sized from compounding equity."""
+    p = phased(spark, base)
+    specs = read_table(spark, base, "instrument_specs")
+    return C.cycle_trades(C.cycle_legs(p), daily_bars(spark, base), specs, capital, pct)
