@@ -74,19 +74,23 @@ def volatility_levels(bars: DataFrame, lookback: int = 5000, period: int = 20, m
     return kept.select("symbol", (F.col("pos") + 1).cast("int").alias("ord"), "l.price", "l.taps", "l.strength")
 
 
-def recent_touch_levels(bars: DataFrame, manual: DataFrame, lookback: int = 5000,
-                        tolerance_ticks: float = 1000.0, min_touches: int = 3, cap: int = 30) -> DataFrame:
-    """Manual levels first, then leader-cluster founders of the window's highs
-    and lows (newest bar first, high before low) with at least
-    ``min_touches`` touches and not within tolerance of a manual level, in
-    founding order; at most ``cap`` rows.
-
-    ``bars``: H1 bars with idx and tick_size.  ``manual``: symbol, price.
+def touch_candidates(bars: DataFrame, manual: DataFrame, lookback: int = 5000,
+                     tolerance_ticks: float = 1000.0, scan: str = "newest") -> DataFrame:
+    """Manual levels and leader-cluster founders of each symbol's latest
+    window, with exact touch counts.
+
+    Points are every bar's high then low, newest bar first (``scan='newest'``)
+    or oldest first (``'oldest'``).  A point joins the earliest-created
+    cluster whose founder is within tolerance (inclusive), else founds one.
+    Rows: symbol, src (0 manual, 1 founder), found (order within src), price,
+    touches, tol, near_manual (a founder within tolerance of a manual level),
+    ref (the window's last close).
     """
     win = _window(bars, lookback).withColumn("tol", F.lit(tolerance_ticks) * F.col("tick_size"))
+    k = -F.col("idx") if scan == "newest" else F.col("idx")
     pts = win.select("symbol", "tol", F.inline(F.array(
-        F.struct((-F.col("idx")).alias("k"), F.lit(0).alias("kind"), F.col("high").alias("price")),
-        F.struct((-F.col("idx")).alias("k"), F.lit(1).alias("kind"), F.col("low").alias("price")))))
+        F.struct(k.alias("k"), F.lit(0).alias("kind"), F.col("high").alias("price")),
+        F.struct(k.alias("k"), F.lit(1).alias("kind"), F.col("low").alias("price")))))
     packed = (pts.groupBy("symbol")
               .agg(F.array_sort(F.collect_list(F.struct("k", "kind", "price"))).alias("p"),
                    F.first("tol").alias("tol")))
@@ -99,12 +103,59 @@ def recent_touch_levels(bars: DataFrame, manual: DataFrame, lookback: int = 5000
             .unionByName(auto.withColumn("src", F.lit(1))))
     touched = count_touches(cand, win.select("symbol", "high", "low"))
     mp = manual.groupBy("symbol").agg(F.collect_list("price").alias("mp"))
-    t = touched.join(mp, "symbol", "left").withColumn("mp", F.coalesce("mp", F.array().cast("array<double>")))
-    near_manual = F.exists("mp", lambda m: F.abs(m - F.col("price")) <= F.col("tol"))
-    keep = (F.col("src") == 0) | ((F.col("touches") >= min_touches) & ~near_manual)
+    ref = _last_bar(win, ["close"]).withColumnRenamed("close", "ref")
+    t = (touched.join(mp, "symbol", "left").join(ref, "symbol", "left")
+         .withColumn("mp", F.coalesce("mp", F.array().cast("array<double>"))))
+    near_manual = (F.col("src") == 1) & F.exists("mp", lambda m: F.abs(m - F.col("price")) <= F.col("tol"))
+    return t.select("symbol", "src", "found", "price",
+                    F.coalesce("touches", F.lit(0)).cast("long").alias("touches"), "tol",
+                    near_manual.alias("near_manual"), "ref")
+
+
+def recent_touch_levels(bars: DataFrame, manual: DataFrame, lookback: int = 5000,
+                        tolerance_ticks: float = 1000.0, min_touches: int = 3, cap: int = 30) -> DataFrame:
+    """Manual levels first, then leader-cluster founders of the window's highs
+    and lows (newest bar first, high before low) with at least
+    ``min_touches`` touches and not within tolerance of a manual level, in
+    founding order; at most ``cap`` rows.
+
+    ``bars``: H1 bars with idx and tick_size.  ``manual``: symbol, price.
+    """
+    t = touch_candidates(bars, manual, lookback, tolerance_ticks, scan="newest")
+    keep = (F.col("src") == 0) | ((F.col("touches") >= min_touches) & ~F.col("near_manual"))
     w = Window.partitionBy("symbol").orderBy("src", "found")
     return (t.where(keep)
             .withColumn("ord", F.row_number().over(w).cast("int"))
             .where(F.col("ord") <= cap)
-            .select("symbol", "ord", "price", F.coalesce("touches", F.lit(0)).cast("long").alias("touches"),
+            .select("symbol", "ord", "price", "touches",
                     F.when(F.col("src") == 0, "manual").otherwise("auto").alias("source")))
+
+
+def ranked_touch_levels(bars: DataFrame, manual: DataFrame, lookback: int = 5000,
+                        tolerance_ticks: float = 1000.0, min_touches: int = 3, k: int = 10,
+                        scan: str = "newest") -> DataFrame:
+    """The ``k`` most-touched levels above the last close and the ``k`` at or
+    below it, from the manual levels and the founders with enough touches.
+
+    Two dialects of the same ranking: ``scan='newest'`` clusters newest bar
+    first, keeps founders near manual levels and lists the side above first;
+    ``scan='oldest'`` clusters oldest bar first, drops founders within
+    tolerance of a manual level and lists the side below first.  Equal touch
+    counts rank in discovery order (manual levels, then founders).
+    Rows: symbol, scan, ord, side, rank, price, touches, source.
+    """
+    t = touch_candidates(bars, manual, lookback, tolerance_ticks, scan=scan)
+    keep = (F.col("src") == 0) | (F.col("touches") >= min_touches)
+    if scan == "oldest":
+        keep = keep & ~F.col("near_manual")
+    side = F.when(F.col("price") > F.col("ref"), "above").otherwise("below")
+    w = Window.partitionBy("symbol", "side").orderBy(F.desc("touches"), "src", "found")
+    ranked = (t.where(keep).withColumn("side", side)
+              .withColumn("rank", F.row_number().over(w).cast("int"))
+              .where(F.col("rank") <= k))
+    first = "above" if scan == "newest" else "below"
+    order = F.when(F.col("side") == first, 0).otherwise(1)
+    wo = Window.partitionBy("symbol").orderBy(order, "rank")
+    return ranked.select("symbol", F.lit(scan).alias("scan"), F.row_number().over(wo).cast("int").alias("ord"),
+                         "side", "rank", "price", "touches",
+                         F.when(F.col("src") == 0, "manual").otherwise("auto").alias("source"))

@@ -15,20 +15,20 @@ def count_touches(levels: DataFrame, bars: DataFrame, keys=("symbol",)) -> DataF
     ``levels`` keeps all its columns; untouched levels get 0.
     """
     keys = list(keys)
-    lv = levels.withColumn("_probe_id", F.monotonically_increasing_id())
-    probe = lv.select(*keys, F.col("price").alias("px"), F.lit(1).alias("prio"),
-                      F.lit(0).alias("delta"), "_probe_id")
-    lows = bars.select(*keys, F.col("low").alias("px"), F.lit(0).alias("prio"),
-                       F.lit(1).alias("delta"), F.lit(None).cast("long").alias("_probe_id"))
-    highs = bars.select(*keys, F.col("high").alias("px"), F.lit(2).alias("prio"),
-                        F.lit(-1).alias("delta"), F.lit(None).cast("long").alias("_probe_id"))
+    # each probe carries its whole level row through the sweep, so no row id
+    # has to survive recomputation
+    row = F.struct(*[F.col(c) for c in levels.columns]).alias("_lv")
+    probe = levels.select(*keys, F.col("price").alias("px"), F.lit(1).alias("prio"),
+                          F.lit(0).alias("delta"), row)
+    none = F.lit(None).cast(probe.schema["_lv"].dataType).alias("_lv")
+    lows = bars.select(*keys, F.col("low").alias("px"), F.lit(0).alias("prio"), F.lit(1).alias("delta"), none)
+    highs = bars.select(*keys, F.col("high").alias("px"), F.lit(2).alias("prio"), F.lit(-1).alias("delta"), none)
     w = (Window.partitionBy(*keys).orderBy("px", "prio")
          .rowsBetween(Window.unboundedPreceding, 0))
-    swept = (probe.unionByName(lows).unionByName(highs)
-             .withColumn("touches", F.sum("delta").over(w).cast("long"))
-             .where(F.col("prio") == 1)
-             .select("_probe_id", "touches"))
-    return lv.join(swept, "_probe_id", "left").drop("_probe_id")
+    return (probe.unionByName(lows).unionByName(highs)
+            .withColumn("touches", F.sum("delta").over(w).cast("long"))
+            .where(F.col("prio") == 1)
+            .select("_lv.*", "touches"))
 
 
 def top_levels_per_side(touched: DataFrame, k: int = 10) -> DataFrame:

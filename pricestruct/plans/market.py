@@ -214,6 +214,15 @@ def volatility_levels(spark: SparkSession, base: str) -> DataFrame:
     return detect(bars_with_tick(spark, base), lookback=LOOKBACK)
 
 
+def ranked_touch_levels(spark: SparkSession, base: str) -> DataFrame:
+    """Ten most-touched levels on each side of the last close, in both scan
+    dialects (newest-first and oldest-first clustering)."""
+    from pricestruct.operators.detectors import ranked_touch_levels as rank
+    bars, manual = bars_with_tick(spark, base), manual_levels(spark, base)
+    return (rank(bars, manual, lookback=LOOKBACK, scan="newest")
+            .unionByName(rank(bars, manual, lookback=LOOKBACK, scan="oldest")))
+
+
 def recent_touch_levels(spark: SparkSession, base: str) -> DataFrame:
     """Manual levels plus touch-counted leader clusters of recent highs and lows."""
     from pricestruct.operators.detectors import recent_touch_levels as detect
