@@ -196,3 +196,32 @@ def _state_at_entry(trades: DataFrame, timeline: DataFrame) -> DataFrame:
     return (trades.join(state, "setup_id", "left")
             .withColumn("taken", F.coalesce((F.col("active_mode") == "active")
                                             & (F.col("active_strategy") == F.col("strategy")), F.lit(False))))
+
+
+def indicator_signals(spark: SparkSession, base: str, lookback: int = 5000,
+                      tolerance_ticks: float = 1000.0) -> DataFrame:
+    """Chart-indicator labels at every H1 close.
+
+    Each bar is judged against levels from earlier bars only: the
+    touch-counted recent levels of the ``lookback`` bars before it, after the
+    manual levels as they stood at its open.  Then the focus level (0.5 tick
+    tolerance) and a buy or sell at the close; an equal close gives no row.
+    Rows: symbol, ts, focus, via, side, kind.
+    """
+    from pricestruct.operators import snapshots as SN
+    from pricestruct.operators.levels import pack_levels
+    run = fresh_run_dir(spark, "indicator-signals")
+    bars = stage_table(LFJ.bars_with_tick(spark, base), f"{run}/h1_bars", ["symbol"])
+    versions = apply_level_edits(read_table(spark, base, "level_edits"))
+    ctx = manual_set_in_force(bars.select("symbol", "ts", "idx", "tick_size"), versions, at="ts")
+    manual = versions.select("symbol", F.col("edit_seq").alias("manual_seq"), F.col("levels").alias("manual"))
+    snaps = (ctx.join(manual, ["symbol", "manual_seq"], "left")
+             .select("symbol", (F.col("idx") - 1).alias("e"),
+                     (F.lit(tolerance_ticks) * F.col("tick_size")).alias("tol"),
+                     F.coalesce("manual", F.array().cast("array<double>")).alias("manual")))
+    levels = stage_table(SN.recent_touch_history(bars, snaps, lookback), f"{run}/level_snapshots", ["symbol"])
+    packed = pack_levels(levels, ["symbol", "e"]).select("symbol", (F.col("e") + 1).alias("idx"), "levels")
+    judged = B.bar_context(bars).join(packed, ["symbol", "idx"], "inner")
+    focused = S.focus_level(judged, tol=0.5 * F.col("tick_size"))
+    sig = S.classify_signals(focused, ref="close")
+    return sig.select("symbol", "ts", "focus", "via", "side", "kind")

@@ -67,3 +67,24 @@ def test_recent_touch_levels_keep_manual_first(spark):
             if _touches(sub, f) >= 3 and not any(abs(m - f) <= 3.0 for m in (90.0, 95.0))]
     assert [r.price for r in got] == ([90.0, 95.0] + auto)[:30]
     assert [r.source for r in got[:2]] == ["manual", "manual"]
+
+
+def test_per_bar_touch_levels_match_brute_force(spark):
+    from pricestruct.operators.snapshots import recent_touch_history
+    rows = _walk_bars(81, 300, "AAA") + _walk_bars(82, 3, "BBB")
+    bars = _bars_df(spark, rows).drop("grid", "min_dist")
+    # manual levels change along the history; the first snapshot has no bars at all
+    snaps = [(s, r[3] - 1, 3.0, [95.0, 101.5] if r[3] % 3 else []) for s in ("AAA", "BBB")
+             for r in rows if r[0] == s]
+    sdf = spark.createDataFrame(snaps, "symbol string, e long, tol double, manual array<double>")
+    got = recent_touch_history(bars, sdf, lookback=80).collect()
+    by = {}
+    for r in got:
+        by.setdefault((r.symbol, r.e), []).append(r)
+    for sym, e, tol, manual in snaps:
+        sub = [r for r in rows if r[0] == sym and e - 80 < r[3] <= e]
+        auto = [f for f in _founders(sub, tol, True)
+                if _touches(sub, f) >= 3 and not any(abs(m - f) <= tol for m in manual)]
+        want = [(p, _touches(sub, p)) for p in (sorted(manual) + auto)[:30]]
+        mine = sorted(by.get((sym, e), []), key=lambda r: r.ord)
+        assert [(m.price, m.touches) for m in mine] == want, (sym, e)
