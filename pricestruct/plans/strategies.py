@@ -225,3 +225,51 @@ def indicator_signals(spark: SparkSession, base: str, lookback: int = 5000,
     focused = S.focus_level(judged, tol=0.5 * F.col("tick_size"))
     sig = S.classify_signals(focused, ref="close")
     return sig.select("symbol", "ts", "focus", "via", "side", "kind")
+
+
+def touch_strategy_signals(spark: SparkSession, base: str, lookback: int = 5000,
+                           tolerance_ticks: float = 1000.0, k: int = 10, max_open: int = 1) -> DataFrame:
+    """Bar-close strategy on ranked touch levels, one open trade at a time.
+
+    Before each H1 bar, levels come from earlier bars only: the manual levels
+    in force at its open and the touch-counted founders of the last
+    ``lookback`` bars (newest first), ranked to the ``k`` most touched above
+    and at or below the previous close.  The bar's focus level, a buy or sell
+    at its close, the sandwich check (0.5 tick) and a level target two ticks
+    beyond with a mirrored stop make the setup; it is entered at the close,
+    labelled from the ticks after it, and kept only while fewer than
+    ``max_open`` kept trades of the symbol are still open.
+    Rows: symbol, signal_ts, side, kind, focus, entry, target, stop, reason,
+    exit_ts, exit_price, pnl, won, ambiguous.
+    """
+    from pricestruct.operators import snapshots as SN
+    from pricestruct.operators.levels import pack_levels
+    run = fresh_run_dir(spark, "touch-strategy-signals")
+    bars = stage_table(LFJ.bars_with_tick(spark, base), f"{run}/h1_bars", ["symbol"])
+    versions = apply_level_edits(read_table(spark, base, "level_edits"))
+    ctx = manual_set_in_force(bars.select("symbol", "ts", "idx", "tick_size"), versions, at="ts")
+    manual = versions.select("symbol", F.col("edit_seq").alias("manual_seq"), F.col("levels").alias("manual"))
+    snaps = (ctx.join(manual, ["symbol", "manual_seq"], "left")
+             .select("symbol", (F.col("idx") - 1).alias("e"),
+                     (F.lit(tolerance_ticks) * F.col("tick_size")).alias("tol"),
+                     F.coalesce("manual", F.array().cast("array<double>")).alias("manual")))
+    levels = stage_table(SN.recent_touch_history(bars, snaps, lookback, rank_k=k),
+                         f"{run}/level_snapshots", ["symbol"])
+    packed = pack_levels(levels, ["symbol", "e"]).select("symbol", (F.col("e") + 1).alias("idx"), "levels")
+    judged = B.bar_context(bars).join(packed, ["symbol", "idx"], "inner")
+    tick = F.col("tick_size")
+    sig = S.classify_signals(S.focus_level(judged, tol=0.5 * tick), ref="close")
+    sig = S.sandwich_filter(sig, gap=0.5 * tick)
+    setups = (S.bracket_targets(sig, gap=2 * tick, ratio=1.0)
+              .withColumn("setup_id", F.concat_ws("|", "symbol", F.col("ts").cast("string")))
+              .withColumn("signal_ts", F.col("ts"))
+              .withColumn("start_ts", F.col("last_ts"))
+              .withColumn("start_seq", F.lit(O.MAX_SEQ).cast("long")))
+    setups = stage_table(setups.select("setup_id", "symbol", "signal_ts", "side", "kind", "focus", "entry",
+                                       "target", "stop", "start_ts", "start_seq"), f"{run}/setups", ["symbol"])
+    tk = ticks(spark, base).select("symbol", "ts", "seq", "price")
+    labelled = O.label_outcomes(setups, tk, h1_bars(spark, base))
+    resolved = labelled.where(F.col("reason") != "open")
+    kept = O.limit_overlap(resolved, max_open, keys=("symbol",))
+    return kept.select("symbol", "signal_ts", "side", "kind", "focus", "entry", "target", "stop", "reason",
+                       "exit_ts", "exit_price", "pnl", "won", "ambiguous")

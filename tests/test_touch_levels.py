@@ -88,3 +88,18 @@ def test_per_bar_touch_levels_match_brute_force(spark):
         want = [(p, _touches(sub, p)) for p in (sorted(manual) + auto)[:30]]
         mine = sorted(by.get((sym, e), []), key=lambda r: r.ord)
         assert [(m.price, m.touches) for m in mine] == want, (sym, e)
+
+
+def test_ranked_block_matches_latest_window_ranking():
+    import pandas as pd
+    from pricestruct.operators.snapshots import touch_block
+    rows = _walk_bars(91, 220, "AAA")
+    bars = pd.DataFrame({"idx": [r[3] for r in rows], "high": [r[5] for r in rows],
+                         "low": [r[6] for r in rows], "close": [r[7] for r in rows]})
+    manual = [88.0, 100.0, 112.5]
+    for e in (40, 150, 219):
+        snaps = pd.DataFrame({"symbol": ["AAA"], "e": [e], "tol": [3.0], "manual": [manual]})
+        got = touch_block(bars, snaps, 120, 3, 30, rank_k=10)
+        sub = [r for r in rows if e - 120 < r[3] <= e]
+        want = _expected(sub, manual, 3.0, "newest")
+        assert list(zip(got["price"], got["touches"])) == want, e
