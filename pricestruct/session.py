@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,25 +51,23 @@ def cut_lineage(df: DataFrame, eager: bool = True) -> DataFrame:
     """Reliable checkpoint into the cluster's checkpoint folder.
 
     Used between long stages so a lost executor recomputes from the written
-    copy rather than from the raw scan.  Without a configured folder the plan
-    is returned unchanged.
+    copy rather than from the raw scan, and so that a plan that reads it twice
+    sees the same rows twice.
     """
     spark = df.sparkSession
-    folder = checkpoint_dir(spark)
-    if not folder:
-        return df
+    folder = work_root(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
     return df.checkpoint(eager=eager)
 
 
 def work_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; a private temporary folder
-    only when the session names none (local runs and tests)."""
+    """The folder that all executors share, named by ``spark.checkpoint.dir``."""
     root = checkpoint_dir(spark)
-    if root:
-        return root
-    return tempfile.mkdtemp(prefix="pricestruct-")
+    if not root:
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all "
+                           "executors share; jobs write their intermediate tables there")
+    return root
 
 
 def fresh_run_dir(spark: SparkSession, name: str) -> str:

@@ -9,9 +9,11 @@ if ROOT not in sys.path:
 
 
 @pytest.fixture(scope="session")
-def spark():
-    from pricestruct.session import build_session
+def spark(tmp_path_factory):
+    from pricestruct.session import build_session, checkpoint_dir
     s = build_session("pricestruct-tests", master="local[*]", shuffle_partitions=8)
+    if not checkpoint_dir(s):
+        s.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()
