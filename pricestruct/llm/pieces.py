@@ -2,8 +2,9 @@
 
 An automaton over all pieces reads a text once.  At every character it reports the pieces
 that end there, and each may improve the best score of a segmentation up to that place.
-The result is the segmentation with the highest sum of piece scores, which is what the
-model's own library returns for a unigram model with these pieces and scores.
+The result is the segmentation with the highest sum of piece scores.  Models trained by
+merging have no such scores, only the order of the merges; there every piece costs one, and
+up to one more the later it was merged, which gives few and common pieces.
 """
 
 from __future__ import annotations
@@ -26,7 +27,17 @@ ship_module(__name__)
 
 SPACE = "▁"       # how pieces spell a space
 UNKNOWN_COST = 10.0    # an unknown character scores so much less than the worst piece
-CACHED_WORDS = 200_000
+CACHED_WORDS = 100_000
+BATCH_DOCS = 256        # documents whose ids are held at a time
+
+
+def piece_scores(scores: dict[int, float]) -> dict[int, float]:
+    """Scores as they are in the model, unless whole numbers show that they only order the
+    merges."""
+    if not all(score <= 0 and score.is_integer() for score in scores.values()):
+        return scores
+    order = sorted(scores, key=lambda i: -scores[i])
+    return {i: -1 - place / len(order) for place, i in enumerate(order)}
 
 
 class PieceCodec:
@@ -40,7 +51,7 @@ class PieceCodec:
         self.texts = {i: self.model.id_to_piece(i) for i in ids if not special(i)}
         self.bytes = {int(self.model.id_to_piece(i)[3:5], 16): i for i in ids if self.model.is_byte(i)}
         self.byte_of = {i: b for b, i in self.bytes.items()}
-        scores = {i: self.model.get_score(i) for i in self.texts}
+        self.scores = scores = piece_scores({i: self.model.get_score(i) for i in self.texts})
         self.unknown_score = min(scores.values(), default=0.0) - UNKNOWN_COST
         self.characters = {t for t in self.texts.values() if len(t) == 1}
         self.automaton = ahocorasick.Automaton()
@@ -58,17 +69,17 @@ class PieceCodec:
         if not self.characters.issuperset(unit):
             unknown = [(i, (1, self.unknown_score, -1)) for i, c in enumerate(unit) if c not in self.characters]
             steps = sorted([*steps, *unknown], key=lambda step: step[0])
-        best = [0.0] + [-inf] * len(unit)
-        last: list[tuple[int, int]] = [(0, 0)] * (len(unit) + 1)
-        for end, (size, score, piece) in steps:
-            total = best[end + 1 - size] + score
-            if total > best[end + 1]:
-                best[end + 1], last[end + 1] = total, (size, piece)
+        best = [-inf] * len(unit) + [0.0]      # by last character; place -1 is the start
+        last: list[tuple] = [()] * len(unit)
+        for end, piece in steps:
+            total = best[end - piece[0]] + piece[1]
+            if total > best[end]:
+                best[end], last[end] = total, piece
         path: list[int] = []
-        at = len(unit)
-        while at:
-            size, piece = last[at]
-            path += self.spelled(unit[at - 1])[::-1] if piece < 0 else [piece]
+        at = len(unit) - 1
+        while at >= 0:
+            size, _, piece = last[at]
+            path += self.spelled(unit[at])[::-1] if piece < 0 else [piece]
             at -= size
         return tuple(path[::-1])
 
@@ -126,7 +137,7 @@ def encode(docs: DataFrame, model: bytes, text_col: str = "text") -> DataFrame:
     @F.pandas_udf("ids array<int>, exact boolean")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = PieceCodec(model)
-        for batch in batches:
+        for batch in (b[at:at + BATCH_DOCS] for b in batches for at in range(0, len(b), BATCH_DOCS)):
             ids, exact = [], []
             for text in batch:
                 if text is None:
