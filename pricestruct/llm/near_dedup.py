@@ -64,14 +64,12 @@ def sketch(text: str) -> tuple[bytes | None, list[int], bytes | None]:
     return blake2b(" ".join(words).encode(), digest_size=16).digest(), keys.view(np.int64), short.tobytes()
 
 
-@F.pandas_udf("digest binary, bands array<long>, runs binary")
 def sketches(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for at in range(0, len(batch), 256):
             yield pd.DataFrame([sketch(t or "") for t in batch[at:at + 256]], columns=["digest", "bands", "runs"])
 
 
-@F.pandas_udf("double")
 def similarity(left: pd.Series, right: pd.Series) -> pd.Series:
     def jaccard(a: bytes, b: bytes) -> float:
         a, b = np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)
@@ -82,10 +80,11 @@ def similarity(left: pd.Series, right: pd.Series) -> pd.Series:
 
 def compared(pairs: DataFrame, runs: DataFrame) -> DataFrame:
     """Similarity of every pair (a, b)."""
+    score = F.pandas_udf(similarity, "double")
     left = runs.toDF("a", "left_runs")
     right = runs.toDF("b", "right_runs")
     return (pairs.join(left, "a").join(right, "b")
-            .select("a", "b", similarity("left_runs", "right_runs").alias("similarity")))
+            .select("a", "b", score("left_runs", "right_runs").alias("similarity")))
 
 
 def ordered(left, right) -> list:
@@ -101,7 +100,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     of its own.  Repeated rows fall in one class, as any copies do.  Other columns of
     ``docs`` are ignored; an empty table gives no rows.
     """
-    rows = docs.select(F.col(id_col).alias("doc_id"), sketches(F.col(text_col).cast("string")).alias("s"))
+    sketched = F.pandas_udf(sketches, "digest binary, bands array<long>, runs binary")
+    rows = docs.select(F.col(id_col).alias("doc_id"), sketched(F.col(text_col).cast("string")).alias("s"))
     rows = stage(rows.select("doc_id", "s.*"), "sketches")
     keys = rows.select("digest", F.explode("bands").alias("band")).distinct()
     sizes = keys.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.min("digest").alias("leader"))
