@@ -62,6 +62,23 @@ def ticks_to_bars(ticks: DataFrame, timeframe: str = "1 hour") -> DataFrame:
     return add_index(bars).select(*BAR_COLUMNS, "first_tick", "last_ts")
 
 
+def forming_bars(ticks: DataFrame) -> DataFrame:
+    """The hour's bar as it stood at every tick, with its colour and the close before it.
+
+    The running values order one hour of one symbol at a time; the previous close comes
+    from the finished bars.
+    """
+    hour = ["symbol", "bar_ts"]
+    so_far = Window.partitionBy(*hour).orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, 0)
+    finished = ticks_to_bars(ticks)
+    before = finished.select("symbol", F.col("ts").alias("bar_ts"), F.lag("close").over(by_symbol()).alias("prev_close"))
+    bars = (ticks.withColumn("bar_ts", _bucket_start(F.col("ts"), "1 hour"))
+            .select("seq", "symbol", "ts", "bar_ts", F.first("price").over(so_far).alias("open"),
+                    F.max("price").over(so_far).alias("high"), F.min("price").over(so_far).alias("low"),
+                    F.col("price").alias("close")))
+    return bars.join(before, hour).withColumn("colour", colour())
+
+
 def resample_bars(bars: DataFrame, timeframe: str) -> DataFrame:
     """Roll bars up to a higher timeframe: first open, last close, sum volume."""
     start = _bucket_start(F.col("ts"), timeframe).alias("bts")

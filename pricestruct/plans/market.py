@@ -11,6 +11,7 @@ from pricestruct.operators import signals as S
 from pricestruct.operators import snapshots as SN
 from pricestruct.operators import swings as SW
 from pricestruct.session import fresh_run_dir, prepare, read_table, stage_table
+from pricestruct.sources import quotes as Q
 from pricestruct.sources.quotes import QUOTES_SCHEMA, clean_ticks
 
 LOOKBACK = 5000
@@ -35,6 +36,18 @@ def ingest_quotes(spark: SparkSession, base: str) -> DataFrame:
     return ticks(spark, base)
 
 
+def quarantined_quotes(spark: SparkSession, base: str) -> DataFrame:
+    """Quote prints without a usable price, each with the reason."""
+    return Q.quarantined_quotes(read_table(prepare(spark), base, "quotes")).select(
+        "seq", "recv_ts", "symbol", "ts", "price", "bid", "ask", "volume", "feed", "reason")
+
+
+def forming_bars(spark: SparkSession, base: str) -> DataFrame:
+    """The unfinished hourly bar at every tick."""
+    return B.forming_bars(ticks(spark, base)).select(
+        "seq", "symbol", "ts", "bar_ts", "open", "high", "low", "close", "prev_close", "colour")
+
+
 def hourly_bars(spark: SparkSession, base: str) -> DataFrame:
     """H1 OHLC bars with tick counts per symbol and UTC hour."""
     return h1_bars(spark, base).select(*B.BAR_COLUMNS)

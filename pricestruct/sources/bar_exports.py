@@ -66,7 +66,7 @@ def parse_bar_exports(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Returns (bars, rejected).
 
     bars: file_name, symbol, timeframe, ts, open, high, low, close, volume -
-    one row per data line that parses completely, identical lines once.
+    one row per ts of a file, from the first line that parses completely.
     rejected: file_name, line_no, line, reason.
     """
     ln = (lines.dropDuplicates(["file_name", "line_no"])
@@ -91,7 +91,6 @@ def parse_bar_exports(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         "file_name", "line_no", "line", "reason")
     base = F.regexp_extract(F.col("file_name"), r"([^/]+)$", 1)
     good = (parsed.where(complete)
-            .dropDuplicates(["file_name", "line"])
             .groupBy("file_name", "ts")
             .agg(F.min_by(F.struct("open", "high", "low", "close", "volume"), "line_no").alias("b"))
             .select("file_name",

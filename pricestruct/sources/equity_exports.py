@@ -54,9 +54,9 @@ def _points(decoded: DataFrame) -> DataFrame:
     parts = F.split(F.col("line"), F.col("delim"))
     return (decoded.select("file_name", "delim", "date_pos", "eq_pos",
                            F.posexplode("data").alias("line_no", "line"))
-            .withColumn("ts", F.try_to_timestamp(F.trim(F.element_at(parts, F.col("date_pos").cast("int"))),
+            .withColumn("ts", F.try_to_timestamp(F.trim(F.get(parts, F.col("date_pos").cast("int") - 1)),
                                                  F.lit(DATE_FORMAT)))
-            .withColumn("equity", F.trim(F.element_at(parts, F.col("eq_pos").cast("int")))
+            .withColumn("equity", F.trim(F.get(parts, F.col("eq_pos").cast("int") - 1))
                         .try_cast("double")))
 
 

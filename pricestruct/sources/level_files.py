@@ -41,14 +41,15 @@ def parse_level_files(files: DataFrame) -> DataFrame:
 
 def packed_level_files(files: DataFrame) -> DataFrame:
     """One row per file with ``levels`` = array<struct<ord, price>> in file order
-    (empty when no token was kept, null when the file cannot be parsed)."""
+    (empty when no token was kept, also where the file cannot be parsed)."""
     prices = F.filter(
         F.transform(_tokens(F.col("body"), F.col("file_name")),
                     lambda t: F.trim(t).try_cast("double")),
         lambda p: p.isNotNull() & (p > 0) & (p < MAX_PRICE))
     with_pos = F.transform(prices, lambda p, i: F.struct((i + 1).cast("int").alias("ord"),
                                                          p.alias("price")))
-    return files.select("file_name", "symbol", "saved_ts", with_pos.alias("levels"))
+    none = F.array().cast("array<struct<ord:int,price:double>>")
+    return files.select("file_name", "symbol", "saved_ts", F.coalesce(with_pos, none).alias("levels"))
 
 
 def latest_files(files: DataFrame) -> DataFrame:

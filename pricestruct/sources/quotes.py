@@ -62,10 +62,8 @@ def clean_ticks(quotes: DataFrame) -> DataFrame:
 
 
 def quarantined_quotes(quotes: DataFrame) -> DataFrame:
-    """Rejected prints with the reason they were rejected."""
-    return (quotes.withColumn("reason", quarantine_reason())
-            .where(F.col("reason").isNotNull())
-            .dropDuplicates(["seq"]))
+    """Rejected prints, redelivered copies too, with the reason they were rejected."""
+    return quotes.withColumn("reason", quarantine_reason()).where(F.col("reason").isNotNull())
 
 
 def write_clean_ticks(ticks: DataFrame, path: str, mode: str = "overwrite") -> None:

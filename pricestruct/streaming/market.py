@@ -201,12 +201,10 @@ class MarketStream:
         cols = ["setup_id", "symbol", "strategy", "reason", "exit_ts", "exit_price", "pnl", "won", "ambiguous",
                 "signal_ts"]
         done_schema = T.StructType([T.StructField("setup_id", T.LongType())])
-        earlier = st.read("outcomes", done_schema, before=u) if u is not None else None
-        if tag == "final":
-            earlier = st.read("outcomes", done_schema)
-        new = lab.select(*cols)
-        if earlier is not None:
-            new = new.join(earlier.select("setup_id"), "setup_id", "left_anti")
+        # the closing batch replaces what an earlier close wrote, so only numbered batches count
+        numbered = O.MAX_SEQ if u is None else u
+        earlier = st.read("outcomes", done_schema, before=numbered)
+        new = lab.select(*cols).join(earlier, "setup_id", "left_anti")
         st.write(new, "outcomes", tag)
         if "rotation" in self.outputs:
             pend = (setups.where(F.col("entry_type").isin("buy_stop", "sell_stop", "buy_limit", "sell_limit")))
@@ -218,8 +216,7 @@ class MarketStream:
             tl = R.rotation_timeline(trades)
             seen_schema = T.StructType([T.StructField("symbol", T.StringType()),
                                         T.StructField("seq_no", T.IntegerType())])
-            prior = st.read("rotation", seen_schema) if tag == "final" else \
-                st.read("rotation", seen_schema, before=u)
+            prior = st.read("rotation", seen_schema, before=numbered)
             st.write(tl.join(prior, ["symbol", "seq_no"], "left_anti"), "rotation", tag)
 
     # --------------------------------------------------------------------- run
