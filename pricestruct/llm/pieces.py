@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from math import inf
 
@@ -27,7 +28,8 @@ ship_module(__name__)
 
 SPACE = "▁"       # how pieces spell a space
 UNKNOWN_COST = 10.0    # an unknown character scores so much less than the worst piece
-CACHED_WORDS = 100_000
+CACHED_WORDS = 400_000
+CACHED_LENGTH = 64
 BATCH_DOCS = 256        # documents whose ids are held at a time
 
 
@@ -40,6 +42,20 @@ def piece_scores(scores: dict[int, float]) -> dict[int, float]:
     return {i: -1 - place / len(order) for place, i in enumerate(order)}
 
 
+class WordPaths(dict):
+    """Packed ids by word.  The first words to come stay, as common words come early."""
+
+    def __init__(self, best_path):
+        super().__init__()
+        self.best_path = best_path
+
+    def __missing__(self, word: str) -> bytes:
+        ids = array("i", self.best_path(word)).tobytes()
+        if len(self) < CACHED_WORDS and len(word) < CACHED_LENGTH:
+            self[word] = ids
+        return ids
+
+
 class PieceCodec:
     """Encoder and decoder for one model, given as the bytes of its file."""
 
@@ -58,12 +74,16 @@ class PieceCodec:
         for i, text in self.texts.items():
             self.automaton.add_word(text, (len(text), scores[i], i))
         self.automaton.make_automaton()
-        # Without a piece that goes on over a space, words can be encoded one by one.
+        self.spellings = [self.texts.get(i) for i in ids]
+        # Without a piece that goes on over a space, words can be encoded one by one, and so
+        # can what stands before and after a character that no piece has.
         one_by_one = not any(SPACE in t.lstrip(SPACE) for t in self.texts.values())
-        self.units = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if one_by_one else r"(?s).+")
-        self.cache: dict[str, tuple[int, ...]] = {}
+        letters = "".join(map(re.escape, sorted(set().union(*self.texts.values()) - {SPACE})))
+        self.units = re.compile(f"{SPACE}*[{letters}]+|{SPACE}+|[^{SPACE}{letters}]" if one_by_one and letters
+                                else r"(?s).+")
+        self.paths = WordPaths(self.best_path)
 
-    def best_path(self, unit: str) -> tuple[int, ...]:
+    def best_path(self, unit: str) -> list[int]:
         """Ids of the best segmentation of one unit."""
         steps = self.automaton.iter(unit)
         if not self.characters.issuperset(unit):
@@ -72,40 +92,38 @@ class PieceCodec:
         best = [-inf] * len(unit) + [0.0]      # by last character; place -1 is the start
         last: list[tuple] = [()] * len(unit)
         for end, piece in steps:
-            total = best[end - piece[0]] + piece[1]
+            size, score, _ = piece
+            total = best[end - size] + score
             if total > best[end]:
-                best[end], last[end] = total, piece
+                best[end] = total
+                last[end] = piece
         path: list[int] = []
         at = len(unit) - 1
         while at >= 0:
             size, _, piece = last[at]
-            path += self.spelled(unit[at])[::-1] if piece < 0 else [piece]
+            if piece < 0:
+                path += self.spelled(unit[at])[::-1]
+            else:
+                path.append(piece)
             at -= size
-        return tuple(path[::-1])
+        path.reverse()
+        return path
 
     def spelled(self, character: str) -> list[int]:
         """An unknown character as its bytes, or as the unknown piece."""
         return [self.bytes[b] for b in character.encode()] if self.bytes else [self.model.unk_id()]
 
     def encode(self, text: str) -> list[int]:
-        return self.encode_normalised(self.model.normalize(text))
-
-    def encode_normalised(self, text: str) -> list[int]:
-        ids: list[int] = []
-        cache = self.cache
-        for unit in self.units.findall(text):
-            path = cache.get(unit)
-            if path is None:
-                path = self.best_path(unit)
-                if len(unit) < 64:
-                    if len(cache) >= CACHED_WORDS:
-                        cache.clear()
-                    cache[unit] = path
-            ids += path
-        return ids
+        return self.encode_normalised(self.model.normalize(text)).tolist()
+
+    def encode_normalised(self, text: str) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self.paths.__getitem__, self.units.findall(text))), np.int32)
 
     def decode(self, ids) -> str:
         """The normalised text that ``ids`` spell."""
+        plain = [self.spellings[i] for i in ids]
+        if None not in plain:
+            return "".join(plain)
         out: list[str] = []
         pending = bytearray()
         for i in ids:
@@ -146,8 +164,8 @@ def encode(docs: DataFrame, model: bytes, text_col: str = "text") -> DataFrame:
                     continue
                 plain = codec.model.normalize(text)
                 found = codec.encode_normalised(plain)
-                ids.append(np.array(found, np.int32))
-                exact.append(codec.decode(found) == plain)
+                ids.append(found)
+                exact.append(codec.decode(found.tolist()) == plain)
             yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "exact": pd.Series(exact, dtype=object)})
 
     return (docs.withColumn("_encoded", encoded(F.col(text_col).cast("string")))
