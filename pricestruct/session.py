@@ -47,20 +47,6 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
         "spark.checkpoint.dir", None)
 
 
-def cut_lineage(df: DataFrame, eager: bool = True) -> DataFrame:
-    """Reliable checkpoint into the cluster's checkpoint folder.
-
-    Used between long stages so a lost executor recomputes from the written
-    copy rather than from the raw scan, and so that a plan that reads it twice
-    sees the same rows twice.
-    """
-    spark = df.sparkSession
-    folder = work_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
-    return df.checkpoint(eager=eager)
-
-
 def work_root(spark: SparkSession) -> str:
     """The folder that all executors share, named by ``spark.checkpoint.dir``."""
     root = checkpoint_dir(spark)

@@ -5,10 +5,13 @@ One ``foreachBatch`` handles every micro-batch:
 
 1. store newly arrived level files and setups;
 2. count the batch's clean ticks by the lateness rule, drop redelivered seqs;
-3. advance the final mark ``max_seen - delay``;
+3. advance the final marks (see :meth:`MarketStream.marks`);
 4. recompute each output over final inputs (ticks before the mark) and write
    only the rows that became final in this batch.
 
+Rows that depend on level files or setups too wait until those have come as
+far as the ticks.
+
 When the stream is drained and closed, :meth:`MarketStream.close` emits
 what the last mark still held back.  Reading an output table returns the
 batch job's rows over the counted ticks, each exactly once, also after a
@@ -30,10 +33,11 @@ from pricestruct.operators import rotation as R
 from pricestruct.operators import signals as S
 from pricestruct.operators.attach import attach_levels
 from pricestruct.operators.channels import midline_crossings
+from pricestruct.session import fresh_run_dir
 from pricestruct.sources.level_files import packed_level_files
 from pricestruct.sources.quotes import QUOTES_SCHEMA
-from pricestruct.streaming.engine import (BatchStore, STATE_SCHEMA, fresh_run_dir, late_flags,
-                                          previous_max, run_available, table_stream)
+from pricestruct.streaming.engine import (BatchStore, STATE_SCHEMA, late_flags, run_available, seen_before,
+                                          table_stream)
 
 TICK_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("symbol", T.StringType()),
@@ -58,21 +62,31 @@ BAR_SCHEMA = T.StructType([
     T.StructField("high", T.DoubleType()), T.StructField("low", T.DoubleType()),
     T.StructField("close", T.DoubleType()), T.StructField("volume", T.LongType()),
 ])
+SNAPSHOT_KEY = T.StructType([T.StructField("symbol", T.StringType()), T.StructField("as_of", T.TimestampType())])
+HOUR_US = 3600 * 1_000_000
+BEGINNING = 0     # before all data, in epoch microseconds
 
 
 def _ts(micros: int | None):
     return None if micros is None else F.timestamp_micros(F.lit(int(micros)))
 
 
+def numbered(upto: int | None) -> int:
+    """Bound for the earlier batches.  The closing batch replaces what an earlier close
+    wrote, so for it only the numbered ones count."""
+    return O.MAX_SEQ if upto is None else upto
+
+
 class MarketStream:
     """Configurable market stream over the tables under ``base``."""
 
     def __init__(self, spark: SparkSession, base: str, outputs: set[str], specs: DataFrame,
-                 delay_hours: float = 12.0, lookback: int = 5000, max_files: int | None = None,
+                 delay_hours: float = 12.0, setup_delay_hours: float = 48.0, lookback: int = 5000, max_files: int | None = None,
                  run_dir: str | None = None):
         self.spark, self.base, self.outputs = spark, base, set(outputs)
         self.specs = specs.select("symbol", "tick_size")
         self.delay_us = int(delay_hours * 3600 * 1_000_000)
+        self.setup_delay_us = int(setup_delay_hours * 3600 * 1_000_000)
         self.lookback = lookback
         self.max_files = max_files
         self.dir = run_dir or fresh_run_dir(spark, "market-stream")
@@ -112,31 +126,44 @@ class MarketStream:
         quotes = batch.where(F.col("kind") == "q").select(*[x.name for x in TICK_SCHEMA.fields])
         st.write(files, "files", batch_id)
         st.write(setups, "setups", batch_id)
-        prev = previous_max(st, batch_id)
+        seen = seen_before(st, batch_id)
         clean = quotes.where(F.col("price").isNotNull() & (F.col("price") > 0))
-        flagged = late_flags(clean, prev, self.delay_us / 3.6e9).persist()
+        flagged = late_flags(clean, seen["tick_us"], self.delay_us / 3.6e9).persist()
         st.write(flagged.where("late").agg(F.count(F.lit(1)).alias("dropped")), "dropped", batch_id)
         payload = F.struct(*[F.col(x.name) for x in TICK_SCHEMA.fields if x.name != "seq"])
         counted = (flagged.where(~F.col("late")).groupBy("seq")
                    .agg(F.min_by(payload, "recv_ts").alias("t")).select("seq", "t.*"))
         earlier = st.read("ticks", TICK_SCHEMA, before=batch_id).select("seq")
         st.write(counted.join(earlier, "seq", "left_anti"), "ticks", batch_id)
-        top = clean.agg(F.max(F.unix_micros("ts"))).first()[0]
-        new_max = max(v for v in (prev, top) if v is not None) if (prev or top) else None
-        st.write(self.spark.createDataFrame([(new_max,)], STATE_SCHEMA), "state", batch_id)
-        lo = None if prev is None else prev - self.delay_us
-        hi = None if new_max is None else new_max - self.delay_us
-        if hi is not None:
-            self.emit(lo, hi, batch_id, upto=batch_id)
+        new = batch.agg(F.max(F.when(F.col("price") > 0, F.unix_micros("ts"))), F.max(F.unix_micros("saved_ts")),
+                        F.max(F.unix_micros("logged_ts"))).first()
+        now = {name: max((v for v in (seen[name], top) if v is not None), default=None)
+               for name, top in zip(STATE_SCHEMA.names, new)}
+        st.write(self.spark.createDataFrame([tuple(now.values())], STATE_SCHEMA), "state", batch_id)
+        if now["tick_us"] is not None:
+            self.emit(self.marks(seen), self.marks(now), batch_id, upto=batch_id)
         flagged.unpersist()
         batch.unpersist()
 
     def close(self) -> None:
         """Emit everything still held back once the stream is drained."""
-        row = self.store.read("state", STATE_SCHEMA).agg(F.max("max_us")).first()
-        last = row[0] if row else None
-        lo = None if last is None else last - self.delay_us
-        self.emit(lo, None, "final", upto=None)
+        self.emit(self.marks(seen_before(self.store)), dict.fromkeys(("ticks", "levels", "setups")), "final", upto=None)
+
+    def marks(self, seen: dict[str, int | None]) -> dict[str, int | None]:
+        """Times up to which nothing can change any more: for ticks alone, for
+        ticks with level files, and for ticks with setups.
+
+        Ticks and level files come at most the delay after newer ones, setups at most
+        their own delay after their signal.  Where a source has brought nothing yet,
+        nothing that needs it is final.
+        """
+        if seen["tick_us"] is None:
+            return dict.fromkeys(("ticks", "levels", "setups"))
+        ticks = seen["tick_us"] - self.delay_us
+        least = lambda top, delay: BEGINNING if top is None else min(ticks, top - delay)
+        # an outcome may wait for the end of the hour that its deadline falls into
+        setups = least(seen["setup_us"], self.setup_delay_us) // HOUR_US * HOUR_US
+        return {"ticks": ticks, "levels": least(seen["file_us"], self.delay_us), "setups": setups}
 
     # ------------------------------------------------------------------ emits
     def _window(self, df: DataFrame, col: str, lo: int | None, hi: int | None,
@@ -156,15 +183,21 @@ class MarketStream:
         b = B.ticks_to_bars(self.final_ticks(hi, upto), "1 hour")
         return b if hi is None else b.where(F.col("end_ts") <= _ts(hi))
 
-    def emit(self, lo: int | None, hi: int | None, tag, upto) -> None:
+    def emit(self, since: dict, until: dict, tag, upto) -> None:
+        """Write what became final between two sets of marks; a mark of None is no bound."""
         st = self.store
+        lo, hi = since["ticks"], until["ticks"]
         bars = self.final_bars(hi, upto).persist()
         st.write(self._window(bars, "end_ts", lo, hi).select(*[f.name for f in BAR_SCHEMA.fields]), "bars", tag)
         if "snapshots" in self.outputs:
-            g = LV.with_grid(bars, self.specs.withColumnRenamed("tick_size", "tick_size"))
+            g = LV.with_grid(bars, self.specs)
             cal = LV.snapshot_calendar(g)
             hist = LV.grid_level_history(g, lookback=self.lookback, calendar=cal)
-            st.write(self._window(hist, "as_of", lo, hi), "snapshots", tag)
+            # a snapshot inside a trading gap is known only with the symbol's next bar, so
+            # the ones to write are those not written yet, whatever their time
+            written = st.read("snapshots", SNAPSHOT_KEY, before=numbered(upto)).distinct()
+            due = self._window(hist, "as_of", None, hi)
+            st.write(due.join(written, ["symbol", "as_of"], "left_anti"), "snapshots", tag)
         if self.outputs & {"signals", "midline"}:
             files = packed_level_files(st.read("files", FILE_SCHEMA,
                                                upto=upto if isinstance(upto, int) else None))
@@ -173,7 +206,7 @@ class MarketStream:
                 sig = S.focus_level(attach_levels(b, files), tol=0.5 * F.col("tick_size"))
                 sig = S.sandwich_filter(S.classify_signals(sig, ref="close"), gap=0.5 * F.col("tick_size"))
                 sig = S.bracket_targets(sig, gap=2 * F.col("tick_size"))
-                sig = self._window(sig, "end_ts", lo, hi).select(
+                sig = self._window(sig, "end_ts", since["levels"], until["levels"]).select(
                     "symbol", F.col("ts").alias("signal_ts"), "side", "kind", "entry", "target", "stop")
                 st.write(sig, "signals", tag)
             if "midline" in self.outputs:
@@ -182,14 +215,14 @@ class MarketStream:
                 # the tick's own hour bar may still be open; only its
                 # predecessor, which is final, is read
                 ev = midline_crossings(t, B.ticks_to_bars(self.final_ticks(hi, upto), "1 hour"), files)
-                ev = self._window(ev, "ts", lo, hi, lo_incl=True, hi_incl=False).select(
+                ev = self._window(ev, "ts", since["levels"], until["levels"], lo_incl=True, hi_incl=False).select(
                     "symbol", "seq", "ts", "price", "prev_price", "upper", "lower", "mid", "direction")
                 st.write(ev, "midline", tag)
         if self.outputs & {"outcomes", "rotation"}:
-            self._emit_outcomes(hi, tag, upto, bars)
+            self._emit_outcomes(hi, until["setups"], tag, upto, bars)
         bars.unpersist()
 
-    def _emit_outcomes(self, hi, tag, upto, bars) -> None:
+    def _emit_outcomes(self, hi, setup_mark, tag, upto, bars) -> None:
         st = self.store
         u = upto if isinstance(upto, int) else None
         setups = st.read("setups", SETUP_SCHEMA, upto=u).dropDuplicates(["setup_id"])
@@ -201,9 +234,7 @@ class MarketStream:
         cols = ["setup_id", "symbol", "strategy", "reason", "exit_ts", "exit_price", "pnl", "won", "ambiguous",
                 "signal_ts"]
         done_schema = T.StructType([T.StructField("setup_id", T.LongType())])
-        # the closing batch replaces what an earlier close wrote, so only numbered batches count
-        numbered = O.MAX_SEQ if u is None else u
-        earlier = st.read("outcomes", done_schema, before=numbered)
+        earlier = st.read("outcomes", done_schema, before=numbered(upto))
         new = lab.select(*cols).join(earlier, "setup_id", "left_anti")
         st.write(new, "outcomes", tag)
         if "rotation" in self.outputs:
@@ -213,10 +244,10 @@ class MarketStream:
             po = O.label_outcomes(filled, ticks, bars).where(F.col("reason") != "open")
             rc = ["symbol", "strategy", "setup_id", "signal_ts", "exit_ts", "won"]
             trades = lab.select(*rc).unionByName(po.select(*rc))
-            tl = R.rotation_timeline(trades)
+            tl = R.rotation_timeline(self._window(trades, "exit_ts", None, setup_mark, hi_incl=False))
             seen_schema = T.StructType([T.StructField("symbol", T.StringType()),
                                         T.StructField("seq_no", T.IntegerType())])
-            prior = st.read("rotation", seen_schema, before=numbered)
+            prior = st.read("rotation", seen_schema, before=numbered(upto))
             st.write(tl.join(prior, ["symbol", "seq_no"], "left_anti"), "rotation", tag)
 
     # --------------------------------------------------------------------- run
