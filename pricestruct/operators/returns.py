@@ -64,12 +64,12 @@ def daily_returns(aligned: DataFrame) -> DataFrame:
 
 
 def return_features(returns: DataFrame, window: int = 10) -> DataFrame:
-    """lag1: yesterday's return (0 on the first day); vol10: sample deviation
+    """lag1: yesterday's return (0 on the first day, null if that return is); vol10: sample deviation
     of the ``window`` returns ending yesterday (0 until that many exist)."""
     w = _ws()
     prior = w.rowsBetween(-window, -1)
     vol = F.when(F.count(F.lit(1)).over(prior) == window, F.stddev_samp("ret").over(prior))
-    return (returns.withColumn("lag1", F.coalesce(F.lag("ret").over(w), F.lit(0.0)))
+    return (returns.withColumn("lag1", F.when(F.row_number().over(w) == 1, F.lit(0.0)).otherwise(F.lag("ret").over(w)))
             .withColumn("vol10", F.coalesce(vol, F.lit(0.0))))
 
 

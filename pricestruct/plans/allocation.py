@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pricestruct.functions.shipping import ship_module
 from pricestruct.operators import returns as RT
 from pricestruct.operators import selector as SL
-from pricestruct.session import prepare, read_table
+from pricestruct.session import fresh_run_dir, prepare, read_table, stage_table
 from pricestruct.sources import equity_exports as EX
 
 
@@ -43,6 +43,11 @@ def daily_returns(spark: SparkSession, base: str) -> DataFrame:
     return RT.daily_returns(align_equity(spark, base)).select("portfolio", "strategy", "day", "ret")
 
 
+def written_returns(spark: SparkSession, base: str) -> DataFrame:
+    """Daily returns written once, for jobs that read them several times."""
+    return stage_table(daily_returns(spark, base), fresh_run_dir(spark, "daily-returns"))
+
+
 def return_features(spark: SparkSession, base: str) -> DataFrame:
     """Yesterday's return and the ten-day deviation ending yesterday."""
     return RT.return_features(daily_returns(spark, base)).select("portfolio", "strategy", "day", "lag1", "vol10")
@@ -76,13 +81,13 @@ def performance_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def risk_ratios(spark: SparkSession, base: str) -> DataFrame:
     """Sharpe, profit factor and recovery factor per strategy curve."""
-    r = daily_returns(spark, base)
+    r = written_returns(spark, base)
     return RT.risk_ratios(r, RT.performance_summary(r))
 
 
 def rank_results(spark: SparkSession, base: str, metric: str = "sharpe", k: int = 3) -> DataFrame:
     """Per portfolio, the top ``k`` strategy curves by the chosen metric."""
-    r = daily_returns(spark, base)
+    r = written_returns(spark, base)
     summ = RT.performance_summary(r)
     rr = RT.risk_ratios(r, summ).join(summ, ["portfolio", "strategy"])
     if metric == "sharpe":
@@ -100,13 +105,13 @@ def rank_results(spark: SparkSession, base: str, metric: str = "sharpe", k: int
 
 def standardize_features(spark: SparkSession, base: str) -> DataFrame:
     """Z-scored features using each portfolio's training days only."""
-    r = daily_returns(spark, base)
+    r = written_returns(spark, base)
     return RT.standardize_features(RT.return_features(r), RT.time_split(r)).select(
         "portfolio", "day", "strategy", "role", "z_lag1", "z_vol10")
 
 
 def _model_inputs(spark: SparkSession, base: str):
-    r = daily_returns(spark, base)
+    r = written_returns(spark, base)
     return r, RT.return_features(r), RT.best_strategy(r), RT.time_split(r)
 
 
@@ -146,7 +151,7 @@ def confidence_gate(spark: SparkSession, base: str) -> DataFrame:
 
 def blend_returns(spark: SparkSession, base: str, gate: bool = True) -> DataFrame:
     """Daily allocation return from the trailing-share weights."""
-    r = daily_returns(spark, base)
+    r = written_returns(spark, base)
     return SL.blend_returns(SL.power_weights(stand_in_probabilities(r)), r, gate=gate)
 
 
@@ -168,6 +173,17 @@ def classic_selector(spark: SparkSession, base: str) -> DataFrame:
         "portfolio", "test_days", "final_return", "max_drawdown", "win_rate_all")
 
 
+def next_day_allocation(spark: SparkSession, base: str, threshold: float = 0.40) -> DataFrame:
+    """Every strategy's weight for the day after the portfolio's last one, learned from its
+    latest 90 days; all weights are 0 where no strategy reaches the threshold."""
+    r = written_returns(spark, base)
+    feats = RT.return_features(SL.with_coming_day(r))
+    probs = SL.selector_probabilities(feats, SL.latest_days(r), RT.best_strategy(r))
+    cash = F.max("p").over(Window.partitionBy("portfolio")) < threshold
+    return SL.power_weights(probs).select("portfolio", "strategy", "day", "p",
+                                          F.when(cash, 0.0).otherwise(F.col("weight")).alias("weight"))
+
+
 def walk_forward_selector(spark: SparkSession, base: str) -> DataFrame:
     """Weekly refits on the trailing 90 days; drawdown alerts beyond 5 points."""
     r, feats, labels, _ = _model_inputs(spark, base)
