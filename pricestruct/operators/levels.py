@@ -32,11 +32,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricestruct.functions.exprs import ceil_day, day_start, one_day
-from pricestruct.functions.folds import greedy_spacing
-from pricestruct.operators.bars import by_symbol
-from pricestruct.operators.swings import bucket_of, swing_points
-
-
+from pricestruct.functions.folds import greedy_spacing, suppress_near
+from pricestruct.operators.bars import add_index, by_symbol, resample_bars
+from pricestruct.operators.swings import bucket_of, latest_window, swing_points
 
 
 def lock_rank(min_taps: int, min_strength: float) -> int:
@@ -156,6 +154,47 @@ def grid_level_history(bars: DataFrame, lookback: int = 5000, min_taps: int = 3,
                     .alias("strength")))
 
 
+def multi_timeframe_levels(bars: DataFrame, higher: str = "4 hours", lookback: int = 5000, ratio: int = 4,
+                           merge_factor: float = 0.5, min_taps: int = 3, min_strength: float = 1.5,
+                           decay: float = 0.0005) -> DataFrame:
+    """Levels that swings of two timeframes share, of each symbol's latest window.
+
+    Swings of the last ``lookback / ratio`` higher bars and of the last ``lookback`` base
+    bars count in the same grid buckets.  Strong buckets with a higher swing lock first.
+    The others lock where they are clear of all locks by ``merge_factor``
+    times the mean range of the latest 100 higher bars.  Both go in first-seen order, the
+    higher timeframe's swings first.
+
+    ``bars`` are H1 bars with ``idx`` and ``grid`` (see :func:`with_grid`).  Returns symbol,
+    ord, price, taps, strength and ``anchored`` (has a higher swing).
+    """
+    coarse = add_index(resample_bars(bars, higher))
+    spans = (coarse.withColumn("_age", F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("ts"))))
+             .where("_age <= 100").groupBy("symbol").agg(F.avg(F.col("high") - F.col("low")).alias("span")))
+    sizes = bars.groupBy("symbol").agg(F.least(F.count(F.lit(1)), F.lit(lookback)).alias("n"),
+                                       F.first("grid").alias("grid"))
+    swings = [swing_points(latest_window(b, size), keep=("i",)).select("symbol", "price", F.struct(
+                  F.lit(tier).alias("tier"), "i", "kind_ord").alias("place"))
+              for tier, (b, size) in enumerate([(coarse, lookback // ratio), (bars, lookback)])]
+    strength = F.col("taps") * F.exp(-decay * (F.col("n") - F.col("last.i")))
+    buckets = (swings[0].unionByName(swings[1]).where("place.i >= 1").join(sizes, "symbol")
+               .groupBy("symbol", "n", "grid", bucket_of(F.col("price"), F.col("grid")).alias("bucket"))
+               .agg(F.count(F.lit(1)).alias("taps"), F.min("place").alias("first"), F.max("place").alias("last"))
+               .withColumn("strength", strength).where((F.col("taps") >= min_taps) & (F.col("strength") >= min_strength)))
+    level = F.struct("first", (F.col("bucket") * F.col("grid")).alias("price"), "taps", "strength",
+                     (F.col("first.tier") == 0).alias("anchored"))
+    packed = (buckets.groupBy("symbol").agg(F.array_sort(F.collect_list(level)).alias("found"))
+              .join(spans, "symbol"))
+    # buckets are a grid step apart by themselves, so all strong ones with a higher swing lock
+    anchors = F.filter("found", lambda x: x["anchored"])
+    rest = suppress_near(F.filter("found", lambda x: ~x["anchored"]), F.col("anchors.price"),
+                         merge_factor * F.col("span"), inclusive=False)
+    return (packed.withColumn("anchors", anchors)
+            .select("symbol", F.posexplode(F.concat("anchors", rest)).alias("pos", "level"))
+            .select("symbol", (F.col("pos") + 1).cast("int").alias("ord"), "level.price", "level.taps",
+                    "level.strength", "level.anchored"))
+
+
 def pack_levels(levels: DataFrame, keys: list[str]) -> DataFrame:
     """Pack level rows into ``array<struct<ord, price>>`` sorted by ord."""
     return (levels.groupBy(*keys)

@@ -85,6 +85,12 @@ def grid_levels(spark: SparkSession, base: str) -> DataFrame:
     return LV.grid_levels(bars, lookback=LOOKBACK)
 
 
+def multi_timeframe_levels(spark: SparkSession, base: str) -> DataFrame:
+    """Levels of the latest 5000 H1 bars, those that 4-hour swings share first."""
+    bars = LV.with_grid(h1_bars(spark, base), specs(spark, base))
+    return LV.multi_timeframe_levels(bars, lookback=LOOKBACK)
+
+
 def grid_history_parts(spark: SparkSession, base: str):
     bars = LV.with_grid(h1_bars(spark, base), specs(spark, base))
     cal = LV.snapshot_calendar(bars)

@@ -1,4 +1,5 @@
 import datetime as dt
+import math
 import random
 
 import pytest
@@ -75,3 +76,46 @@ def test_future_bars_do_not_change_past_snapshots(spark):
     # the truncated history's final snapshot may sit after its last bar; compare shared times
     shared = {r[1] for r in b} & {r[1] for r in a}
     assert [r for r in a if r[1] in shared] == [r for r in b if r[1] in shared]
+
+
+def _plain_two_timeframes(rows, lookback, grid=10.0):
+    """Levels as a plain loop over one symbol's bars finds them."""
+    coarse = {}
+    for r in rows:
+        start = r[1].replace(hour=r[1].hour // 4 * 4)
+        high, low = coarse.get(start, (r[5], r[6]))
+        coarse[start] = max(high, r[5]), min(low, r[6])
+    coarse = [coarse[k] for k in sorted(coarse)]
+    base = [(r[5], r[6]) for r in rows][-lookback:]
+    seen = {}
+    for tier, bars in enumerate((coarse[-(lookback // 4):], base)):
+        for i in range(1, len(bars) - 1):
+            (h0, l0), (h, lo), (h1, l1) = bars[i - 1:i + 2]
+            for price in [h] * (h > h0 and h > h1) + [lo] * (lo < l0 and lo < l1):
+                level = seen.setdefault(int(price / grid + 0.5), {"taps": 0, "anchored": tier == 0})
+                level["taps"] += 1
+                level["last"] = i
+    latest = coarse[-100:]
+    zone = 0.5 * sum(h - lo for h, lo in latest) / len(latest)
+    kept = []
+    for anchored, distance in ((True, 0), (False, zone)):
+        for bucket, level in seen.items():
+            strength = level["taps"] * math.exp(-0.0005 * (len(base) - level["last"]))
+            if level["anchored"] == anchored and level["taps"] >= 3 and strength >= 1.5 \
+                    and all(abs(k[0] - bucket * grid) >= distance for k in kept):
+                kept.append((bucket * grid, level["taps"], strength, anchored))
+    return kept
+
+
+@pytest.mark.parametrize("lookback", [120, 5000])
+def test_two_timeframes_match_a_plain_loop(spark, lookback):
+    # made-up prices far above 0, in steps of one hour so that 4-hour bars differ from H1 bars
+    rows = {s: [(s, dt.datetime(2024, 1, 1) + dt.timedelta(hours=i), None, i, *[x + 500 for x in r[4:8]], 1)
+                for i, r in enumerate(_walk_bars(seed, 600, s))] for seed, s in ((3, "AAA"), (4, "BBB"))}
+    bars = _bars_df(spark, [(*r[:2], r[1] + dt.timedelta(hours=1), *r[3:]) for s in rows.values() for r in s])
+    got = LV.multi_timeframe_levels(bars, lookback=lookback).orderBy("symbol", "ord").collect()
+    for s in rows:
+        want = _plain_two_timeframes(rows[s], lookback)
+        mine = [(r.price, r.taps, r.strength, r.anchored) for r in got if r.symbol == s]
+        assert want and [x[:2] + x[3:] for x in mine] == [x[:2] + x[3:] for x in want]
+        assert [x[2] for x in mine] == pytest.approx([x[2] for x in want])
