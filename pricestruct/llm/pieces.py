@@ -28,7 +28,7 @@ ship_module(__name__)
 
 SPACE = "▁"       # how pieces spell a space
 UNKNOWN_COST = 10.0    # an unknown character scores so much less than the worst piece
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
 CACHED_LENGTH = 64
 BATCH_DOCS = 256        # documents whose ids are held at a time
 
@@ -42,16 +42,36 @@ def piece_scores(scores: dict[int, float]) -> dict[int, float]:
     return {i: -1 - place / len(order) for place, i in enumerate(order)}
 
 
+def character_runs(texts: list[str]) -> list[str]:
+    """Characters that pieces join, in groups: no piece goes over from one group to another,
+    nor to a character that is in none.  The largest group comes first."""
+    group: dict[str, set[str]] = {}
+    for text in texts:
+        if len(text) > 1 and not group.get(text[0], set()).issuperset(text):
+            joined = set(text).union(*(group[c] for c in text if c in group))
+            group.update(dict.fromkeys(joined, joined))
+    different = {id(g): g for g in group.values()}.values()
+    return ["".join(sorted(g)) for g in sorted(different, key=lambda g: (-len(g), min(g)))]
+
+
 class WordPaths(dict):
-    """Packed ids by word.  The first words to come stay, as common words come early."""
+    """Packed ids by word.  The first words to come stay, as common words come early.
+
+    Every new path is decoded again.  ``wrong`` counts those that give another word; they
+    are not kept, so that each occurrence counts.
+    """
 
-    def __init__(self, best_path):
+    def __init__(self, codec: PieceCodec):
         super().__init__()
-        self.best_path = best_path
+        self.codec = codec
+        self.wrong = 0
 
     def __missing__(self, word: str) -> bytes:
-        ids = array("i", self.best_path(word)).tobytes()
-        if len(self) < CACHED_WORDS and len(word) < CACHED_LENGTH:
+        path = self.codec.best_path(word)
+        ids = array("i", path).tobytes()
+        if self.codec.decode(path) != word:
+            self.wrong += 1
+        elif len(self) < CACHED_WORDS and len(word) < CACHED_LENGTH:
             self[word] = ids
         return ids
 
@@ -76,12 +96,12 @@ class PieceCodec:
         self.automaton.make_automaton()
         self.spellings = [self.texts.get(i) for i in ids]
         # Without a piece that goes on over a space, words can be encoded one by one, and so
-        # can what stands before and after a character that no piece has.
-        one_by_one = not any(SPACE in t.lstrip(SPACE) for t in self.texts.values())
-        letters = "".join(map(re.escape, sorted(set().union(*self.texts.values()) - {SPACE})))
-        self.units = re.compile(f"{SPACE}*[{letters}]+|{SPACE}+|[^{SPACE}{letters}]" if one_by_one and letters
-                                else r"(?s).+")
-        self.paths = WordPaths(self.best_path)
+        # can the parts of a word between which no piece goes over, such as a final comma.
+        bare = [t.lstrip(SPACE) for t in self.texts.values()]
+        runs = "".join(f"[{re.escape(run)}]+|" for run in character_runs(bare))
+        one_by_one = not any(SPACE in t for t in bare)
+        self.units = re.compile(f"(?s){SPACE}*(?:{runs}[^{SPACE}])|{SPACE}+" if one_by_one else "(?s).+")
+        self.paths = WordPaths(self)
 
     def best_path(self, unit: str) -> list[int]:
         """Ids of the best segmentation of one unit."""
@@ -114,10 +134,13 @@ class PieceCodec:
         return [self.bytes[b] for b in character.encode()] if self.bytes else [self.model.unk_id()]
 
     def encode(self, text: str) -> list[int]:
-        return self.encode_normalised(self.model.normalize(text)).tolist()
+        return self.encode_normalised(self.model.normalize(text))[0].tolist()
 
-    def encode_normalised(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.paths.__getitem__, self.units.findall(text))), np.int32)
+    def encode_normalised(self, text: str) -> tuple[np.ndarray, bool]:
+        """Ids of a normalised text, and whether they decode to it."""
+        units, wrong = self.units.findall(text), self.paths.wrong
+        ids = np.frombuffer(b"".join(map(self.paths.__getitem__, units)), np.int32)
+        return ids, self.paths.wrong == wrong and "".join(units) == text
 
     def decode(self, ids) -> str:
         """The normalised text that ``ids`` spell."""
@@ -162,10 +185,9 @@ def encode(docs: DataFrame, model: bytes, text_col: str = "text") -> DataFrame:
                     ids.append(None)
                     exact.append(None)
                     continue
-                plain = codec.model.normalize(text)
-                found = codec.encode_normalised(plain)
+                found, same = codec.encode_normalised(codec.model.normalize(text))
                 ids.append(found)
-                exact.append(codec.decode(found.tolist()) == plain)
+                exact.append(same)
             yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "exact": pd.Series(exact, dtype=object)})
 
     return (docs.withColumn("_encoded", encoded(F.col(text_col).cast("string")))

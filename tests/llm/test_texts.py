@@ -105,6 +105,10 @@ def test_best_segmentation_of_all(model):
         assert sum(codec.scores[i] for i in codec.best_path(word)) == pytest.approx(best)
 
 
+def test_no_piece_goes_over_from_one_run_to_another():
+    assert pieces.character_runs(["ab", "cd", "x", "da", ",.", "--"]) == ["abcd", ",.", "-"]
+
+
 def test_pieces_round_trip(spark, model):
     texts = ["Hello  world\n", "漢字 \U0001f600 ͸x", "a" * 5000, "", None, " lead and tail "]
     docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
