@@ -1,14 +1,17 @@
 """Outcome labelling of setups against the ticks that follow them.
 
 Interval joins are bucketed: each setup is cut into the UTC hours its window
-covers and meets ticks on (symbol, hour) with a time residual, so no join is
-keyed by symbol alone.  The deadline tick, which may lie beyond a market
+covers and meets the H1 bars of these hours first.  Only the hours that can
+hold its outcome are read as ticks, on (symbol, hour) with a time residual.  The deadline tick, which may lie beyond a market
 closure, is found through a forward as-of over H1 bars (bounded per symbol)
 and then read from that one bar's hour.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,17 +27,36 @@ def _after(ts: Column, seq: Column, start_ts: Column, start_seq: Column) -> Colu
     return (ts > start_ts) | ((ts == start_ts) & (seq > start_seq))
 
 
-def first_hits(windows: DataFrame, ticks: DataFrame, hit: Column, key: str = "setup_id") -> DataFrame:
+def reached_hours(windows: DataFrame, bars: DataFrame, hit: Callable[[Column, Column], Column],
+                  key: str) -> DataFrame:
+    """``windows`` with the hours that can hold their first hit, judged by the hours' bars.
+
+    A bar that makes ``hit`` true holds a hit.  In the first and the last hour the window may
+    cover only other ticks, so these stay beside the first hour that it covers whole: at most
+    three rows a window.
+    """
+    cut = windows.withColumn("hour", F.explode(_hours(F.col("w_start_ts"), F.col("w_end"))))
+    b = bars.select("symbol", F.col("ts").alias("hour"), F.col("high").alias("_high"), F.col("low").alias("_low"))
+    whole = (F.col("hour") > F.col("w_start_ts")) & (F.col("hour") + F.expr("INTERVAL 1 HOUR") <= F.col("w_end"))
+    hours = F.concat(F.collect_list(F.when(~whole, F.col("hour"))), F.array(F.min(F.when(whole, F.col("hour")))))
+    return (cut.join(b, ["symbol", "hour"]).where(hit(F.col("_high"), F.col("_low")))
+            .groupBy(key).agg(F.first(F.struct(*windows.columns)).alias("_window"), hours.alias("_hours"))
+            .select("_window.*", F.explode(F.array_compact("_hours")).alias("hour")))
+
+
+def first_hits(windows: DataFrame, ticks: DataFrame, bars: DataFrame, hit: Callable[[Column, Column], Column],
+               key: str = "setup_id") -> DataFrame:
     """First tick by (ts, seq) inside each window satisfying ``hit``.
 
     ``windows``: key, symbol, w_start_ts, w_start_seq, w_end (exclusive) plus
-    the columns ``hit`` reads.  Returns key and ``first`` = struct(ts, seq, price).
+    the columns ``hit`` reads.  ``hit(high, low)`` says whether prices from low
+    to high reach what the window waits for; ``bars`` are the ticks' H1 bars.
+    Returns key and ``first`` = struct(ts, seq, price).
     """
-    cut = windows.withColumn("hour", F.explode(_hours(F.col("w_start_ts"), F.col("w_end"))))
     t = ticks.select("symbol", "ts", "seq", "price").withColumn("hour", F.date_trunc("hour", "ts"))
-    joined = (cut.join(t, ["symbol", "hour"], "inner")
+    joined = (reached_hours(windows, bars, hit, key).join(t, ["symbol", "hour"], "inner")
               .where(_after(F.col("ts"), F.col("seq"), F.col("w_start_ts"), F.col("w_start_seq"))
-                     & (F.col("ts") < F.col("w_end")) & hit))
+                     & (F.col("ts") < F.col("w_end")) & hit(F.col("price"), F.col("price"))))
     return joined.groupBy(key).agg(F.min(F.struct("ts", "seq", "price")).alias("first"))
 
 
@@ -61,10 +83,11 @@ def first_tick_at_or_after(rows: DataFrame, bars: DataFrame, ticks: DataFrame, a
             .groupBy(key).agg(F.min(F.struct("ts", "seq", "price")).alias("deadline_tick")))
 
 
-def _barrier_hit(price: Column) -> tuple[Column, Column]:
+def _barrier_hit(high: Column, low: Column) -> tuple[Column, Column]:
+    """Whether prices from ``low`` to ``high`` reach the target, and the stop."""
     side = F.col("side")
-    tgt = F.when(side == 1, price >= F.col("target")).otherwise(price <= F.col("target"))
-    stp = F.when(side == 1, price <= F.col("stop")).otherwise(price >= F.col("stop"))
+    tgt = F.when(side == 1, high >= F.col("target")).otherwise(low <= F.col("target"))
+    stp = F.when(side == 1, low <= F.col("stop")).otherwise(high >= F.col("stop"))
     return tgt, stp
 
 
@@ -83,12 +106,11 @@ def label_outcomes(setups: DataFrame, ticks: DataFrame, bars: DataFrame,
     windows = s.select(key, "symbol", "side", "target", "stop",
                        F.col("start_ts").alias("w_start_ts"), F.col("start_seq").alias("w_start_seq"),
                        F.col("deadline").alias("w_end"))
-    tgt, stp = _barrier_hit(F.col("price"))
-    hits = first_hits(windows, ticks, tgt | stp, key)
+    hits = first_hits(windows, ticks, bars, lambda high, low: or_(*_barrier_hit(high, low)), key)
     dl = first_tick_at_or_after(s.select(key, "symbol", "deadline"), bars, ticks, "deadline", key)
     out = s.join(hits, key, "left").join(dl, key, "left")
     decide = F.coalesce(F.col("first"), F.col("deadline_tick"))
-    d_tgt, d_stp = _barrier_hit(decide["price"])
+    d_tgt, d_stp = _barrier_hit(decide["price"], decide["price"])
     is_barrier = decide.isNotNull() & (d_tgt | d_stp)
     reason = (F.when(is_barrier & d_stp, "stop").when(is_barrier, "target")
               .when(F.col("deadline_tick").isNotNull(), "timeout").otherwise("open"))
@@ -105,7 +127,7 @@ def label_outcomes(setups: DataFrame, ticks: DataFrame, bars: DataFrame,
     return out.drop("first", "deadline_tick", "deadline")
 
 
-def first_touch(setups: DataFrame, ticks: DataFrame, horizon_hours: int = 24,
+def first_touch(setups: DataFrame, ticks: DataFrame, bars: DataFrame, horizon_hours: int = 24,
                 key: str = "setup_id") -> DataFrame:
     """When price first reached each pending entry within the horizon.
 
@@ -118,9 +140,8 @@ def first_touch(setups: DataFrame, ticks: DataFrame, horizon_hours: int = 24,
                             F.col("signal_ts").alias("w_start_ts"),
                             F.lit(MAX_SEQ).cast("long").alias("w_start_seq"),
                             (F.col("signal_ts") + F.expr(f"INTERVAL {int(horizon_hours)} HOURS")).alias("w_end"))
-    p = F.col("price")
-    hit = F.when(up, p >= F.col("entry")).otherwise(p <= F.col("entry"))
-    hits = first_hits(windows, ticks, hit, key)
+    hit = lambda high, low: F.when(up, high >= F.col("entry")).otherwise(low <= F.col("entry"))
+    hits = first_hits(windows, ticks, bars, hit, key)
     return (setups.join(hits, key, "left")
             .withColumn("status", F.when(F.col("first").isNotNull(), "filled").otherwise("expired"))
             .withColumn("fill_ts", F.col("first.ts"))

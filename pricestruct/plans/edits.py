@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricestruct.operators import edits as E
-from pricestruct.session import prepare, read_table
+from pricestruct.session import fresh_run_dir, prepare, read_table, stage_table
 from pricestruct.sources import level_files as LF
 
 
@@ -26,6 +26,12 @@ def apply_level_edits(spark: SparkSession, base: str) -> DataFrame:
 
 
 def export_levels(spark: SparkSession, base: str) -> DataFrame:
-    """Each symbol's final set rendered as a JSON array and a comma line."""
+    """Write each symbol's final set as a JSON array file and a comma-separated line file.
+
+    The files go to a new folder under the shared one; the rows hold what they hold.
+    """
+    run = fresh_run_dir(spark, "level-files")
     final = E.final_level_sets(E.apply_level_edits(level_edits(spark, base)))
-    return LF.render_level_files(final)
+    rendered = stage_table(LF.render_level_files(final), f"{run}/rendered")
+    LF.write_level_files(rendered, run)
+    return rendered

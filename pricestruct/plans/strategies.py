@@ -149,7 +149,7 @@ def _pending_trades(spark: SparkSession, base: str, bars: DataFrame, tk: DataFra
     legs = LFJ.breakout_setups(spark, base).unionByName(LFJ.fade_setups(spark, base))
     legs = legs.withColumn("setup_id", F.concat_ws("|", "strategy", "symbol", F.col("seq").cast("string"),
                                                    "entry_type"))
-    filled = (O.first_touch(legs, tk).where(F.col("status") == "filled")
+    filled = (O.first_touch(legs, tk, bars).where(F.col("status") == "filled")
               .withColumn("start_ts", F.col("fill_ts")).withColumn("start_seq", F.col("fill_seq")))
     return O.label_outcomes(filled, tk, bars).select(*TRADE_COLUMNS)
 

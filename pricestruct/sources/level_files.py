@@ -11,7 +11,7 @@ Unix timestamps, zeros, negatives and junk are dropped.  File order is data:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_PRICE = 1e9
@@ -77,5 +77,12 @@ def write_level_files(rendered: DataFrame, path: str) -> None:
     for col, fmt in (("json_text", "json"), ("csv_text", "txt")):
         (rendered.select("symbol", F.col(col).alias("value"))
          .repartition("symbol")
-         .write.mode("overwrite").partitionBy("symbol").option("lineSep", "")
+         .write.mode("overwrite").partitionBy("symbol")
          .text(f"{path.rstrip('/')}/{fmt}"))
+
+
+def written_level_files(spark: SparkSession, path: str, fmt: str) -> DataFrame:
+    """Files of :func:`write_level_files` as file_name, symbol and body, to be parsed like
+    any other level file."""
+    return (spark.read.schema("body string, symbol string").option("wholetext", True).text(f"{path.rstrip('/')}/{fmt}")
+            .select(F.concat("symbol", F.lit(f".{fmt}")).alias("file_name"), "symbol", "body"))

@@ -239,7 +239,7 @@ class MarketStream:
         st.write(new, "outcomes", tag)
         if "rotation" in self.outputs:
             pend = (setups.where(F.col("entry_type").isin("buy_stop", "sell_stop", "buy_limit", "sell_limit")))
-            filled = O.first_touch(pend, ticks).where((F.col("status") == "filled") & F.col("target").isNotNull())
+            filled = O.first_touch(pend, ticks, bars).where((F.col("status") == "filled") & F.col("target").isNotNull())
             filled = filled.withColumn("start_ts", F.col("fill_ts")).withColumn("start_seq", F.col("fill_seq"))
             po = O.label_outcomes(filled, ticks, bars).where(F.col("reason") != "open")
             rc = ["symbol", "strategy", "setup_id", "signal_ts", "exit_ts", "won"]

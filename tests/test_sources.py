@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricestruct.operators import bars as B
 from pricestruct.plans import market
+from pricestruct.session import fresh_run_dir
 from pricestruct.sources import bar_exports, equity_exports, level_files
 from pricestruct.streaming.market import MarketStream
 
@@ -74,3 +75,14 @@ def test_closing_a_stream_twice_keeps_its_outcomes(spark, sf001, tmp_path):
     counts = [MarketStream(spark, sf001, {"outcomes"}, specs, run_dir=str(tmp_path / "run")).run()
               .table("outcomes").agg(F.count("*"), F.countDistinct("setup_id")).first() for _ in range(2)]
     assert counts[0] == counts[1] and counts[0][0] == counts[0][1] > 0
+
+
+def test_exported_levels_read_back(spark):
+    levels = {"AAA": [1.1, 2.0, 1234567.25], "BBB": []}
+    rendered = level_files.render_level_files(spark.createDataFrame(list(levels.items()), "symbol string, levels array<double>"))
+    folder = fresh_run_dir(spark, "test-levels")
+    level_files.write_level_files(rendered, folder)
+    for fmt in ("json", "txt"):
+        files = level_files.written_level_files(spark, folder, fmt).withColumn("saved_ts", F.current_timestamp())
+        got = {r.symbol: [x.price for x in r.levels] for r in level_files.packed_level_files(files).collect()}
+        assert got == levels
