@@ -28,6 +28,7 @@ BLOCK = 4096         # windows in a block; bounds a task's memory
 # from a place that depends on the document.  At most 2 MB for four languages.
 SAMPLE_DOCS = 600
 SAMPLE_CHARS = 768
+SAMPLE_SHARES = 64
 
 
 def letters(codes: np.ndarray) -> np.ndarray:
@@ -186,8 +187,11 @@ def training_sample(docs: DataFrame, id_col: str, text_col: str, lang_col: str)
     excerpts = docs.filter(text.isNotNull() & F.col(lang_col).isNotNull()).select(
         F.substring(text, start.cast("int"), F.lit(SAMPLE_CHARS)).alias("text"),
         F.col(lang_col).alias("lang"), order.alias("order"))
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("order", "text"))
-    return excerpts.withColumn("turn", turn).filter(F.col("turn") <= SAMPLE_DOCS).select("text", "lang")
+    # first from each share of a language, so that no task sees all texts of one
+    for keys in (["lang", F.pmod("order", F.lit(SAMPLE_SHARES))], ["lang"]):
+        turn = F.row_number().over(Window.partitionBy(*keys).orderBy("order", "text"))
+        excerpts = excerpts.withColumn("turn", turn).filter(F.col("turn") <= SAMPLE_DOCS)
+    return excerpts.select("text", "lang")
 
 
 def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
