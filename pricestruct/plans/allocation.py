@@ -18,11 +18,16 @@ def equity_files(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "equity_files")
 
 
-def ingest_equity_exports(spark: SparkSession, base: str) -> DataFrame:
+def equity_curves(spark: SparkSession, base: str) -> DataFrame:
     """Long equity curves from the usable tester exports."""
     return EX.equity_curves(equity_files(spark, base)).select("portfolio", "strategy", "ts", "equity")
 
 
+def ingest_equity_exports(spark: SparkSession, base: str) -> DataFrame:
+    """All equity curves, written by portfolio."""
+    return stage_table(equity_curves(spark, base), fresh_run_dir(spark, "equity-curves"), ["portfolio"])
+
+
 def audit_equity_exports(spark: SparkSession, base: str) -> DataFrame:
     """One report row per export file."""
     return EX.audit_exports(equity_files(spark, base))
@@ -30,7 +35,7 @@ def audit_equity_exports(spark: SparkSession, base: str) -> DataFrame:
 
 def daily_equity(spark: SparkSession, base: str) -> DataFrame:
     """Each curve resampled to the last value at or before every midnight."""
-    return RT.daily_equity(ingest_equity_exports(spark, base)).select("portfolio", "strategy", "day", "equity")
+    return RT.daily_equity(equity_curves(spark, base)).select("portfolio", "strategy", "day", "equity")
 
 
 def align_equity(spark: SparkSession, base: str) -> DataFrame:
@@ -157,12 +162,13 @@ def blend_returns(spark: SparkSession, base: str, gate: bool = True) -> DataFram
 
 def _selector_summary(spark: SparkSession, base: str, gate: bool) -> DataFrame:
     r, probs = probabilities(spark, base)
-    blended = SL.blend_returns(SL.power_weights(probs), r, gate=gate)
-    return SL.allocation_summary(blended)
+    run = fresh_run_dir(spark, "allocation")
+    blended = stage_table(SL.blend_returns(SL.power_weights(probs), r, gate=gate), f"{run}/daily", ["portfolio"])
+    return stage_table(SL.allocation_summary(blended), f"{run}/summary")
 
 
 def meta_selector(spark: SparkSession, base: str) -> DataFrame:
-    """End-to-end gated allocation summary per portfolio."""
+    """End-to-end gated allocation: writes each portfolio's daily returns and their summary."""
     return _selector_summary(spark, base, gate=True).select(
         "portfolio", "test_days", "final_return", "max_drawdown", "win_rate_nonzero", "cash_days")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricestruct.operators import cycles as C
-from pricestruct.session import prepare, read_table
+from pricestruct.session import fresh_run_dir, prepare, read_table, stage_table
 from pricestruct.sources import bar_exports as BX
 
 
@@ -16,8 +16,8 @@ def parsed_exports(spark: SparkSession, base: str):
 
 
 def ingest_bar_exports(spark: SparkSession, base: str) -> DataFrame:
-    """One typed bar per parsable vendor export line."""
-    return parsed_exports(spark, base)[0]
+    """One typed bar per parsable vendor export line, written by symbol and timeframe."""
+    return stage_table(parsed_exports(spark, base)[0], fresh_run_dir(spark, "vendor-bars"), ["symbol", "timeframe"])
 
 
 def rejected_bar_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -27,7 +27,7 @@ def rejected_bar_lines(spark: SparkSession, base: str) -> DataFrame:
 
 def daily_bars(spark: SparkSession, base: str) -> DataFrame:
     """D1 bars, one per (symbol, UTC date), from the alphabetically first file."""
-    b = ingest_bar_exports(spark, base).where(F.col("timeframe") == "D1")
+    b = parsed_exports(spark, base)[0].where(F.col("timeframe") == "D1")
     return (b.withColumn("day", F.to_date("ts"))
             .groupBy("symbol", "day")
             .agg(F.min_by(F.struct("open", "high", "low", "close"), "file_name").alias("b"))

@@ -99,8 +99,14 @@ def grid_history_parts(spark: SparkSession, base: str):
 
 
 def grid_level_history(spark: SparkSession, base: str) -> DataFrame:
-    """Daily point-in-time grid level snapshots over the whole history."""
-    return grid_history_parts(spark, base)[2]
+    """Daily point-in-time grid level snapshots over the whole history, written by symbol.
+
+    Snapshots without a level have no rows there; the calendar written beside it lists all.
+    """
+    run = fresh_run_dir(spark, "grid-levels")
+    _, calendar, history = grid_history_parts(spark, base)
+    stage_table(calendar, f"{run}/calendar")
+    return stage_table(history, f"{run}/level_snapshots", ["symbol"])
 
 
 def signals_from_snapshots(bars: DataFrame, snaps: DataFrame, on_equal: str = "none") -> DataFrame:

@@ -70,7 +70,8 @@ def stage_table(df: DataFrame, folder: str, partition_by: list[str] | None = Non
     cols = df.columns
     writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        # rows of a folder come together, but a large one is still split among tasks
+        writer = df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by)
     writer.parquet(folder)
     # the schema is given so that an empty result reads back too
     return df.sparkSession.read.schema(df.schema).parquet(folder).select(*cols)

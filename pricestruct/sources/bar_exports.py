@@ -98,7 +98,3 @@ def parse_bar_exports(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
                     F.regexp_extract(base, r"^[^_]+_([^_]+)_", 1).alias("timeframe"),
                     "ts", "b.open", "b.high", "b.low", "b.close", "b.volume"))
     return good, rejected
-
-
-def write_bar_table(bars: DataFrame, path: str) -> None:
-    bars.write.mode("overwrite").partitionBy("symbol", "timeframe").parquet(path)
