@@ -28,7 +28,6 @@ BLOCK = 4096         # windows in a block; bounds a task's memory
 # from a place that depends on the document.  At most 2 MB for four languages.
 SAMPLE_DOCS = 600
 SAMPLE_CHARS = 768
-SAMPLE_SHARES = 64
 
 
 def letters(codes: np.ndarray) -> np.ndarray:
@@ -181,17 +180,21 @@ def pooled(net: GatedNetwork, texts: list[bytes]) -> np.ndarray:
 
 
 def training_sample(docs: DataFrame, id_col: str, text_col: str, lang_col: str) -> DataFrame:
-    """A bounded, repeatable choice of excerpts: (text, lang)."""
-    text, order = F.col(text_col), F.xxhash64(F.col(id_col).cast("string"))
+    """A bounded, repeatable choice of excerpts: (text, lang).
+
+    Documents are ordered by a hash.  The languages' sizes tell below which hash about three
+    times the wanted number lie, so that only those few are sorted.
+    """
+    text, order = F.col(text_col), F.xxhash64(F.col(id_col).cast("string"), F.col(text_col))
     start = 1 + F.pmod(order, F.greatest(F.length(text) - SAMPLE_CHARS, F.lit(1)))
-    excerpts = docs.filter(text.isNotNull() & F.col(lang_col).isNotNull()).select(
-        F.substring(text, start.cast("int"), F.lit(SAMPLE_CHARS)).alias("text"),
-        F.col(lang_col).alias("lang"), order.alias("order"))
-    # first from each share of a language, so that no task sees all texts of one
-    for keys in (["lang", F.pmod("order", F.lit(SAMPLE_SHARES))], ["lang"]):
-        turn = F.row_number().over(Window.partitionBy(*keys).orderBy("order", "text"))
-        excerpts = excerpts.withColumn("turn", turn).filter(F.col("turn") <= SAMPLE_DOCS)
-    return excerpts.select("text", "lang")
+    labelled = docs.filter(text.isNotNull() & F.col(lang_col).isNotNull())
+    excerpts = labelled.select(F.substring(text, start.cast("int"), F.lit(SAMPLE_CHARS)).alias("text"),
+                               F.col(lang_col).alias("lang"), order.alias("order"))
+    sizes = labelled.groupBy(F.col(lang_col).alias("lang")).agg(F.count(F.lit(1)).alias("size"))
+    early = (F.col("order") / F.lit(2.0 ** 64) + 0.5) * F.col("size") < 3 * SAMPLE_DOCS
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("order", "text"))
+    return (excerpts.join(sizes, "lang").filter(early).withColumn("turn", turn)
+            .filter(F.col("turn") <= SAMPLE_DOCS).select("text", "lang"))
 
 
 def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
