@@ -190,10 +190,11 @@ def training_sample(docs: DataFrame, id_col: str, text_col: str, lang_col: str)
     labelled = docs.filter(text.isNotNull() & F.col(lang_col).isNotNull())
     excerpts = labelled.select(F.substring(text, start.cast("int"), F.lit(SAMPLE_CHARS)).alias("text"),
                                F.col(lang_col).alias("lang"), order.alias("order"))
+    # one row a language, of which the network can only have a few
     sizes = labelled.groupBy(F.col(lang_col).alias("lang")).agg(F.count(F.lit(1)).alias("size"))
     early = (F.col("order") / F.lit(2.0 ** 64) + 0.5) * F.col("size") < 3 * SAMPLE_DOCS
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("order", "text"))
-    return (excerpts.join(sizes, "lang").filter(early).withColumn("turn", turn)
+    return (excerpts.join(F.broadcast(sizes), "lang").filter(early).withColumn("turn", turn)
             .filter(F.col("turn") <= SAMPLE_DOCS).select("text", "lang"))
 
 
