@@ -5,7 +5,9 @@ themselves decide.  Texts of the same words are handled as one from the start.
 bucket with few texts all are compared.  In a larger one each is compared with a leader,
 then, as long as that joins groups, with the text that has the most links so far: the
 original of a large family of copies soon leads its buckets, and the work stays in
-proportion to the bucket.
+proportion to the bucket.  Where a large bucket still holds several groups, such as pages
+with much common boilerplate, its texts are joined on their rarest runs, which finds every
+pair that is left.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from pricestruct.functions.shipping import ship_module
 from pricestruct.llm.components import components
@@ -30,6 +33,7 @@ WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 6      # finds a pair at 0.8 with probability 0.999, one at 0.5 with 0.3
 SMALL_BUCKET = 6         # texts that are all compared with one another
+RUN_TEXTS = 1024         # texts with one run that a task pairs with as many others
 
 WORD = re.compile(r"\w+")
 
@@ -91,6 +95,60 @@ def ordered(left, right) -> list:
     return [F.least(left, right).alias("a"), F.greatest(left, right).alias("b")]
 
 
+def rare_runs(texts: DataFrame, runs: DataFrame, threshold: float) -> DataFrame:
+    """The rarest runs of every text (digest, component), as many as a partner must meet.
+
+    Runs are placed from the rarest among ``texts`` to the most common, ties by hash.  Two
+    texts at ``threshold`` first meet within the places given here, and within the fewer
+    places marked ``early`` of the smaller text.
+    """
+    @F.pandas_udf("array<int>")
+    def numbers(packed: pd.Series) -> pd.Series:
+        return pd.Series([np.frombuffer(b, np.int32) for b in packed], dtype=object)
+
+    size = (F.length("runs") / 4).cast("int").alias("size")
+    found = texts.join(runs, "digest").select("digest", "component", size, F.explode(numbers("runs")).alias("run"))
+    found = stage(found, "text-runs")
+    common = found.groupBy("run").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1")
+    # a run of one text only takes up a place
+    text = Window.partitionBy("digest")
+    alone = F.col("size") - F.count(F.lit(1)).over(text)
+    placed = found.join(common, "run").withColumn("place", alone + F.row_number().over(text.orderBy("texts", "run")))
+    places = lambda share: F.floor(F.col("size") * (1 - share) + 1e-6) + 1
+    return (placed.filter(F.col("place") <= places(threshold))
+            .select("run", "digest", "component", "size", "place",
+                    (F.col("place") <= places(2 * threshold / (1 + threshold))).alias("early")))
+
+
+def pairs_between_groups(texts: DataFrame, runs: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) of texts in different components, among them all at ``threshold``.
+
+    One text of such a pair is outside the run's largest component, so a family of copies
+    is never paired with itself.  Runs of many texts are split over tasks on both sides.
+    """
+    rare = stage(rare_runs(texts, runs, threshold), "rare-runs")
+    parts = lambda texts: F.ceil(texts / RUN_TEXTS).cast("int")
+    sizes = (rare.groupBy("run", "component").agg(F.count(F.lit(1)).alias("n"), F.max("early").alias("early"))
+             .groupBy("run").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
+                                 F.sum("n").alias("all"), F.max("n").alias("most"), F.max("early").alias("early"))
+             .filter("early and all > most")
+             .select("run", "largest", parts(F.col("all") - F.col("most")).alias("lefts"), parts(F.col("all")).alias("rights")))
+    rare = rare.join(sizes, "run")
+    own = lambda count: F.pmod(F.xxhash64("digest"), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    columns = ["digest", "component", "size", "place", "early"]
+    left = (rare.filter("component <> largest").withColumn("l", own("lefts")).withColumn("r", every("rights"))
+            .select("run", "l", "r", F.struct(*columns).alias("x")))
+    right = (rare.withColumn("r", own("rights")).withColumn("l", every("lefts"))
+             .select("run", "l", "r", F.struct(*columns).alias("y")))
+    # what both can still share from this run on, against what the threshold asks for
+    rest = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place")) + 1
+    enough = rest + 1e-6 >= (F.col("x.size") + F.col("y.size")) * (threshold / (1 + threshold))
+    early = F.when(F.col("x.size") <= F.col("y.size"), F.col("x.early")).otherwise(F.col("y.early"))
+    return (left.join(right, ["run", "l", "r"]).filter((F.col("x.component") != F.col("y.component")) & early & enough)
+            .select(*ordered(F.col("x.digest"), F.col("y.digest"))).distinct())
+
+
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 threshold: float = SIMILARITY) -> DataFrame:
     """(doc_id, class_id) for every document; a class is named by its smallest id.
@@ -130,6 +188,13 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         seen = seen.union(new)
         if not new.filter(F.col("similarity") >= threshold).head(1):
             break
+    several = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
+    texts = stage(placed.join(several, "band", "left_semi").select("digest", "component").distinct(), "ungrouped")
+    if texts.head(1):
+        pairs = pairs_between_groups(texts, runs, threshold).join(seen, ["a", "b"], "left_anti")
+        new = stage(compared(pairs, runs).filter(F.col("similarity") >= threshold), "links")
+        if new.head(1):
+            groups = components(links.union(new))
     named = (rows.select("doc_id", "digest").join(groups.withColumnRenamed("node", "digest"), "digest", "left")
              .select("doc_id", F.coalesce("component", "digest").alias("component")))
     classes = named.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("class_id"))

@@ -63,6 +63,20 @@ def test_near_copies(spark):
     assert near_dedup.near_copies(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_near_copies_among_pages_with_common_boilerplate(spark):
+    rng = random.Random(3)
+    words = lambda n: [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]
+    frame, rows = words(340), []
+    for i in range(150):       # unrelated pages are alike by 0.74, the two versions of a page by 0.81
+        own = words(60)
+        rows += [(2 * i, " ".join(frame + own)), (2 * i + 1, " ".join(frame + own[:18] + words(42)))]
+    runs = {i: set(near_dedup.shingles(text.split())[0].tolist()) for i, text in rows}
+    alike = lambda a, b: len(runs[a] & runs[b]) / len(runs[a] | runs[b])
+    assert all(alike(2 * i, 2 * i + 1) >= 0.8 for i in range(150)) and alike(0, 2) < 0.8
+    got = {r.doc_id: r.class_id for r in near_dedup.near_copies(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {i: i // 2 * 2 for i in range(300)}
+
+
 def later_copies(docs, least):
     """Lines in later copies of repeated runs, by following every pair of equal lines."""
     seen, gone = defaultdict(list), defaultdict(set)
