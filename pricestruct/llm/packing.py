@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricestruct.functions.shipping import ship_module
+from pricestruct.llm.line_dedup import document_key
+from pricestruct.llm.near_dedup import near_copies
 from pricestruct.llm.staging import stage, whole_text
 
 ship_module(__name__)
@@ -37,7 +39,7 @@ class Bins:
 
     def place(self, size: int, source: int, group: int) -> tuple[int, int]:
         """Number of the chosen sequence and the piece's offset in it; ``source`` and
-        ``group`` are single bits, or 0 for none."""
+        ``group`` are bitmaps, 0 for none."""
         for at in range(bisect_left(self.rooms, (size, -1)), len(self.rooms)):
             room, number = self.rooms[at]
             if not (self.sources[number] & source or self.groups[number] & group):
@@ -59,27 +61,29 @@ def pack_shard(pieces: pd.DataFrame, capacity: int) -> pd.DataFrame:
     pieces = pieces.sort_values(["length", "source", "copies", "doc_id", "piece"],
                                 ascending=[False, True, True, True, True], kind="stable")
     bits = lambda column: [0 if code < 0 else 1 << code for code in pd.factorize(column)[0].tolist()]
+    groups = [copies | cluster << len(pieces) for copies, cluster in zip(bits(pieces["copies"]), bits(pieces["cluster"]))]
     bins = Bins(capacity)
-    placed = [bins.place(*row) for row in zip(
-        pieces["length"].tolist(), bits(pieces["source"]), bits(pieces["copies"]))]
+    placed = [bins.place(*row) for row in zip(pieces["length"].tolist(), bits(pieces["source"]), groups)]
     return pieces.assign(bin=[number for number, _ in placed], bin_offset=[offset for _, offset in placed])
 
 
 def pack(docs: DataFrame, capacity: int = CAPACITY, id_col: str = "doc_id", text_col: str = "text",
-         source_col: str = "source") -> DataFrame:
+         source_col: str = "source", cluster_col: str | None = None) -> DataFrame:
     """Assign every byte of every text to a sequence of at most ``capacity`` bytes.
 
     Returns doc_id, piece (from 0), piece_start (byte in the text), length, sequence_id and
     sequence_offset.  Null and empty texts have no bytes and give no rows; a null source
-    conflicts with none.  Equal texts are copies of one another.  Other columns of ``docs``
-    are ignored.
+    conflicts with none.  Equal texts are copies of one another, and so are texts with the
+    same value in ``cluster_col``, if given.  Other columns of ``docs`` are ignored.
 
     Documents are dealt into shards by id, about ``SHARD_PIECES`` pieces each, and every
     shard is packed by itself, so that no task grows with the corpus.
     """
     text = whole_text(text_col)
+    none = F.lit(None).cast("string")
+    cluster = none if cluster_col is None else F.when(F.col(cluster_col).isNotNull(), F.hex(F.xxhash64(cluster_col)))
     sizes = stage(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).cast("string").alias("source"),
-                              F.xxhash64(text).alias("copies"), F.octet_length(text).alias("size")), "sizes")
+                              F.xxhash64(text).alias("copies"), cluster.alias("cluster"), F.octet_length(text).alias("size")), "sizes")
     total = sizes.agg(F.sum(F.ceil(F.col("size") / capacity))).first()[0] or 0
     shards = max(1, round(int(total) / SHARD_PIECES))
     piece = F.explode(F.sequence(F.lit(0), F.ceil(F.col("size") / capacity).cast("int") - 1))
@@ -89,7 +93,7 @@ def pack(docs: DataFrame, capacity: int = CAPACITY, id_col: str = "doc_id", text
               .withColumn("shard", F.pmod(F.xxhash64("doc_id", "copies", "piece"), F.lit(shards))))
     columns = "doc_id long, piece int, piece_start int, length int, shard long, bin int, bin_offset int"
     names = [c.split()[0] for c in columns.split(", ")]
-    packed = (pieces.select("doc_id", "source", "copies", "piece", "piece_start", "length", "shard")
+    packed = (pieces.select("doc_id", "source", "copies", "cluster", "piece", "piece_start", "length", "shard")
               .groupBy("shard").applyInPandas(lambda shard: pack_shard(shard, capacity)[names], columns))
     return packed.select("doc_id", "piece", "piece_start", "length",
                          F.concat_ws("-", "shard", "bin").alias("sequence_id"),
@@ -97,5 +101,7 @@ def pack(docs: DataFrame, capacity: int = CAPACITY, id_col: str = "doc_id", text
 
 
 def packed_documents(spark: SparkSession, base: str) -> DataFrame:
-    """Pack all stored documents."""
-    return pack(spark.read.parquet(f"{base}/documents.parquet"))
+    """Pack all stored documents, near copies apart from each other."""
+    docs = spark.read.parquet(f"{base}/documents.parquet").withColumn("key", document_key("doc_id", "text"))
+    classes = near_copies(docs, "key").distinct().toDF("key", "class_id")
+    return pack(docs.join(classes, "key"), cluster_col="class_id")

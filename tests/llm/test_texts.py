@@ -144,3 +144,11 @@ def test_packing_places_every_byte_once(spark):
         assert len(sources) == len(set(sources))
         assert len({text[i] for i in bin_["doc_id"]}) == len(bin_)
     assert packing.pack(docs.limit(0)).count() == 0
+
+
+def test_near_copies_are_packed_apart(spark, tmp_path):
+    text = " ".join(f"word{i}" for i in range(60))
+    rows = [(1, text, "a"), (2, text + " ", "b"), (3, text.replace("word59", "end"), "c"), (3, "another text", "d")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = packing.packed_documents(spark, str(tmp_path)).collect()
+    assert len(got) == 4 and len({r.sequence_id for r in got}) == 3
