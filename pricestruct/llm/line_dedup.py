@@ -25,6 +25,11 @@ def document_key(id_col: str, text_col: str) -> Column:
     return F.struct(F.col(id_col).alias("id"), F.xxhash64(whole_text(text_col)).alias("text"))
 
 
+def bare(line: Column) -> Column:
+    """A line without the white space around it."""
+    return F.trim(F.translate(line, "\t\r", "  "))
+
+
 def in_order(keys: DataFrame, *columns: str) -> DataFrame:
     """Number distinct ``keys`` in the order of ``columns``: each task sorts one range of
     them, and row numbers grow from task to task."""
@@ -35,11 +40,12 @@ def in_order(keys: DataFrame, *columns: str) -> DataFrame:
 def repeated_sequences(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Stretches of lines that all occur more than once: doc, segment, line_no, size, place.
 
-    Blank lines and lines that occur once end a stretch, as no repeated run goes over them.
+    ``line_no`` counts the lines that are not blank, so that a run goes on over blank ones.
+    Lines that occur once end a stretch, as no repeated run goes over them.
     """
-    line = F.posexplode(F.split(whole_text(text_col), "\n")).alias("line_no", "line")
+    filled = F.filter(F.transform(F.split(whole_text(text_col), "\n"), bare), lambda x: x != "")
+    line = F.posexplode(filled).alias("line_no", "line")
     lines = (docs.select(document_key(id_col, text_col).alias("doc"), line)
-             .withColumn("line", F.trim(F.translate("line", "\t\r", "  "))).filter("line <> ''")
              .select("doc", "line_no", F.length("line").alias("size"), F.unhex(F.md5("line")).alias("line_id")))
     lines = stage(lines, "lines")
     repeated = lines.groupBy("line_id").count().filter("count > 1").select("line_id")
@@ -98,7 +104,7 @@ def doubled(lines: DataFrame, prefix: int) -> DataFrame:
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    min_chars: int = MIN_CHARS) -> DataFrame:
     """(doc, line_nos): the lines of each document that lie in a later copy of a run with
-    ``min_chars`` characters or more."""
+    ``min_chars`` characters or more, counted without blank lines."""
     lines = shortest_runs(repeated_sequences(docs, id_col, text_col), min_chars)
     lines = stage(lines, "sequences")
     longest = lines.agg(F.max(F.greatest("ahead", "behind"))).first()[0] or 0
@@ -118,14 +124,18 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                    min_chars: int = MIN_CHARS) -> DataFrame:
     """Delete later copies of repeated lines from every text; adds ``n_removed``.
 
-    Lines are equal when they agree without the white space around them.  The copy in the
+    Lines are equal when they agree without the white space around them.  Blank lines stay,
+    and a repeated run may go over them.  The copy in the
     document with the smallest id (null first) stays, within a document the first.  Rows
     that repeat both id and text keep the same lines.  Null and empty texts stay as they
     are; a text that loses all its lines becomes empty or keeps blank lines.  A column
     named n_removed is replaced.
     """
     gone = repeated_lines(docs, id_col, text_col, min_chars)
-    left = F.filter(F.split(text_col, "\n"), lambda _, i: ~F.array_contains("line_nos", i))
+    lines = F.transform(F.split(text_col, "\n"), lambda line, i: F.struct(i.alias("at"), line.alias("line")))
+    blank = F.filter(lines, lambda x: bare(x["line"]) == "")
+    filled = F.filter(F.filter(lines, lambda x: bare(x["line"]) != ""), lambda _, n: ~F.array_contains("line_nos", n))
+    left = F.transform(F.sort_array(F.concat(blank, filled)), lambda x: x["line"])
     joined = docs.drop("n_removed").withColumn("doc", document_key(id_col, text_col)).join(gone, "doc", "left")
     return (joined.withColumn(text_col, F.when(F.col("line_nos").isNull(), F.col(text_col)).otherwise(F.array_join(left, "\n")))
             .withColumn("n_removed", F.coalesce(F.size("line_nos"), F.lit(0))).drop("doc", "line_nos"))

@@ -80,16 +80,17 @@ def test_near_copies_among_pages_with_common_boilerplate(spark):
 def later_copies(docs, least):
     """Lines in later copies of repeated runs, by following every pair of equal lines."""
     seen, gone = defaultdict(list), defaultdict(set)
-    lines = {i: [x.strip() for x in (text or "").split("\n")] for i, text in docs}
+    full = {i: [(at, x.strip()) for at, x in enumerate((text or "").split("\n")) if x.strip()] for i, text in docs}
+    lines = {i: [x for _, x in own] for i, own in full.items()}
     for i, own in sorted(lines.items()):
         for at, line in enumerate(own):
-            for j, start in seen[line] if line else ():
+            for j, start in seen[line]:
                 n = size = 0
-                while at + n < len(own) and start + n < len(lines[j]) and own[at + n] and own[at + n] == lines[j][start + n]:
+                while at + n < len(own) and start + n < len(lines[j]) and own[at + n] == lines[j][start + n]:
                     size += len(own[at + n])
                     n += 1
                 if size >= least:
-                    gone[i].update(range(at, at + n))
+                    gone[i].update(place for place, _ in full[i][at:at + n])
             seen[line].append((i, at))
     return gone
 
@@ -106,6 +107,12 @@ def test_repeated_runs_of_lines(spark):
         assert (got[i].text, got[i].n_removed) == (left, len(gone[i])), i
 
 
+def test_repeated_runs_go_over_blank_lines(spark):
+    verse = "short line\n\nnext line\n \nlast line"
+    got = line_dedup.remove_repeats(spark.createDataFrame([(1, verse), (2, f"new\n{verse}")], DOCS)).collect()
+    assert {r.doc_id: (r.text, r.n_removed) for r in got} == {1: (verse, 0), 2: ("new\n\n ", 3)}
+
+
 def test_repeated_rows_and_empty_tables_of_lines(spark):
     line = re.sub("x", "long ", "xxxxx")
     rows = [(1, line), (1, line), (2, f"{line}\nnew"), (None, line)]
