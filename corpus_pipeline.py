@@ -26,9 +26,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of near copies, the one with the smallest id."""
-    copies = near_dedup.near_copies(docs).filter("doc_id <> class_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each class of near copies, the one with the smallest id.
+
+    Different texts may share an id; of rows that repeat both id and text one stays.
+    """
+    keyed = docs.withColumn("key", line_dedup.document_key("doc_id", "text"))
+    copies = near_dedup.near_copies(keyed, "key").filter("doc_id <> class_id").select(F.col("doc_id").alias("key"))
+    return keyed.join(copies, "key", "left_anti").dropDuplicates(["key"]).select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,3 +11,11 @@ def test_stages_keep_the_columns_and_pack_what_is_left(spark, sf001):
         assert docs.columns == columns, name
     packed = corpus_pipeline.run(spark, sf001)
     assert n // 2 < packed.select("doc_id").distinct().count() <= n
+
+
+def test_near_copies_with_repeated_ids(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    rows = [(1, text), (1, text), (2, text + "!"), (2, "a text of its own"), (None, "no id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in got) == [(0, "no id"), (1, text), (2, "a text of its own")]
