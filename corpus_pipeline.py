@@ -13,8 +13,13 @@ LEAST_SCORE = 0.3
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those in no language that the network knows."""
+    """Drop documents without letters and those in no language that the network knows.
+
+    Without labelled documents there is no network, and all documents with letters stay.
+    """
     net = language.learn(docs.filter(~language.held_out()))
+    if net is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     known = (F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_SCORE)
     return language.identify(docs, net).filter(known).select(*docs.columns)
 

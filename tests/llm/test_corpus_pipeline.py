@@ -13,6 +13,12 @@ def test_stages_keep_the_columns_and_pack_what_is_left(spark, sf001):
     assert n // 2 < packed.select("doc_id").distinct().count() <= n
 
 
+def test_unlabelled_documents_stay(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "123", None), (3, None, None)],
+                                 "doc_id long, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.keep_languages(spark, docs, "").collect()] == [1]
+
+
 def test_near_copies_with_repeated_ids(spark):
     text = " ".join(f"word{i}" for i in range(60))
     rows = [(1, text), (1, text), (2, text + "!"), (2, "a text of its own"), (None, "no id")]
