@@ -23,13 +23,14 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 # The symbols a candidate may hold; a symbol's place here is its place in the counts.
 SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 
-# Least entropy in bits of one window, by the character class of the candidate: random
-# hexadecimal digits reach about 3.3 bits in 20 characters, random base64 about 4.1.
-CLASS_FLOORS = ((r"^[0-9a-fA-F]+$", 3.0), (r"^[0-9a-z_=-]+$|^[0-9A-Z_=-]+$", 3.7), (r".", 3.9))
-
-# Never secrets, however random: words without digits, numbers, dates and ids with dashes,
-# paths, and strings that call themselves samples.
-ALLOWED = (r"^[^0-9]+$", r"^[0-9_=+/-]+$",
+# Least entropy in bits of one window, by the character class of the candidate: 99 of 100
+# random strings of 20 characters reach it.
+CLASS_FLOORS = ((r"^[0-9a-fA-F]+$", 2.9), (r"^[0-9a-z_=-]+$|^[0-9A-Z_=-]+$", 3.4), (r".", 3.64))
+
+# Never secrets, however random: words without digits or with a number after them, numbers,
+# dates and ids with dashes, paths, and strings that call themselves samples.
+ALLOWED = (r"^[^0-9]+$", r"^[0-9_=+/-]+$", r"^[a-z]+[0-9]{1,4}$",
+           r"^([A-Za-z]*[0-9]{0,4}[_=+/-]+)+[A-Za-z]*[0-9]{0,4}$",
            r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
            r"^(/?[a-z0-9_-]*[a-z_-][a-z0-9_-]*)(/[a-z0-9_-]+)+/?$", r"(?i)example|sample|dummy|placeholder")
 

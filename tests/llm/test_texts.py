@@ -61,6 +61,7 @@ RANDOM = "q7Zp2LxV9bTn4KdR8sWm3YcF"
     (f"secret={RANDOM}", f"assign:0:{7 + len(RANDOM)}"),
     ("internationalizationally 2024-01-01-2024-01-01-00 123e4567-e89b-12d3-a456-4266AAAA4000", ""),
     ("path/to2/some-long/folder-name9", ""),
+    ("internationalization2024 Monthly-Report_for2024-Final3", ""),
 ])
 def test_secret_spans(spark, text, spans):
     row = secret_scan.find_secrets(spark.createDataFrame([(1, text)], DOCS)).select(
@@ -68,6 +69,17 @@ def test_secret_spans(spark, text, spans):
     assert row.spans == spans
 
 
+def test_random_keys_are_found(spark):
+    rng = np.random.default_rng(6)
+    small = list("abcdefghijklmnopqrstuvwxyz0123456789")
+    for symbols in small, small + list("ABCDEFGHIJKLMNOPQRSTUVWXYZ"):
+        keys = ["".join(rng.choice(symbols, 20)) for _ in range(500)]        # made up for the test
+        keys = [key for key in keys if any(map(str.isdigit, key))]
+        docs = spark.createDataFrame(list(enumerate(keys)), DOCS)
+        found = secret_scan.find_secrets(docs).filter("size(secret_spans) > 0").count()
+        assert found >= 0.97 * len(keys)
+
+
 def test_peak_entropy_is_the_best_window(spark):
     text = "aaaaabcdabcdabca0Z-/+="
     df = spark.createDataFrame([(text,)], "t string")
