@@ -142,8 +142,18 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, id_col: str = "
     empty = "query_id long, rank int, vec_id long, score double"
     if not n_stored:
         return vectors.sparkSession.createDataFrame([], empty)
-    sample = groups.orderBy(F.xxhash64("first_id")).limit(SAMPLE).select("vec").toPandas()["vec"]
-    lists = Lists.fit(np.stack(sample), n_stored, k + 1)
+    sample = groups.orderBy(F.xxhash64("first_id")).limit(SAMPLE).select("first_id", "vec").toPandas()
+    lists = Lists.fit(np.stack(sample["vec"]), n_stored, k + 1)
+    known_ids = sample["first_id"].to_numpy()[:len(lists.known)]
+
+    @F.pandas_udf("array<struct<first_id: long, score: double>>")
+    def nearest_known(vec: pd.Series) -> pd.Series:
+        found = []
+        for query in unit(np.stack(vec)):
+            score = (lists.known * query).sum(axis=1)
+            best = np.lexsort((known_ids, -score))[:k + 1]
+            found.append([{"first_id": int(known_ids[i]), "score": float(score[i])} for i in best])
+        return pd.Series(found)
 
     @F.pandas_udf("array<int>")
     def list_numbers(vec: pd.Series, count: pd.Series) -> pd.Series:
@@ -158,7 +168,8 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, id_col: str = "
                     .join(rows, "vec_id").join(groups.select("vec", "first_id"), "vec")
                     .select(F.col("vec_id").alias("query_id"), F.col("first_id").alias("query_first"), "vec"),
                     "vector-queries")
-    asked = (queries.groupBy("query_first").agg(F.first("vec").alias("vec"))
+    distinct = queries.groupBy("query_first").agg(F.first("vec").alias("vec"))
+    asked = (distinct
              .select(F.col("query_first").alias("first_id"), "vec",
                      F.explode(list_numbers("vec", F.lit(lists.probes))).alias("list"))
              .join(sizes, "list")
@@ -166,6 +177,9 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, id_col: str = "
     found = (stored.groupBy("list", "part").cogroup(asked.groupBy("list", "part"))
              .applyInPandas(lambda s, a: search_part(s, a, lists, k + 1),
                             "query_first long, first_id long, score double"))
+    # the vectors behind the first bound may lie in lists that are not probed
+    known = distinct.select("query_first", F.explode(nearest_known("vec")).alias("near")).select("query_first", "near.*")
+    found = found.union(known).groupBy("query_first", "first_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_first").orderBy(F.desc("score"), "first_id")
     nearest = found.withColumn("turn", F.row_number().over(order)).filter(F.col("turn") <= k + 1)
     members = nearest.join(groups.select("first_id", "ids"), "first_id").select("query_first", "ids", "score")

@@ -59,3 +59,11 @@ def test_few_vectors(spark):
     got = vector_search.nearest_neighbours(table, F.col("vec_id") == 0).orderBy("rank").collect()
     assert [(r.rank, r.vec_id) for r in got] == [(1, 2), (2, 1)]
     assert vector_search.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_every_query_gets_all_its_rows(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, rng.normal(size=24).tolist()) for i in range(500)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    counts = vector_search.nearest_neighbours(vectors, F.col("vec_id") >= 0).groupBy("query_id").count().collect()
+    assert len(counts) == 500 and {r["count"] for r in counts} == {5}
