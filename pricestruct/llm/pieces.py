@@ -55,23 +55,15 @@ def character_runs(texts: list[str]) -> list[str]:
 
 
 class WordPaths(dict):
-    """Packed ids by word.  The first words to come stay, as common words come early.
-
-    Every new path is decoded again.  ``wrong`` counts those that give another word; they
-    are not kept, so that each occurrence counts.
-    """
+    """Packed ids by word.  The first words to come stay, as common words come early."""
 
     def __init__(self, codec: PieceCodec):
         super().__init__()
         self.codec = codec
-        self.wrong = 0
 
     def __missing__(self, word: str) -> bytes:
-        path = self.codec.best_path(word)
-        ids = array("i", path).tobytes()
-        if self.codec.decode(path) != word:
-            self.wrong += 1
-        elif len(self) < CACHED_WORDS and len(word) < CACHED_LENGTH:
+        ids = array("i", self.codec.best_path(word)).tobytes()
+        if len(self) < CACHED_WORDS and len(word) < CACHED_LENGTH:
             self[word] = ids
         return ids
 
@@ -138,9 +130,8 @@ class PieceCodec:
 
     def encode_normalised(self, text: str) -> tuple[np.ndarray, bool]:
         """Ids of a normalised text, and whether they decode to it."""
-        units, wrong = self.units.findall(text), self.paths.wrong
-        ids = np.frombuffer(b"".join(map(self.paths.__getitem__, units)), np.int32)
-        return ids, self.paths.wrong == wrong and "".join(units) == text
+        ids = np.frombuffer(b"".join(map(self.paths.__getitem__, self.units.findall(text))), np.int32)
+        return ids, self.decode(ids.tolist()) == text
 
     def decode(self, ids) -> str:
         """The normalised text that ``ids`` spell."""

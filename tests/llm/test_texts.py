@@ -129,6 +129,15 @@ def test_pieces_round_trip(spark, model):
     assert all(r.exact for r in got if r.text is not None)
 
 
+def test_exact_is_read_from_the_ids(model):
+    codec = pieces.PieceCodec(model)
+    text = codec.model.normalize("hello")
+    assert codec.encode_normalised(text)[1]
+    unit = codec.units.findall(text)[0]
+    codec.paths[unit] = codec.paths[unit] * 2
+    assert not codec.encode_normalised(text)[1]
+
+
 def test_token_files_over_block_edges(spark, tmp_path):
     files = {"a": [3, 4, 0, 0, 5, 6, 7, 8, 9, 1, 2, 0], "b": [1, 0, 2, 2, 2, 2, 2], "c": [], "d": [0]}
     for name, ids in files.items():
