@@ -27,7 +27,7 @@ BITS_A_WORD = 20
 LAST_SHARD = 64            # words of this length and all longer ones share a filter
 PIECE_BLOCKS = 1 << 18     # 64-bit blocks of a filter that one task builds: 2 MB
 PASS_PIECES = 32           # pieces that all tasks hold at a time
-PROBES = 1 << 20           # edits tried in one go
+PROBES = 1 << 17           # edits tried in one go
 PLACES = 4096              # places of a long word changed in one go
 
 
@@ -53,7 +53,7 @@ def hashes(letters: np.ndarray) -> np.ndarray:
 
 
 def block_of(hashed: np.ndarray, n_blocks: int) -> np.ndarray:
-    return ((hashed >> np.uint64(32)) * np.uint64(n_blocks) >> np.uint64(32)).astype(np.int64)
+    return ((hashed >> np.uint64(32)) * np.uint64(n_blocks) >> np.uint64(32)).view(np.int64)
 
 
 def bits_of(hashed: np.ndarray) -> np.ndarray:
@@ -90,14 +90,18 @@ class Filters:
     def letters(self, length: int) -> np.ndarray:
         return self.shards[min(length, LAST_SHARD)][2] if min(length, LAST_SHARD) in self.shards else np.empty(0, np.uint8)
 
-    def may_hold(self, hashed: np.ndarray, length: int) -> np.ndarray:
+    def may_hold(self, hashed: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+        """Where ``hashed`` has words that the filter may hold."""
         if min(length, LAST_SHARD) not in self.shards:
-            return np.zeros(hashed.shape, bool)
+            return np.nonzero(np.zeros(hashed.shape, bool))
         first, blocks, _, n_blocks = self.shards[min(length, LAST_SHARD)]
-        at = block_of(hashed, n_blocks) - first
+        flat = hashed.reshape(-1)
+        at = block_of(flat, n_blocks) - first
+        # one bit rules most out, so that the others are looked up for few
+        some = np.flatnonzero(blocks.take(at, mode="clip") >> (flat & np.uint64(63)) & np.uint64(1))
+        at, bits = at[some], bits_of(flat[some])
         inside = (at >= 0) & (at < len(blocks))
-        bits = bits_of(hashed)
-        return inside & (blocks[np.where(inside, at, 0)] & bits == bits)
+        return np.unravel_index(some[inside & (blocks.take(at, mode="clip") & bits == bits)], hashed.shape)
 
 
 def likely_edits(letters: np.ndarray, filters: Filters):
@@ -115,18 +119,19 @@ def likely_edits(letters: np.ndarray, filters: Filters):
         whole = np.bitwise_xor.reduce(own, axis=1)
         for left in range(0, size if len(others) else 0, PLACES):
             places = np.arange(left, min(left + PLACES, size))
-            swapped = (whole[:, None, None] ^ own[:, places, None] ^ numbers(places[:, None], others)[None])
-            fits = filters.may_hold(swapped, size) & (others > rows[:, places, None])
-            for row, place, letter in zip(*np.nonzero(fits)):
+            swapped = (whole[:, None] ^ own[:, places])[:, :, None] ^ numbers(places[:, None], others)
+            row, place, letter = filters.may_hold(swapped, size)
+            later = others[letter] > rows[row, places[place]]
+            for row, place, letter in zip(row[later], place[later], letter[later]):
                 word = rows[row].copy()
                 word[places[place]] = others[letter]
                 yield at + row, word.tobytes().decode("latin-1")
         before = np.bitwise_xor.accumulate(own, axis=1) ^ own
         moved = numbers(np.arange(size) - 1 + (np.arange(size) == 0), rows)
         after = np.bitwise_xor.reduce(moved, axis=1)[:, None] ^ np.bitwise_xor.accumulate(moved, axis=1)
-        fits = filters.may_hold(before ^ after, size - 1)
-        fits[:, :-1] &= rows[:, :-1] != rows[:, 1:]
-        for row, place in zip(*np.nonzero(fits)):
+        row, place = filters.may_hold(before ^ after, size - 1)
+        last = (place == size - 1) | (rows[row, place] != rows[row, np.minimum(place + 1, size - 1)])
+        for row, place in zip(row[last], place[last]):
             yield at + row, np.delete(rows[row], place).tobytes().decode("latin-1")
 
 
