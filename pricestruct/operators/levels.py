@@ -162,15 +162,15 @@ def multi_timeframe_levels(bars: DataFrame, higher: str = "4 hours", lookback: i
     Swings of the last ``lookback / ratio`` higher bars and of the last ``lookback`` base
     bars count in the same grid buckets.  Strong buckets with a higher swing lock first.
     The others lock where they are clear of all locks by ``merge_factor``
-    times the mean range of the latest 100 higher bars.  Both go in first-seen order, the
+    times the mean range of the first 100 higher bars in the window.  Both go in first-seen order, the
     higher timeframe's swings first.
 
     ``bars`` are H1 bars with ``idx`` and ``grid`` (see :func:`with_grid`).  Returns symbol,
     ord, price, taps, strength and ``anchored`` (has a higher swing).
     """
     coarse = add_index(resample_bars(bars, higher))
-    spans = (coarse.withColumn("_age", F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("ts"))))
-             .where("_age <= 100").groupBy("symbol").agg(F.avg(F.col("high") - F.col("low")).alias("span")))
+    spans = (latest_window(coarse, lookback // ratio).where("i < 100")
+             .groupBy("symbol").agg(F.avg(F.col("high") - F.col("low")).alias("span")))
     sizes = bars.groupBy("symbol").agg(F.least(F.count(F.lit(1)), F.lit(lookback)).alias("n"),
                                        F.first("grid").alias("grid"))
     swings = [swing_points(latest_window(b, size), keep=("i",)).select("symbol", "price", F.struct(

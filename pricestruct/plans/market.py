@@ -10,6 +10,7 @@ from pricestruct.operators import levels as LV
 from pricestruct.operators import signals as S
 from pricestruct.operators import snapshots as SN
 from pricestruct.operators import swings as SW
+from pricestruct.operators.timeframes import multi_timeframe_history
 from pricestruct.session import fresh_run_dir, prepare, read_table, stage_table
 from pricestruct.sources import quotes as Q
 from pricestruct.sources.quotes import QUOTES_SCHEMA, clean_ticks
@@ -146,27 +147,44 @@ def level_signal_job(spark: SparkSession, base: str, name: str, history, on_equa
     return stage_table(setups, f"{run}/setups", ["symbol"])
 
 
+def grid_snapshots(bars: DataFrame) -> DataFrame:
+    calendar = LV.snapshot_calendar(bars)
+    return LV.level_snapshots(LV.grid_level_history(bars, lookback=LOOKBACK, calendar=calendar), calendar)
+
+
+def atr_snapshots(bars: DataFrame) -> DataFrame:
+    return SN.atr_level_history(bars, lookback=LOOKBACK)
+
+
+def volatility_snapshots(bars: DataFrame) -> DataFrame:
+    return SN.per_bar_snapshots(SN.volatility_level_history(bars, lookback=LOOKBACK))
+
+
+def multi_timeframe_snapshots(bars: DataFrame) -> DataFrame:
+    return SN.per_bar_snapshots(multi_timeframe_history(bars, lookback=LOOKBACK))
+
+
 def grid_level_signals(spark: SparkSession, base: str) -> DataFrame:
     """Ticks -> H1 bars -> daily point-in-time grid levels -> bracketed setups."""
-    def history(bars):
-        cal = LV.snapshot_calendar(bars)
-        return LV.level_snapshots(LV.grid_level_history(bars, lookback=LOOKBACK, calendar=cal), cal)
-    return level_signal_job(spark, base, "grid-level-signals", history)
+    return level_signal_job(spark, base, "grid-level-signals", grid_snapshots)
 
 
 def atr_level_signals(spark: SparkSession, base: str) -> DataFrame:
     """The grid-signal job on daily ATR-scaled levels; a next open equal to
     the focus sells."""
-    return level_signal_job(spark, base, "atr-level-signals",
-                            lambda bars: SN.atr_level_history(bars, lookback=LOOKBACK), on_equal="sell")
+    return level_signal_job(spark, base, "atr-level-signals", atr_snapshots, on_equal="sell")
 
 
 def volatility_level_signals(spark: SparkSession, base: str) -> DataFrame:
     """The grid-signal job on body-scaled strongest-first levels rebuilt after
     every bar; a next open equal to the focus sells."""
-    return level_signal_job(spark, base, "volatility-level-signals",
-                            lambda bars: SN.per_bar_snapshots(SN.volatility_level_history(bars, lookback=LOOKBACK)),
-                            on_equal="sell")
+    return level_signal_job(spark, base, "volatility-level-signals", volatility_snapshots, on_equal="sell")
+
+
+def multi_timeframe_level_signals(spark: SparkSession, base: str) -> DataFrame:
+    """The grid-signal job on levels that hourly and 4-hour swings share, rebuilt after every
+    bar; a next open equal to the focus sells."""
+    return level_signal_job(spark, base, "multi-timeframe-level-signals", multi_timeframe_snapshots, on_equal="sell")
 
 
 def daily_range_levels(spark: SparkSession, base: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricestruct.operators import levels as LV
+from pricestruct.operators import timeframes
 from tests.naive import replay_grid
 
 
@@ -95,8 +96,8 @@ def _plain_two_timeframes(rows, lookback, grid=10.0):
                 level = seen.setdefault(int(price / grid + 0.5), {"taps": 0, "anchored": tier == 0})
                 level["taps"] += 1
                 level["last"] = i
-    latest = coarse[-100:]
-    zone = 0.5 * sum(h - lo for h, lo in latest) / len(latest)
+    oldest = coarse[-(lookback // 4):][:100]
+    zone = 0.5 * sum(h - lo for h, lo in oldest) / len(oldest)
     kept = []
     for anchored, distance in ((True, 0), (False, zone)):
         for bucket, level in seen.items():
@@ -119,3 +120,18 @@ def test_two_timeframes_match_a_plain_loop(spark, lookback):
         mine = [(r.price, r.taps, r.strength, r.anchored) for r in got if r.symbol == s]
         assert want and [x[:2] + x[3:] for x in mine] == [x[:2] + x[3:] for x in want]
         assert [x[2] for x in mine] == pytest.approx([x[2] for x in want])
+
+
+@pytest.mark.parametrize("lookback, block", [(120, 64), (5000, 1024), (500, 256)])
+def test_two_timeframes_after_every_bar(spark, monkeypatch, lookback, block):
+    monkeypatch.setattr(timeframes, "BLOCK", block)
+    # made-up prices; every seventh hour is missing, so that 4-hour bars hold three or four
+    walk = [r for i, r in enumerate(_walk_bars(7, 700, "AAA")) if i % 7]
+    rows = [("AAA", dt.datetime(2024, 1, 1) + dt.timedelta(hours=i * 7 // 6), None, i, *[x + 500 for x in r[4:8]], 1)
+            for i, r in enumerate(walk)]
+    bars = _bars_df(spark, [(*r[:2], r[1] + dt.timedelta(hours=1), *r[3:]) for r in rows])
+    found = {}
+    for r in timeframes.multi_timeframe_history(bars, lookback=lookback).orderBy("e", "ord").collect():
+        found.setdefault(r.e, []).append((r.price, r.taps, pytest.approx(r.strength), r.anchored))
+    want = {e: _plain_two_timeframes(rows[:e + 1], lookback) for e in range(len(rows))}
+    assert found == {e: levels for e, levels in want.items() if levels} and len(found) > 100

@@ -6,6 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from pricestruct.operators import outcomes as O
+from pricestruct.operators import overlap
 from pricestruct.operators import returns as RT
 from pricestruct.operators import selector as SL
 from pricestruct.operators.bars import ticks_to_bars
@@ -76,3 +77,25 @@ def test_a_missing_return_stays_missing(spark):
     r = spark.createDataFrame([("p", "a", dt.date(2024, 1, d), ret) for d, ret in ((1, 0.0), (2, None), (3, 0.5))],
                               "portfolio string, strategy string, day date, ret double")
     assert [x.lag1 for x in RT.return_features(r).orderBy("day").collect()] == [0.0, 0.0, None]
+
+
+def test_one_trade_at_a_time_on_long_chains(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "BLOCK", 16)
+    rng = random.Random(3)
+    day = dt.datetime(2024, 1, 1)
+    rows = []
+    for symbol, size in (("AAA", 900), ("BBB", 40), ("CCC", 1), (None, 5)):
+        for i in range(size):
+            start = rng.randint(0, size)
+            # several trades share a start, some exit as they start, few stay open
+            left = None if rng.random() < 1 / 800 else day + dt.timedelta(hours=start + rng.choice([0, 1, 2, 3, 40]))
+            rows.append((symbol, i, day + dt.timedelta(hours=start), left))
+    taken, free = [], {}
+    for symbol, i, start, left in sorted(rows, key=lambda r: (r[0] or "", r[2], r[1])):
+        if free.get(symbol, day) <= start:
+            taken.append((symbol, i))
+            free[symbol] = left or dt.datetime.max
+    df = spark.createDataFrame(rows, "symbol string, setup_id long, signal_ts timestamp, exit_ts timestamp")
+    got = overlap.one_at_a_time(df.where("symbol is not null"), ["symbol"]).collect()
+    assert sorted((r.symbol, r.setup_id) for r in got) == sorted(t for t in taken if t[0])
+    assert overlap.one_at_a_time(df.limit(0), ["symbol"]).count() == 0
