@@ -18,8 +18,10 @@ def _gini_counts(counts: np.ndarray, n: np.ndarray) -> np.ndarray:
     return 1.0 - (p * p).sum(axis=1)
 
 
-def fit_tree(X: np.ndarray, y: np.ndarray, n_classes: int, max_depth: int) -> list:
-    """Returns a node list; node = (feature, threshold, left, right, counts)."""
+def fit_tree(X: np.ndarray, y: np.ndarray, n_classes: int, max_depth: int, pick=range) -> list:
+    """Returns a node list; node = (feature, threshold, left, right, counts).
+
+    ``pick`` gives the features to try at a node, out of their number."""
     nodes: list = []
 
     def build(idx: np.ndarray, depth: int) -> int:
@@ -31,7 +33,7 @@ def fit_tree(X: np.ndarray, y: np.ndarray, n_classes: int, max_depth: int) -> li
             return me
         best_w, best = np.inf, None
         onehot = np.eye(n_classes)[y[idx]]
-        for f in range(X.shape[1]):
+        for f in pick(X.shape[1]):
             order = np.argsort(X[idx, f], kind="mergesort")
             xs = X[idx, f][order]
             left = np.cumsum(onehot[order], axis=0)[:-1]

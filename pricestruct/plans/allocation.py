@@ -218,6 +218,28 @@ def selector_parameter_sweep(spark: SparkSession, base: str, powers=(2, 3, 4, 5,
                        F.col("power").cast("int"), "final_return", "max_drawdown")
 
 
+def _compare_models(returns: DataFrame, probs: DataFrame, keys: list[str]) -> DataFrame:
+    """Return, drawdown (positive points) and Sharpe ratio of the gated allocation for each of ``keys``."""
+    daily = stage_table(SL.blend_returns(SL.power_weights(probs, keys=[*keys, "day"]), returns, keys=[*keys, "day"]),
+                        fresh_run_dir(returns.sparkSession, "compared-models"))
+    summary = RT.performance_summary(daily, keys=keys)
+    return (summary.join(RT.risk_ratios(daily, summary, keys=keys), keys)
+            .select(*keys, "final_return", F.abs("max_drawdown").alias("max_drawdown"), "sharpe"))
+
+
+def model_tournament(spark: SparkSession, base: str) -> DataFrame:
+    """The same allocation by five families of models, to see which one earns its keep."""
+    r, feats, labels, split = _model_inputs(spark, base)
+    return _compare_models(r, SL.family_probabilities(feats, split, labels), ["portfolio", "model"])
+
+
+def boosted_selector_sweep(spark: SparkSession, base: str) -> DataFrame:
+    """The allocation by boosted trees for each depth, number of trees and learning rate."""
+    r, feats, labels, split = _model_inputs(spark, base)
+    return _compare_models(r, SL.boosted_probabilities(feats, split, labels),
+                           ["portfolio", "max_depth", "n_estimators", "learning_rate"])
+
+
 def momentum_selector(spark: SparkSession, base: str, lookback: int = 45, ema_span: int = 20) -> DataFrame:
     """Follow the strategy with the best smoothed trailing return as of yesterday."""
     import pandas as pd

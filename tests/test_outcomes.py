@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from pricestruct.operators import outcomes as O
@@ -79,8 +80,9 @@ def test_a_missing_return_stays_missing(spark):
     assert [x.lag1 for x in RT.return_features(r).orderBy("day").collect()] == [0.0, 0.0, None]
 
 
-def test_one_trade_at_a_time_on_long_chains(spark, monkeypatch):
-    monkeypatch.setattr(overlap, "BLOCK", 16)
+@pytest.mark.parametrize("block", [16, overlap.BLOCK])
+def test_one_trade_at_a_time_on_long_chains(spark, monkeypatch, block):
+    monkeypatch.setattr(overlap, "BLOCK", block)
     rng = random.Random(3)
     day = dt.datetime(2024, 1, 1)
     rows = []
