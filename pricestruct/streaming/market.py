@@ -3,11 +3,13 @@ bars, level snapshots, signals, channel alerts, outcomes and rotation out.
 
 One ``foreachBatch`` handles every micro-batch:
 
-1. store newly arrived level files and setups;
-2. count the batch's clean ticks by the lateness rule, drop redelivered seqs;
-3. advance the final marks (see :meth:`MarketStream.marks`);
-4. recompute each output over final inputs (ticks before the mark) and write
-   only the rows that became final in this batch.
+1. count the batch's clean ticks by the lateness rule, drop redelivered seqs;
+2. advance the final marks (see :meth:`MarketStream.marks`) and close the hours before them;
+3. write what these hours add to each output, going on from the state that the batch before
+   left: ticks of open hours, recent bars, level files in force, the last price inside a
+   channel, setups without an outcome, and each symbol's rotation.
+
+A batch reads no closed hour again, but for setups that were logged after theirs had closed.
 
 Rows that depend on level files or setups too wait until those have come as
 far as the ticks.
@@ -20,19 +22,20 @@ restart from the checkpoint.
 
 from __future__ import annotations
 
-import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricestruct.functions.exprs import day_start, one_day
 from pricestruct.operators import bars as B
 from pricestruct.operators import levels as LV
 from pricestruct.operators import outcomes as O
 from pricestruct.operators import rotation as R
 from pricestruct.operators import signals as S
 from pricestruct.operators.attach import attach_levels
-from pricestruct.operators.channels import midline_crossings
+from pricestruct.operators.channels import in_channels, midline_crossings
 from pricestruct.session import fresh_run_dir
 from pricestruct.sources.level_files import packed_level_files
 from pricestruct.sources.quotes import QUOTES_SCHEMA
@@ -62,19 +65,29 @@ BAR_SCHEMA = T.StructType([
     T.StructField("high", T.DoubleType()), T.StructField("low", T.DoubleType()),
     T.StructField("close", T.DoubleType()), T.StructField("volume", T.LongType()),
 ])
-SNAPSHOT_KEY = T.StructType([T.StructField("symbol", T.StringType()), T.StructField("as_of", T.TimestampType())])
+PACKED_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()), T.StructField("symbol", T.StringType()),
+    T.StructField("saved_ts", T.TimestampType()),
+    T.StructField("levels", T.ArrayType(T.StructType([T.StructField("ord", T.IntegerType()),
+                                                      T.StructField("price", T.DoubleType())]))),
+])
+# a setup without an outcome yet; the clock of a pending entry starts at its fill
+OPEN_SCHEMA = T.StructType([*SETUP_SCHEMA.fields, T.StructField("start_ts", T.TimestampType()),
+                            T.StructField("start_seq", T.LongType())])
+LOGGED_SCHEMA = T.StructType([SETUP_SCHEMA["setup_id"], SETUP_SCHEMA["logged_ts"]])
+IN_CHANNEL_SCHEMA = T.StructType([T.StructField("symbol", T.StringType()), T.StructField("price", T.DoubleType())])
+TRADE_SCHEMA = T.StructType([
+    T.StructField("symbol", T.StringType()), T.StructField("strategy", T.StringType()),
+    T.StructField("setup_id", T.LongType()), T.StructField("signal_ts", T.TimestampType()),
+    T.StructField("exit_ts", T.TimestampType()), T.StructField("won", T.BooleanType()),
+])
+PENDING = ("buy_stop", "sell_stop", "buy_limit", "sell_limit")
 HOUR_US = 3600 * 1_000_000
-BEGINNING = 0     # before all data, in epoch microseconds
-
+BEGINNING, END = 0, 253402300799 * 1_000_000     # before and after all data, in epoch microseconds
 
-def _ts(micros: int | None):
-    return None if micros is None else F.timestamp_micros(F.lit(int(micros)))
 
-
-def numbered(upto: int | None) -> int:
-    """Bound for the earlier batches.  The closing batch replaces what an earlier close
-    wrote, so for it only the numbered ones count."""
-    return O.MAX_SEQ if upto is None else upto
+def _ts(micros: int):
+    return F.timestamp_micros(F.lit(int(micros)))
 
 
 class MarketStream:
@@ -121,134 +134,174 @@ class MarketStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         st = self.store
         batch = batch.persist()
-        files = batch.where(F.col("kind") == "f").select(*[x.name for x in FILE_SCHEMA.fields])
-        setups = batch.where(F.col("kind") == "s").select(*[x.name for x in SETUP_SCHEMA.fields])
-        quotes = batch.where(F.col("kind") == "q").select(*[x.name for x in TICK_SCHEMA.fields])
-        st.write(files, "files", batch_id)
-        st.write(setups, "setups", batch_id)
+        part = lambda kind, schema: batch.where(F.col("kind") == kind).select(*schema.names)
         seen = seen_before(st, batch_id)
-        clean = quotes.where(F.col("price").isNotNull() & (F.col("price") > 0))
+        clean = part("q", TICK_SCHEMA).where(F.col("price").isNotNull() & (F.col("price") > 0))
         flagged = late_flags(clean, seen["tick_us"], self.delay_us / 3.6e9).persist()
         st.write(flagged.where("late").agg(F.count(F.lit(1)).alias("dropped")), "dropped", batch_id)
-        payload = F.struct(*[F.col(x.name) for x in TICK_SCHEMA.fields if x.name != "seq"])
+        payload = F.struct(*[F.col(name) for name in TICK_SCHEMA.names if name != "seq"])
         counted = (flagged.where(~F.col("late")).groupBy("seq")
                    .agg(F.min_by(payload, "recv_ts").alias("t")).select("seq", "t.*"))
-        earlier = st.read("ticks", TICK_SCHEMA, before=batch_id).select("seq")
-        st.write(counted.join(earlier, "seq", "left_anti"), "ticks", batch_id)
         new = batch.agg(F.max(F.when(F.col("price") > 0, F.unix_micros("ts"))), F.max(F.unix_micros("saved_ts")),
                         F.max(F.unix_micros("logged_ts"))).first()
         now = {name: max((v for v in (seen[name], top) if v is not None), default=None)
                for name, top in zip(STATE_SCHEMA.names, new)}
+        self.advance(counted, part("f", FILE_SCHEMA), part("s", SETUP_SCHEMA), self.marks(seen), self.marks(now), batch_id)
         st.write(self.spark.createDataFrame([tuple(now.values())], STATE_SCHEMA), "state", batch_id)
-        if now["tick_us"] is not None:
-            self.emit(self.marks(seen), self.marks(now), batch_id, upto=batch_id)
         flagged.unpersist()
         batch.unpersist()
 
     def close(self) -> None:
         """Emit everything still held back once the stream is drained."""
-        self.emit(self.marks(seen_before(self.store)), dict.fromkeys(("ticks", "levels", "setups")), "final", upto=None)
+        nothing = [self.spark.createDataFrame([], schema) for schema in (TICK_SCHEMA, FILE_SCHEMA, SETUP_SCHEMA)]
+        self.advance(*nothing, self.marks(seen_before(self.store)), dict.fromkeys(("ticks", "levels", "setups"), END), None)
 
-    def marks(self, seen: dict[str, int | None]) -> dict[str, int | None]:
-        """Times up to which nothing can change any more: for ticks alone, for
+    def marks(self, seen: dict[str, int | None]) -> dict[str, int]:
+        """Full hours up to which nothing can change any more: for ticks alone, for
         ticks with level files, and for ticks with setups.
 
         Ticks and level files come at most the delay after newer ones, setups at most
         their own delay after their signal.  Where a source has brought nothing yet,
         nothing that needs it is final.
         """
-        if seen["tick_us"] is None:
-            return dict.fromkeys(("ticks", "levels", "setups"))
-        ticks = seen["tick_us"] - self.delay_us
-        least = lambda top, delay: BEGINNING if top is None else min(ticks, top - delay)
-        # an outcome may wait for the end of the hour that its deadline falls into
-        setups = least(seen["setup_us"], self.setup_delay_us) // HOUR_US * HOUR_US
-        return {"ticks": ticks, "levels": least(seen["file_us"], self.delay_us), "setups": setups}
-
-    # ------------------------------------------------------------------ emits
-    def _window(self, df: DataFrame, col: str, lo: int | None, hi: int | None,
-                lo_incl: bool = False, hi_incl: bool = True) -> DataFrame:
-        c = F.col(col)
-        if lo is not None:
-            df = df.where(c >= _ts(lo) if lo_incl else c > _ts(lo))
-        if hi is not None:
-            df = df.where(c <= _ts(hi) if hi_incl else c < _ts(hi))
-        return df
-
-    def final_ticks(self, hi: int | None, upto) -> DataFrame:
-        t = self.store.read("ticks", TICK_SCHEMA, upto=upto if isinstance(upto, int) else None)
-        return t if hi is None else t.where(F.col("ts") < _ts(hi))
-
-    def final_bars(self, hi: int | None, upto) -> DataFrame:
-        b = B.ticks_to_bars(self.final_ticks(hi, upto), "1 hour")
-        return b if hi is None else b.where(F.col("end_ts") <= _ts(hi))
-
-    def emit(self, since: dict, until: dict, tag, upto) -> None:
-        """Write what became final between two sets of marks; a mark of None is no bound."""
-        st = self.store
-        lo, hi = since["ticks"], until["ticks"]
-        bars = self.final_bars(hi, upto).persist()
-        st.write(self._window(bars, "end_ts", lo, hi).select(*[f.name for f in BAR_SCHEMA.fields]), "bars", tag)
-        if "snapshots" in self.outputs:
-            g = LV.with_grid(bars, self.specs)
-            cal = LV.snapshot_calendar(g)
-            hist = LV.grid_level_history(g, lookback=self.lookback, calendar=cal)
-            # a snapshot inside a trading gap is known only with the symbol's next bar, so
-            # the ones to write are those not written yet, whatever their time
-            written = st.read("snapshots", SNAPSHOT_KEY, before=numbered(upto)).distinct()
-            due = self._window(hist, "as_of", None, hi)
-            st.write(due.join(written, ["symbol", "as_of"], "left_anti"), "snapshots", tag)
-        if self.outputs & {"signals", "midline"}:
-            files = packed_level_files(st.read("files", FILE_SCHEMA,
-                                               upto=upto if isinstance(upto, int) else None))
-            if "signals" in self.outputs:
-                b = B.bar_context(bars.join(self.specs, "symbol", "left"))
-                sig = S.focus_level(attach_levels(b, files), tol=0.5 * F.col("tick_size"))
-                sig = S.sandwich_filter(S.classify_signals(sig, ref="close"), gap=0.5 * F.col("tick_size"))
-                sig = S.bracket_targets(sig, gap=2 * F.col("tick_size"))
-                sig = self._window(sig, "end_ts", since["levels"], until["levels"]).select(
-                    "symbol", F.col("ts").alias("signal_ts"), "side", "kind", "entry", "target", "stop")
-                st.write(sig, "signals", tag)
-            if "midline" in self.outputs:
-                t = self.final_ticks(hi, upto).select("seq", "symbol", "ts", "price").join(
-                    self.specs, "symbol", "left")
-                # the tick's own hour bar may still be open; only its
-                # predecessor, which is final, is read
-                ev = midline_crossings(t, B.ticks_to_bars(self.final_ticks(hi, upto), "1 hour"), files)
-                ev = self._window(ev, "ts", since["levels"], until["levels"], lo_incl=True, hi_incl=False).select(
-                    "symbol", "seq", "ts", "price", "prev_price", "upper", "lower", "mid", "direction")
-                st.write(ev, "midline", tag)
+        until = lambda top, delay: BEGINNING if top is None else max(BEGINNING, (top - delay) // HOUR_US * HOUR_US)
+        ticks = until(seen["tick_us"], self.delay_us)
+        return {"ticks": ticks, "levels": min(ticks, until(seen["file_us"], self.delay_us)),
+                "setups": min(ticks, until(seen["setup_us"], self.setup_delay_us))}
+
+    def advance(self, ticks: DataFrame, files: DataFrame, setups: DataFrame, since: dict[str, int],
+                until: dict[str, int], batch_id: int | None) -> None:
+        """Take in a batch and write what becomes final between two sets of marks.
+
+        Only new rows and the state of the batch before are read.  The closing batch has no
+        ``batch_id``; it writes no state, so the stream can go on from where it was.
+        """
+        st, tag = self.store, "final" if batch_id is None else batch_id
+
+        def remember(df: DataFrame, table: str) -> None:
+            if batch_id is not None:
+                st.write(df, table, batch_id)
+
+        held = st.latest("held_ticks", TICK_SCHEMA, batch_id)
+        # a copy of a quote that still counts belongs to an hour that is still held
+        ticks = held.unionByName(ticks.select(*TICK_SCHEMA.names).join(held.select("seq"), "seq", "left_anti"))
+        remember(ticks.where(F.col("ts") >= _ts(until["ticks"])), "held_ticks")
+        if until["ticks"] > since["ticks"]:
+            closed = st.write(ticks.where(F.col("ts") < _ts(until["ticks"])), "ticks", until["ticks"], key="until")
+        else:
+            closed = self.spark.createDataFrame([], TICK_SCHEMA)
+        hours = B.ticks_to_bars(closed, "1 hour")
+        new_bars = st.write(hours.select(*BAR_SCHEMA.names), "bars", tag)
+
+        if self.outputs & {"snapshots", "signals", "midline"}:
+            known = st.latest("recent_bars", BAR_SCHEMA, batch_id)
+            bars = B.add_index(known.unionByName(new_bars)).persist()
+            waits = F.col("end_ts") > _ts(until["levels"])
+            age = F.row_number().over(Window.partitionBy("symbol", waits).orderBy(F.desc("ts")))
+            needed = self.lookback if "snapshots" in self.outputs else 1
+            remember(bars.withColumn("_age", age).where(waits | (F.col("_age") <= needed)).select(*BAR_SCHEMA.names), "recent_bars")
+            if "snapshots" in self.outputs:
+                st.write(self._snapshots(bars, known, since["ticks"], until["ticks"]), "snapshots", tag)
+            if self.outputs & {"signals", "midline"}:
+                self._level_events(files, closed, bars, since, until, batch_id, remember)
+            bars.unpersist()
         if self.outputs & {"outcomes", "rotation"}:
-            self._emit_outcomes(hi, until["setups"], tag, upto, bars)
-        bars.unpersist()
+            self._outcomes(setups, closed, hours, since, until, batch_id, remember)
 
-    def _emit_outcomes(self, hi, setup_mark, tag, upto, bars) -> None:
-        st = self.store
-        u = upto if isinstance(upto, int) else None
-        setups = st.read("setups", SETUP_SCHEMA, upto=u).dropDuplicates(["setup_id"])
-        ticks = self.final_ticks(hi, upto)
-        market = (setups.where((F.col("entry_type") == "market") & F.col("target").isNotNull())
-                  .withColumn("start_ts", F.col("signal_ts"))
-                  .withColumn("start_seq", F.lit(O.MAX_SEQ).cast("long")))
-        lab = O.label_outcomes(market, ticks, bars).where(F.col("reason") != "open")
-        cols = ["setup_id", "symbol", "strategy", "reason", "exit_ts", "exit_price", "pnl", "won", "ambiguous",
-                "signal_ts"]
-        done_schema = T.StructType([T.StructField("setup_id", T.LongType())])
-        earlier = st.read("outcomes", done_schema, before=numbered(upto))
-        new = lab.select(*cols).join(earlier, "setup_id", "left_anti")
-        st.write(new, "outcomes", tag)
+    def ticks_between(self, since: int, until: int) -> DataFrame:
+        """Ticks of hours closed by earlier batches; only the parts that hold such hours are opened."""
+        ends = [n for n in self.store.parts("ticks", key="until") if n < END]
+        parts = [end for start, end in zip([BEGINNING, *ends], ends) if end > since and start < until]
+        return (self.store.read("ticks", TICK_SCHEMA, parts, key="until")
+                .where((F.col("ts") >= _ts(since)) & (F.col("ts") < _ts(until))))
+
+    # ----------------------------------------------------------------- outputs
+    def _snapshots(self, bars: DataFrame, known: DataFrame, since: int, until: int) -> DataFrame:
+        """Daily levels not written yet; one inside a trading gap comes with the symbol's next bar."""
+        gridded = LV.with_grid(bars, self.specs)
+        history = LV.grid_level_history(gridded, lookback=self.lookback, calendar=LV.snapshot_calendar(gridded))
+        done = known.groupBy("symbol").agg(F.least(day_start(F.max("ts")) + one_day(), _ts(since)).alias("_done"))
+        return (history.join(done, "symbol", "left")
+                .where((F.col("as_of") <= _ts(until)) & (F.col("_done").isNull() | (F.col("as_of") > F.col("_done"))))
+                .drop("_done"))
+
+    def _level_events(self, files: DataFrame, closed: DataFrame, bars: DataFrame, since: dict[str, int],
+                      until: dict[str, int], batch_id: int | None, remember) -> None:
+        """Signals and midline alerts against the level files in force."""
+        st, tag, lo, hi = self.store, "final" if batch_id is None else batch_id, since["levels"], until["levels"]
+        files = st.latest("level_files", PACKED_SCHEMA, batch_id).unionByName(packed_level_files(files)).persist()
+        waits = F.col("saved_ts") > _ts(hi)
+        age = F.row_number().over(Window.partitionBy("symbol", waits).orderBy(F.desc("saved_ts"), F.desc("file_name")))
+        remember(files.withColumn("_age", age).where(waits | (F.col("_age") == 1)).drop("_age"), "level_files")
+        if "signals" in self.outputs:
+            due = (B.bar_context(bars.join(self.specs, "symbol", "left"))
+                   .where((F.col("end_ts") > _ts(lo)) & (F.col("end_ts") <= _ts(hi))))
+            sig = S.focus_level(attach_levels(due, files), tol=0.5 * F.col("tick_size"))
+            sig = S.sandwich_filter(S.classify_signals(sig, ref="close"), gap=0.5 * F.col("tick_size"))
+            st.write(S.bracket_targets(sig, gap=2 * F.col("tick_size")).select(
+                "symbol", F.col("ts").alias("signal_ts"), "side", "kind", "entry", "target", "stop"), "signals", tag)
+        if "midline" in self.outputs:
+            before = st.latest("in_channel", IN_CHANNEL_SCHEMA, batch_id)
+            due = (self.ticks_between(lo, since["ticks"]).unionByName(closed).where(F.col("ts") < _ts(hi))
+                   .select("seq", "symbol", "ts", "price").join(self.specs, "symbol", "left").persist())
+            st.write(midline_crossings(due, bars, files, before).select(
+                "symbol", "seq", "ts", "price", "prev_price", "upper", "lower", "mid", "direction"), "midline", tag)
+            last = (in_channels(due, files).where("_in_px is not null").groupBy("symbol")
+                    .agg(F.max_by("price", F.struct("ts", "seq")).alias("price")))
+            remember(last.unionByName(before.join(last.select("symbol"), "symbol", "left_anti")), "in_channel")
+            due.unpersist()
+        files.unpersist()
+
+    def _settle(self, waiting: DataFrame, ticks: DataFrame, hours: DataFrame, until: int) -> tuple[DataFrame, DataFrame]:
+        """Follow setups through some more hours: those with an outcome, and those still without."""
+        unfilled = F.col("start_ts").isNull()
+        touched = O.first_touch(waiting.where(unfilled), ticks, hours)
+        filled = touched.where("status = 'filled' and target is not null").select(
+            *SETUP_SCHEMA.names, F.col("fill_ts").alias("start_ts"), F.col("fill_seq").alias("start_seq"))
+        labelled = O.label_outcomes(waiting.where(~unfilled).unionByName(filled), ticks, hours).persist()
+        in_time = F.col("signal_ts") + F.expr("INTERVAL 24 HOURS") > _ts(until)
+        rest = (labelled.where("reason = 'open'").select(*OPEN_SCHEMA.names)
+                .unionByName(touched.where((F.col("status") == "expired") & in_time).select(*OPEN_SCHEMA.names)))
+        return labelled.where("reason <> 'open'"), rest
+
+    def _outcomes(self, setups: DataFrame, closed: DataFrame, hours: DataFrame, since: dict[str, int],
+                  until: dict[str, int], batch_id: int | None, remember) -> None:
+        st, tag = self.store, "final" if batch_id is None else batch_id
+        # a repeated log row has the same logging time, so only the latest are compared
+        logged = st.latest("logged_setups", LOGGED_SCHEMA, batch_id)
+        new = setups.dropDuplicates(["setup_id"]).join(logged.select("setup_id"), "setup_id", "left_anti")
+        logged = logged.unionByName(new.select(*LOGGED_SCHEMA.names))
+        remember(logged.where(F.col("logged_ts") >= _ts(until["setups"])), "logged_setups")
+        market = (F.col("entry_type") == "market") & F.col("target").isNotNull()
+        wanted = market | F.col("entry_type").isin(*PENDING) if "rotation" in self.outputs else market
+        new = new.where(wanted).select(
+            *SETUP_SCHEMA.names, F.when(market, F.col("signal_ts")).alias("start_ts"),
+            F.when(market, F.lit(O.MAX_SEQ)).alias("start_seq")).persist()
+
+        waiting = st.latest("open_setups", OPEN_SCHEMA, batch_id).unionByName(new)
+        decided = []
+        late = new.where(F.col("signal_ts") < _ts(since["ticks"]))
+        first = late.agg(F.min(F.unix_micros("signal_ts"))).first()[0]
+        if first is not None:
+            # setups logged after their hours had closed: these hours are read once more
+            past = self.ticks_between(first // HOUR_US * HOUR_US, since["ticks"]).persist()
+            done, rest = self._settle(late, past, B.ticks_to_bars(past, "1 hour"), since["ticks"])
+            decided.append(done)
+            waiting = waiting.join(late.select("setup_id"), "setup_id", "left_anti").select(*OPEN_SCHEMA.names).unionByName(rest)
+        done, rest = self._settle(waiting, closed, hours, until["ticks"])
+        decided = reduce(DataFrame.unionByName, [*decided, done])
+        remember(rest, "open_setups")
+        st.write(decided.where("entry_type = 'market'").select(
+            "setup_id", "symbol", "strategy", "reason", "exit_ts", "exit_price", "pnl", "won", "ambiguous", "signal_ts"),
+            "outcomes", tag)
         if "rotation" in self.outputs:
-            pend = (setups.where(F.col("entry_type").isin("buy_stop", "sell_stop", "buy_limit", "sell_limit")))
-            filled = O.first_touch(pend, ticks, bars).where((F.col("status") == "filled") & F.col("target").isNotNull())
-            filled = filled.withColumn("start_ts", F.col("fill_ts")).withColumn("start_seq", F.col("fill_seq"))
-            po = O.label_outcomes(filled, ticks, bars).where(F.col("reason") != "open")
-            rc = ["symbol", "strategy", "setup_id", "signal_ts", "exit_ts", "won"]
-            trades = lab.select(*rc).unionByName(po.select(*rc))
-            tl = R.rotation_timeline(self._window(trades, "exit_ts", None, setup_mark, hi_incl=False))
-            seen_schema = T.StructType([T.StructField("symbol", T.StringType()),
-                                        T.StructField("seq_no", T.IntegerType())])
-            prior = st.read("rotation", seen_schema, before=numbered(upto))
-            st.write(tl.join(prior, ["symbol", "seq_no"], "left_anti"), "rotation", tag)
+            trades = st.latest("resolved_trades", TRADE_SCHEMA, batch_id).unionByName(decided.select(*TRADE_SCHEMA.names))
+            due = F.col("exit_ts") < _ts(until["setups"])
+            remember(trades.where(~due), "resolved_trades")
+            machines = st.latest("rotation_machines", R.MACHINE_SCHEMA, batch_id)
+            steps = st.write(R.continue_rotation(machines, trades.where(due)), "rotation_steps", tag)
+            remember(steps.where("machine is not null").select("machine.*"), "rotation_machines")
+            st.write(steps.where("change is not null").select("change.*"), "rotation", tag)
 
     # --------------------------------------------------------------------- run
     def run(self) -> "MarketStream":
