@@ -28,11 +28,14 @@ SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 CLASS_FLOORS = ((r"^[0-9a-fA-F]+$", 2.9), (r"^[0-9a-z_=-]+$|^[0-9A-Z_=-]+$", 3.4), (r".", 3.64))
 
 # Never secrets, however random: words without digits or with a number after them, numbers,
-# dates and ids with dashes, paths, and strings that call themselves samples.
+# dates and ids with dashes, paths, and strings that call themselves samples.  Quantifiers that
+# never give back (++) keep the time in proportion to the length.
 ALLOWED = (r"^[^0-9]+$", r"^[0-9_=+/-]+$", r"^[a-z]+[0-9]{1,4}$",
-           r"^([A-Za-z]*[0-9]{0,4}[_=+/-]+)+[A-Za-z]*[0-9]{0,4}$",
+           r"^(?:[A-Za-z]*+[0-9]{0,4}+[_=+/-]++)++[A-Za-z]*+[0-9]{0,4}+$",
            r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-           r"^(/?[a-z0-9_-]*[a-z_-][a-z0-9_-]*)(/[a-z0-9_-]+)+/?$", r"(?i)example|sample|dummy|placeholder")
+           r"^(?=/?[0-9]*+[a-z_-])/?[a-z0-9_-]++(?:/[a-z0-9_-]++)++/?$", r"(?i)example|sample|dummy|placeholder")
+
+BLOCK = 256       # spans gathered before they are put away, as each one added copies those gathered
 
 SPAN = "struct<start:int,rank:int,end:int>"
 NONE = f"array<{SPAN}>"
@@ -55,11 +58,13 @@ def _spans(text: Column, pattern: str, rank: int, keep=None, group: int = 0) ->
         if keep is not None:
             good = good & keep(part["hit"], part["value"])
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"))
-        return F.struct(end.alias("at"),
-                        F.when(good, F.array_append(state["found"], span)).otherwise(state["found"]).alias("found"))
+        full = F.size(state["found"]) >= BLOCK
+        found = F.when(full, F.array().cast(NONE)).otherwise(state["found"])
+        return F.struct(end.alias("at"), F.when(good, F.array_append(found, span)).otherwise(found).alias("found"),
+                        F.when(full, F.array_append(state["blocks"], state["found"])).otherwise(state["blocks"]).alias("blocks"))
 
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(NONE).alias("found"))
-    found = F.aggregate(parts, empty, add, lambda state: state["found"])
+    empty = F.struct(F.lit(0).alias("at"), F.array().cast(NONE).alias("found"), F.array().cast(f"array<{NONE}>").alias("blocks"))
+    found = F.aggregate(parts, empty, add, lambda state: F.flatten(F.array_append(state["blocks"], state["found"])))
     return F.when(text.rlike(pattern), found).otherwise(F.array().cast(NONE))
 
 
@@ -73,33 +78,26 @@ def peak_entropy(candidate: Column, window: int) -> Column:
     The symbol counts move with the window: one count goes up and one down a step, and
     the sum of count * log2(count) is mended by those two terms alone.
     """
-    place = lambda at: F.instr(F.lit(SYMBOLS), F.substring(candidate, at, F.lit(1)))
-    change = lambda counts, at, by: F.transform(
-        counts, lambda n, k: F.when(k == at - 1, n + by).otherwise(n))
+    places = F.transform(F.split(candidate, ""), lambda c: F.instr(F.lit(SYMBOLS), c))
+    # each step gets the symbol that enters the window and the one that leaves it, 0 for none
+    steps = F.filter(F.arrays_zip(places.alias("new"), F.concat(F.array_repeat(F.lit(0), window), places).alias("old")),
+                     lambda s: s["new"] > 0)
 
-    def step(state: Column, at: Column) -> Column:
-        new = place(at)
+    def step(state: Column, moved: Column) -> Column:
+        new, old, at = moved["new"], moved["old"], state["at"] + 1
         had = F.element_at(state["counts"], new)
-        grown = change(state["counts"], new, 1)
-        total = state["total"] + _x_log_x(had + 1) - _x_log_x(had)
-        old = place(F.greatest(at - window, F.lit(1)))
-        left = F.element_at(grown, old)
-        full = at > window
-        return F.struct(
-            F.when(full, change(grown, old, -1)).otherwise(grown).alias("counts"),
-            F.when(full, total + _x_log_x(left - 1) - _x_log_x(left)).otherwise(total).alias("total"),
-            state["least"].alias("least"), at.alias("at"))
-
-    def keep_least(state: Column, at: Column) -> Column:
-        moved = step(state, at)
-        least = F.when(at >= window, F.least(state["least"], moved["total"])).otherwise(state["least"])
-        return F.struct(moved["counts"].alias("counts"), moved["total"].alias("total"),
-                        least.alias("least"), at.alias("at"))
+        left = F.element_at(state["counts"], F.greatest(old, F.lit(1))) + F.when(old == new, 1).otherwise(0)
+        counts = F.transform(state["counts"], lambda n, k: n + F.when(k == new - 1, 1).otherwise(0)
+                             - F.when(k == old - 1, 1).otherwise(0))
+        total = (state["total"] + _x_log_x(had + 1) - _x_log_x(had)
+                 + F.when(old > 0, _x_log_x(left - 1) - _x_log_x(left)).otherwise(0.0))
+        return F.struct(counts.alias("counts"), total.alias("total"),
+                        F.when(at >= window, F.least(state["least"], total)).otherwise(state["least"]).alias("least"),
+                        at.alias("at"))
 
     start = F.struct(F.array_repeat(F.lit(0), len(SYMBOLS)).alias("counts"), F.lit(0.0).alias("total"),
                      F.lit(float("inf")).alias("least"), F.lit(0).alias("at"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(candidate)), start, keep_least,
-                       lambda state: F.log2(F.lit(float(window))) - state["least"] / window)
+    return F.aggregate(steps, start, step, lambda state: F.log2(F.lit(float(window))) - state["least"] / window)
 
 
 def _is_random(candidate: Column, window: int) -> Column:

@@ -1,6 +1,8 @@
 """Language labels, secrets, pieces, token files and packing."""
 
 import os
+import re
+import time
 from itertools import combinations
 
 import numpy as np
@@ -92,6 +94,28 @@ def test_peak_entropy_is_the_best_window(spark):
     assert got == pytest.approx(max(entropy(text[i:i + 8]) for i in range(len(text) - 7)))
 
 
+def test_long_strings_take_time_in_proportion(spark):
+    rng = np.random.default_rng(9)
+    image = "".join(rng.choice(list(secret_scan.SYMBOLS[:64]), 300_000))        # made up for the test
+    texts = [image, "a1-" * 100_000, "/ab" * 100_000, "0" * 300_000 + "/", "AKIA" + "Q7" * 8 + " ", f"{'0a' * 8} " * 20_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    started = time.monotonic()
+    found = {r.doc_id: r.secret_spans for r in secret_scan.find_secrets(docs).select("doc_id", "secret_spans").collect()}
+    assert time.monotonic() - started < 60
+    assert [(s.start, s.end) for s in found[0]] == [(0, 300_000)] and not found[1] and not found[2]
+    assert [(s.start, s.end) for s in found[5]] == [(17 * i, 17 * i + 16) for i in range(20_000)]
+
+
+def test_fixed_forms_as_a_plain_scan_finds_them(spark, sf01):
+    forms = [re.compile(p) for p in (secret_scan.ASSIGN, r"AKIA[A-Z0-9]+", r"[0-9a-f]+")]
+    least = [lambda m: len(m[2]) >= 12, lambda m: len(m[0]) >= 18, lambda m: len(m[0]) >= 16]
+    rows = secret_scan.find_secrets(spark.read.parquet(f"{sf01}/documents.parquet")).select("text", "secret_spans").collect()
+    for row in rows:
+        want = sorted((m.start(), k, m.end()) for k, form in enumerate(forms) for m in form.finditer(row.text or "") if least[k](m))
+        assert [tuple(s) for s in row.secret_spans if s["rank"] < 3] == want
+    assert sum(len(r.secret_spans) for r in rows) > 20
+
+
 def test_redaction_keeps_the_rest(spark):
     rows = [(1, f"a {RANDOM} é AKIA{'Q7' * 8} z"), (2, None), (3, "plain")]
     got = secret_scan.redact(spark.createDataFrame(rows, DOCS)).collect()
