@@ -29,40 +29,55 @@ def share(x: np.ndarray) -> np.ndarray:
     return ((x >> np.uint64(12)).astype(np.float64) + 0.5) * 2.0 ** -52
 
 
-def throw(elements: np.ndarray, weights: np.ndarray, height: float) -> tuple[np.ndarray, np.ndarray]:
-    """Names and heights of all darts up to ``height`` that hit the elements' strips.
+def throw(elements: np.ndarray, weights: np.ndarray, heights: np.ndarray, ahead: int):
+    """The darts that hit the elements' strips: the element's place, the dart's name, where it landed.
 
-    A strip is cut into columns of width one; in each, the gaps between darts are
-    exponential, and the last column counts as far as the weight reaches.
+    ``heights`` says how far up each element's darts count; ``ahead`` are thrown at a time.  A
+    strip is cut into columns of width one; in each, the gaps between darts are exponential,
+    and the last column counts as far as the weight reaches.
     """
     width = np.ceil(weights).astype(np.int64)
-    column = np.arange(width.sum()) - np.repeat(np.cumsum(width) - width, width)
-    room = np.repeat(weights, width) - column
-    seed = mixed(np.repeat(elements, width) + (column.astype(np.uint64) + np.uint64(1)) * STEP)
+    owner = np.repeat(np.arange(len(elements)), width)
+    column = np.arange(len(owner)) - np.repeat(np.cumsum(width) - width, width)
+    room, limit = weights[owner] - column, heights[owner]
+    seed = mixed(elements[owner] + (column.astype(np.uint64) + np.uint64(1)) * STEP)
     at = np.zeros(len(seed))
-    names, heights = [], []
-    turn, ahead = 0, 1 if height < 1 else int(1.5 * height) + 4
+    found, turn = [], 0
     while len(seed):
         turns = np.arange(turn, turn + ahead, dtype=np.uint64) + np.uint64(1)
         dart = mixed(seed[:, None] + turns * STEP)
         landed = at[:, None] - np.cumsum(np.log(share(dart)), axis=1)
-        hit = (landed <= height) & (share(mixed(dart ^ STEP)) < room[:, None])
-        names.append(dart[hit])
-        heights.append(landed[hit])
-        going = landed[:, -1] <= height
-        seed, at, room = seed[going], landed[going, -1], room[going]
+        row, place = np.nonzero(landed <= limit[:, None])
+        hit = share(mixed(dart[row, place] ^ STEP)) < room[row]
+        row, place = row[hit], place[hit]
+        found.append((owner[row], dart[row, place], landed[row, place]))
+        going = landed[:, -1] <= limit
+        seed, at, room, limit, owner = seed[going], landed[going, -1], room[going], limit[going], owner[going]
         turn += ahead
-    return np.concatenate([*names, np.empty(0, np.uint64)]), np.concatenate([*heights, np.empty(0)])
+    return [np.concatenate(column) for column in zip(*found)]
 
 
-def signature(elements: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    """``k`` coordinates for a set of hashed elements with positive weights."""
-    height = k * (math.log(k) + 2) / weights.sum()
+def signatures(sets: np.ndarray, elements: np.ndarray, weights: np.ndarray, n_sets: int, k: int) -> np.ndarray:
+    """``k`` coordinates for each of ``n_sets`` sets of hashed elements with positive weights.
+
+    ``sets`` says which set each element is in; every set has one at least.
+    """
+    heights = k * (math.log(k) + 2) / np.bincount(sets, weights, n_sets)
+    found, missing = np.zeros((n_sets, k), np.uint64), np.ones(n_sets, bool)
     with np.errstate(over="ignore"):
-        while True:
-            names, heights = throw(elements, weights, height)
-            order = np.lexsort((names, heights))
-            aims, first = np.unique(mixed(names[order]) % np.uint64(k), return_index=True)
-            if len(aims) == k:
-                return names[order][first]
-            height *= 2
+        while missing.any():
+            # sets of about the same height are thrown for together
+            kind = np.where(heights < 1, 0, np.ceil(np.log2(np.maximum(heights, 1)))).astype(int)
+            for one in np.unique(kind[missing]):
+                own = np.flatnonzero((missing & (kind == one))[sets])
+                row, names, landed = throw(elements[own], weights[own], heights[sets[own]], 1 if one == 0 else 2 ** one + 4)
+                aims = sets[own][row] * k + (names % np.uint64(k)).astype(np.int64)
+                order = np.argsort(aims.astype(np.uint16) if n_sets * k <= 1 << 16 else aims, kind="stable")
+                aims, names, landed = aims[order], names[order], landed[order]
+                first = np.flatnonzero(np.diff(aims, prepend=-1))
+                lowest = np.repeat(np.minimum.reduceat(landed, first), np.diff(np.append(first, len(aims))))
+                lowest = landed == lowest
+                found.reshape(-1)[aims[lowest]] = names[lowest]
+                missing[kind == one] &= np.bincount(aims[first] // k, minlength=n_sets)[kind == one] < k
+            heights = np.where(missing, 2 * heights, heights)
+    return found

@@ -1,4 +1,5 @@
-"""Near copies of documents: texts that share at least 0.8 of their five-word runs.
+"""Near copies of documents: texts that share at least 0.8 of their five-word runs, repeated
+ones counted as often as they occur.
 
 Weighted MinHash signatures, cut into bands, bring likely pairs together; the runs
 themselves decide.  Texts of the same words are handled as one from the start.  In a band
@@ -15,6 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -24,7 +26,7 @@ from pyspark.sql.window import Window
 
 from pricestruct.functions.shipping import ship_module
 from pricestruct.llm.components import components
-from pricestruct.llm.dart_minhash import mixed, signature
+from pricestruct.llm.dart_minhash import STEP, mixed, signatures
 from pricestruct.llm.staging import stage
 
 ship_module(__name__)
@@ -33,45 +35,60 @@ WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 6      # finds a pair at 0.8 with probability 0.999, one at 0.5 with 0.3
 SMALL_BUCKET = 6         # texts that are all compared with one another
+TOGETHER = 1 << 20       # characters of texts that are sketched together
 RUN_TEXTS = 1024         # texts with one run that a task pairs with as many others
 
 WORD = re.compile(r"\w+")
 
 
-def shingles(words: list[str], size: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all runs of ``size`` words, with their counts; a shorter text is one run."""
-    words = words + [""] * (size - len(words))
-    codes = pd.util.hash_array(np.array(words, object), categorize=False)
-    n = len(words) - size + 1
+def sketch(texts: list[str]) -> pd.DataFrame:
+    """Digest of the words, a key for each band, and the runs as sorted 32-bit hashes, of up to
+    256 texts at once.
+
+    A text shorter than a run is one run.  Repeated runs weigh by their count, and each
+    repetition has a hash of its own, so that shares of hashes are shares of weight.
+    """
+    words = [WORD.findall(text.lower()) for text in texts]
+    out = pd.DataFrame({"digest": None, "bands": [[] for _ in texts], "runs": None}, dtype=object)
+    some = [i for i, own in enumerate(words) if own]
+    if not some:
+        return out
+    filled = [words[i] + [""] * (WORDS - len(words[i])) for i in some]
+    sizes = np.array([len(own) for own in filled])
+    codes = pd.util.hash_array(np.array([w for own in filled for w in own], object), categorize=False)
+    n = len(codes) - WORDS + 1
     runs = np.zeros(n, np.uint64)
     with np.errstate(over="ignore"):
-        for i in range(size):
+        for i in range(WORDS):
             runs = mixed(runs + codes[i:i + n])
-    return np.unique(runs, return_counts=True)
-
+    text = np.repeat(np.arange(len(some), dtype=np.uint64), sizes)
+    whole = text[:n] == text[WORDS - 1:]
+    runs, counts = np.unique(text[:n][whole] << np.uint64(56) | runs[whole] >> np.uint64(8), return_counts=True)
+    text, runs = runs >> np.uint64(56), runs & np.uint64((1 << 56) - 1)
 
-def sketch(text: str) -> tuple[bytes | None, list[int], bytes | None]:
-    """Digest of the words, a key for each band, and the runs as sorted 32-bit hashes.
-
-    Repeated runs weigh more, by the logarithm of their count.
-    """
-    words = WORD.findall(text.lower())
-    if not words:
-        return None, [], None
-    runs, counts = shingles(words)
-    coordinates = signature(runs, 1 + np.log2(counts), BANDS * ROWS).reshape(BANDS, ROWS)
+    signs = signatures(text.astype(np.int64), runs, counts.astype(float), len(some), BANDS * ROWS).reshape(-1, BANDS, ROWS)
     with np.errstate(over="ignore"):
-        keys = np.arange(BANDS, dtype=np.uint64)
-        for row in coordinates.T:
-            keys = mixed(keys * np.uint64(31) + row)
-    short = np.unique((runs >> np.uint64(32)).astype(np.uint32))
-    return blake2b(" ".join(words).encode(), digest_size=16).digest(), keys.view(np.int64), short.tobytes()
+        keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(some), 1))
+        for i in range(ROWS):
+            keys = mixed(keys * np.uint64(31) + signs[:, :, i])
+        turn = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        short = mixed(np.repeat(runs, counts) + turn.astype(np.uint64) * STEP) >> np.uint64(32)
+    short = np.unique(np.repeat(text, counts) << np.uint64(32) | short)
+    ends = np.searchsorted(short >> np.uint64(32), np.arange(1, len(some), dtype=np.uint64))
+    packed = np.split(short.astype(np.uint32), ends)
+    for i, bands, own in zip(some, keys.view(np.int64), packed):
+        out.at[i, "digest"] = blake2b(" ".join(words[i]).encode(), digest_size=16).digest()
+        out.at[i, "bands"], out.at[i, "runs"] = bands, own.tobytes()
+    return out
 
 
 def sketches(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    """Sketch texts together as long as they are not many or long."""
     for batch in batches:
-        for at in range(0, len(batch), 256):
-            yield pd.DataFrame([sketch(t or "") for t in batch[at:at + 256]], columns=["digest", "bands", "runs"])
+        texts = batch.fillna("").tolist()
+        ends = np.cumsum([len(t) for t in texts]) // TOGETHER
+        for _, group in groupby(range(len(texts)), lambda i: (ends[i], i // 256)):
+            yield sketch([texts[i] for i in group])
 
 
 def similarity(left: pd.Series, right: pd.Series) -> pd.Series:

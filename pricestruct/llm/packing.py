@@ -67,6 +67,16 @@ def pack_shard(pieces: pd.DataFrame, capacity: int) -> pd.DataFrame:
     return pieces.assign(bin=[number for number, _ in placed], bin_offset=[offset for _, offset in placed])
 
 
+def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+            cluster_col: str | None = None) -> DataFrame:
+    """What packing needs to know of every document: a small row without the text."""
+    text = whole_text(text_col)
+    cluster = F.lit(None).cast("long") if cluster_col is None else F.col(cluster_col)
+    # ids travel as text: pandas would round large ones beside a null
+    return docs.select(F.col(id_col).cast("string").alias("doc_id"), F.col(source_col).cast("string").alias("source"),
+                       F.xxhash64(text).alias("copies"), cluster.alias("cluster"), F.octet_length(text).alias("size"))
+
+
 def pack(docs: DataFrame, capacity: int = CAPACITY, id_col: str = "doc_id", text_col: str = "text",
          source_col: str = "source", cluster_col: str | None = None) -> DataFrame:
     """Assign every byte of every text to a sequence of at most ``capacity`` bytes.
@@ -75,15 +85,18 @@ def pack(docs: DataFrame, capacity: int = CAPACITY, id_col: str = "doc_id", text
     sequence_offset.  Null and empty texts have no bytes and give no rows; a null source
     conflicts with none.  Equal texts are copies of one another, and so are texts with the
     same value in ``cluster_col``, if given.  Other columns of ``docs`` are ignored.
+    """
+    return pack_measured(measure(docs, id_col, text_col, source_col, cluster_col), capacity)
+
+
+def pack_measured(sizes: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """Pack the documents that ``sizes`` describes, as :func:`measure` does.
 
     Documents are dealt into shards by id, about ``SHARD_PIECES`` pieces each, and every
     shard is packed by itself, so that no task grows with the corpus.
     """
-    text = whole_text(text_col)
-    none = F.lit(None).cast("string")
-    cluster = none if cluster_col is None else F.when(F.col(cluster_col).isNotNull(), F.hex(F.xxhash64(cluster_col)))
-    sizes = stage(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).cast("string").alias("source"),
-                              F.xxhash64(text).alias("copies"), cluster.alias("cluster"), F.octet_length(text).alias("size")), "sizes")
+    named = F.when(F.col("cluster").isNotNull(), F.hex(F.xxhash64("cluster")))
+    sizes = stage(sizes.withColumn("cluster", named), "sizes")
     total = sizes.agg(F.sum(F.ceil(F.col("size") / capacity))).first()[0] or 0
     shards = max(1, round(int(total) / SHARD_PIECES))
     piece = F.explode(F.sequence(F.lit(0), F.ceil(F.col("size") / capacity).cast("int") - 1))
@@ -91,11 +104,11 @@ def pack(docs: DataFrame, capacity: int = CAPACITY, id_col: str = "doc_id", text
               .withColumn("piece_start", F.col("piece") * F.lit(capacity))
               .withColumn("length", F.least(F.lit(capacity), F.col("size") - F.col("piece_start")))
               .withColumn("shard", F.pmod(F.xxhash64("doc_id", "copies", "piece"), F.lit(shards))))
-    columns = "doc_id long, piece int, piece_start int, length int, shard long, bin int, bin_offset int"
+    columns = "doc_id string, piece int, piece_start int, length int, shard long, bin int, bin_offset int"
     names = [c.split()[0] for c in columns.split(", ")]
     packed = (pieces.select("doc_id", "source", "copies", "cluster", "piece", "piece_start", "length", "shard")
               .groupBy("shard").applyInPandas(lambda shard: pack_shard(shard, capacity)[names], columns))
-    return packed.select("doc_id", "piece", "piece_start", "length",
+    return packed.select(F.col("doc_id").cast("long").alias("doc_id"), "piece", "piece_start", "length",
                          F.concat_ws("-", "shard", "bin").alias("sequence_id"),
                          F.col("bin_offset").alias("sequence_offset"))
 
@@ -103,5 +116,6 @@ def pack(docs: DataFrame, capacity: int = CAPACITY, id_col: str = "doc_id", text
 def packed_documents(spark: SparkSession, base: str) -> DataFrame:
     """Pack all stored documents, near copies apart from each other."""
     docs = spark.read.parquet(f"{base}/documents.parquet").withColumn("key", document_key("doc_id", "text"))
-    classes = near_copies(docs, "key").distinct().toDF("key", "class_id")
-    return pack(docs.join(classes, "key"), cluster_col="class_id")
+    classes = near_copies(docs, "key").distinct().toDF("cluster", "class_id")
+    sizes = measure(docs, cluster_col="key")
+    return pack_measured(sizes.join(classes, "cluster").withColumn("cluster", F.col("class_id")).drop("class_id"))

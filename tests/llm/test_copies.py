@@ -2,7 +2,8 @@
 
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 
@@ -38,7 +39,11 @@ def test_signatures_estimate_weighted_similarity():
     names = rng.integers(0, 2 ** 63, 300).astype(np.uint64)
     left, right = rng.uniform(0.2, 3, 300), rng.uniform(0.2, 3, 300)
     k = 2048
-    agree = np.mean(dart_minhash.signature(names, left, k) == dart_minhash.signature(names, right, k))
+    sets = np.repeat([0, 1], 300)
+    both = dart_minhash.signatures(sets, np.tile(names, 2), np.concatenate([left, right]), 2, k)
+    agree = np.mean(both[0] == both[1])
+    alone = dart_minhash.signatures(sets[:300], names, right, 1, k)
+    assert (alone[0] == both[1]).all()
     assert abs(agree - np.minimum(left, right).sum() / np.maximum(left, right).sum()) < 0.04
 
 
@@ -70,13 +75,30 @@ def test_near_copies_among_pages_with_common_boilerplate(spark):
     for i in range(150):       # unrelated pages are alike by 0.74, the two versions of a page by 0.81
         own = words(60)
         rows += [(2 * i, " ".join(frame + own)), (2 * i + 1, " ".join(frame + own[:18] + words(42)))]
-    runs = {i: set(near_dedup.shingles(text.split())[0].tolist()) for i, text in rows}
+    runs = {i: set(zip(*(text.split()[k:] for k in range(5)))) for i, text in rows}
     alike = lambda a, b: len(runs[a] & runs[b]) / len(runs[a] | runs[b])
     assert all(alike(2 * i, 2 * i + 1) >= 0.8 for i in range(150)) and alike(0, 2) < 0.8
     got = {r.doc_id: r.class_id for r in near_dedup.near_copies(spark.createDataFrame(rows, DOCS)).collect()}
     assert got == {i: i // 2 * 2 for i in range(300)}
 
 
+def test_near_copies_with_repeated_passages(spark):
+    rng = random.Random(12)
+    words = lambda n: [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]
+    rows = []
+    for i in range(120):       # both versions of a page repeat a passage, some not as often or another one
+        page, passage = words(300), words(20)
+        for k in range(2):
+            own = passage if i % 3 else words(20)
+            rows.append((2 * i + k, " ".join(page[:rng.randint(240, 300)] + own * rng.randint(1, 12))))
+    runs = {i: Counter(zip(*(text.split()[k:] for k in range(5)))) for i, text in rows}
+    alike = {(i, j): (runs[i] & runs[j]).total() / (runs[i] | runs[j]).total() for i, j in combinations(runs, 2)}
+    want = {j: i for (i, j), share in alike.items() if share >= 0.8}
+    got = {r.doc_id: r.class_id for r in near_dedup.near_copies(spark.createDataFrame(rows, DOCS)).collect()}
+    assert 20 < len(want) < 100
+    assert {i: c for i, c in got.items() if i != c} == want
+
+
 def later_copies(docs, least):
     """Lines in later copies of repeated runs, by following every pair of equal lines."""
     seen, gone = defaultdict(list), defaultdict(set)

@@ -191,6 +191,12 @@ def test_packing_places_every_byte_once(spark):
     assert packing.pack(docs.limit(0)).count() == 0
 
 
+def test_large_ids_beside_a_null(spark):
+    rows = [(2 ** 60 + 1, "a", "x"), (None, "b", "y"), (2 ** 60 + 3, "c", None)]
+    got = packing.pack(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id for r in got} == {r[0] for r in rows}
+
+
 def test_near_copies_are_packed_apart(spark, tmp_path):
     text = " ".join(f"word{i}" for i in range(60))
     rows = [(1, text, "a"), (2, text + " ", "b"), (3, text.replace("word59", "end"), "c"), (3, "another text", "d")]
