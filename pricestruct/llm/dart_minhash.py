@@ -41,6 +41,9 @@ def throw(elements: np.ndarray, weights: np.ndarray, heights: np.ndarray, ahead:
     column = np.arange(len(owner)) - np.repeat(np.cumsum(width) - width, width)
     room, limit = weights[owner] - column, heights[owner]
     seed = mixed(elements[owner] + (column.astype(np.uint64) + np.uint64(1)) * STEP)
+    # most strips get no dart where few count; the first gap tells, without its logarithm
+    some = np.flatnonzero(share(mixed(seed + STEP)) >= np.exp(-heights)[owner] * (1 - 1e-9))
+    seed, owner, room, limit = seed[some], owner[some], room[some], limit[some]
     at = np.zeros(len(seed))
     found, turn = [], 0
     while len(seed):
@@ -54,7 +57,7 @@ def throw(elements: np.ndarray, weights: np.ndarray, heights: np.ndarray, ahead:
         going = landed[:, -1] <= limit
         seed, at, room, limit, owner = seed[going], landed[going, -1], room[going], limit[going], owner[going]
         turn += ahead
-    return [np.concatenate(column) for column in zip(*found)]
+    return [np.concatenate(column) for column in zip(*found)] if found else (owner, seed, at)
 
 
 def signatures(sets: np.ndarray, elements: np.ndarray, weights: np.ndarray, n_sets: int, k: int) -> np.ndarray:
@@ -70,7 +73,7 @@ def signatures(sets: np.ndarray, elements: np.ndarray, weights: np.ndarray, n_se
             kind = np.where(heights < 1, 0, np.ceil(np.log2(np.maximum(heights, 1)))).astype(int)
             for one in np.unique(kind[missing]):
                 own = np.flatnonzero((missing & (kind == one))[sets])
-                row, names, landed = throw(elements[own], weights[own], heights[sets[own]], 1 if one == 0 else 2 ** one + 4)
+                row, names, landed = throw(elements[own], weights[own], heights[sets[own]], 2 ** one)
                 aims = sets[own][row] * k + (names % np.uint64(k)).astype(np.int64)
                 order = np.argsort(aims.astype(np.uint16) if n_sets * k <= 1 << 16 else aims, kind="stable")
                 aims, names, landed = aims[order], names[order], landed[order]

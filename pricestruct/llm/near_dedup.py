@@ -49,10 +49,10 @@ def sketch(texts: list[str]) -> pd.DataFrame:
     repetition has a hash of its own, so that shares of hashes are shares of weight.
     """
     words = [WORD.findall(text.lower()) for text in texts]
-    out = pd.DataFrame({"digest": None, "bands": [[] for _ in texts], "runs": None}, dtype=object)
+    out = [(None, [], None)] * len(texts)
     some = [i for i, own in enumerate(words) if own]
     if not some:
-        return out
+        return pd.DataFrame(out, columns=["digest", "bands", "runs"])
     filled = [words[i] + [""] * (WORDS - len(words[i])) for i in some]
     sizes = np.array([len(own) for own in filled])
     codes = pd.util.hash_array(np.array([w for own in filled for w in own], object), categorize=False)
@@ -63,7 +63,9 @@ def sketch(texts: list[str]) -> pd.DataFrame:
             runs = mixed(runs + codes[i:i + n])
     text = np.repeat(np.arange(len(some), dtype=np.uint64), sizes)
     whole = text[:n] == text[WORDS - 1:]
-    runs, counts = np.unique(text[:n][whole] << np.uint64(56) | runs[whole] >> np.uint64(8), return_counts=True)
+    runs = np.sort(text[:n][whole] << np.uint64(56) | runs[whole] >> np.uint64(8))
+    first = np.flatnonzero(np.append(True, runs[1:] != runs[:-1]))
+    runs, counts = runs[first], np.diff(np.append(first, len(runs)))
     text, runs = runs >> np.uint64(56), runs & np.uint64((1 << 56) - 1)
 
     signs = signatures(text.astype(np.int64), runs, counts.astype(float), len(some), BANDS * ROWS).reshape(-1, BANDS, ROWS)
@@ -73,13 +75,13 @@ def sketch(texts: list[str]) -> pd.DataFrame:
             keys = mixed(keys * np.uint64(31) + signs[:, :, i])
         turn = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
         short = mixed(np.repeat(runs, counts) + turn.astype(np.uint64) * STEP) >> np.uint64(32)
-    short = np.unique(np.repeat(text, counts) << np.uint64(32) | short)
+    short = np.sort(np.repeat(text, counts) << np.uint64(32) | short)
+    short = short[np.append(True, short[1:] != short[:-1])]
     ends = np.searchsorted(short >> np.uint64(32), np.arange(1, len(some), dtype=np.uint64))
     packed = np.split(short.astype(np.uint32), ends)
     for i, bands, own in zip(some, keys.view(np.int64), packed):
-        out.at[i, "digest"] = blake2b(" ".join(words[i]).encode(), digest_size=16).digest()
-        out.at[i, "bands"], out.at[i, "runs"] = bands, own.tobytes()
-    return out
+        out[i] = blake2b(" ".join(words[i]).encode(), digest_size=16).digest(), bands, own.tobytes()
+    return pd.DataFrame(out, columns=["digest", "bands", "runs"])
 
 
 def sketches(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
