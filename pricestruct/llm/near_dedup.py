@@ -180,9 +180,10 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     sketched = F.pandas_udf(sketches, "digest binary, bands array<long>, runs binary")
     rows = docs.select(F.col(id_col).alias("doc_id"), sketched(F.col(text_col).cast("string")).alias("s"))
     rows = stage(rows.select("doc_id", "s.*"), "sketches")
-    keys = rows.select("digest", F.explode("bands").alias("band")).distinct()
+    # equal texts have equal keys, so they are put together before there is a row for each key
+    keys = rows.select("digest", "bands").dropDuplicates(["digest"]).select("digest", F.explode("bands").alias("band"))
     sizes = keys.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.min("digest").alias("leader"))
-    members = stage(keys.join(sizes.filter("size > 1"), "band"), "buckets")
+    members = stage(keys.join(stage(sizes.filter("size > 1"), "bucket-sizes"), "band"), "buckets")
     runs = stage(rows.select("digest", "runs").join(members.select("digest").distinct(), "digest", "left_semi")
                  .groupBy("digest").agg(F.first("runs").alias("runs")), "runs")
 
