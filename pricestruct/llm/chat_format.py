@@ -131,12 +131,12 @@ def format_conversations(conversations: DataFrame, learned: str = "assistant") -
 
     ``conversations`` has conv_id, turn, role and text; other columns are ignored.  A null
     text or role counts as empty, and rows without a conv_id form one conversation.  Rows of
-    the same turn are ordered by role and text, rows without a turn come first.
+    the same turn are ordered by role and text, rows without a turn come last.
 
     Returns conv_id, n_turns, formatted and loss_spans: where, in characters of ``formatted``,
     the texts of the role ``learned`` are.  A conversation has to fit in one row.
     """
-    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
     rows = conversations.select("conv_id", "turn", "role", "text").withColumn("first", F.row_number().over(order) == 1)
     # the window leaves each conversation in one partition, its rows together and in order
     return rows.select("conv_id", "role", "text", "first").mapInArrow(

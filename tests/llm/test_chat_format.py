@@ -23,7 +23,7 @@ def test_all_turns_come_back(spark, monkeypatch):
     rows += [(None, 1, "assistant", "no id"), (2 ** 60 + 1, None, "user", "no turn"), (2 ** 60 + 1, 0, "assistant", "b"),
              (2 ** 60 + 1, 0, "assistant", "a"), (2 ** 60 + 1, 0, "assistant", "a")]
     want = defaultdict(list)
-    for conv, turn, role, text in sorted(rows, key=lambda r: (r[0] or 0, -1 if r[1] is None else r[1], r[2] or "", r[3] or "")):
+    for conv, turn, role, text in sorted(rows, key=lambda r: (r[0] or 0, 99 if r[1] is None else r[1], r[2] or "", r[3] or "")):
         want[conv].append((role or "", text or ""))
     got = read_back(spark, rows)
     assert got == {conv: (len(turns), turns, [t for r, t in turns if r == "assistant"]) for conv, turns in want.items()}
