@@ -58,6 +58,12 @@ def latest_files(files: DataFrame) -> DataFrame:
             .agg(F.max_by("file_name", F.struct("saved_ts", "file_name")).alias("file_name")))
 
 
+def shortest_decimal(price: Column) -> Column:
+    """The fewest digits that read back to the same double, without exponent or needless zeros."""
+    digits = price.cast("string").cast("decimal(38,20)").cast("string")
+    return F.regexp_replace(digits, r"\.?0+$", "")
+
+
 def render_level_files(levels: DataFrame) -> DataFrame:
     """Per symbol: ascending prices as a JSON array and as a comma-separated line.
 
@@ -67,9 +73,9 @@ def render_level_files(levels: DataFrame) -> DataFrame:
     return levels.select(
         "symbol",
         F.size("levels").cast("int").alias("n_levels"),
-        F.concat(F.lit("["), F.array_join(F.transform("levels", lambda p: p.cast("string")), ", "),
+        F.concat(F.lit("["), F.array_join(F.transform("levels", shortest_decimal), ", "),
                  F.lit("]")).alias("json_text"),
-        F.array_join(F.transform("levels", lambda p: p.cast("string")), ",").alias("csv_text"))
+        F.array_join(F.transform("levels", shortest_decimal), ",").alias("csv_text"))
 
 
 def write_level_files(rendered: DataFrame, path: str) -> None:

@@ -86,3 +86,10 @@ def test_exported_levels_read_back(spark):
         files = level_files.written_level_files(spark, folder, fmt).withColumn("saved_ts", F.current_timestamp())
         got = {r.symbol: [x.price for x in r.levels] for r in level_files.packed_level_files(files).collect()}
         assert got == levels
+
+
+def test_prices_print_short(spark):
+    prices = [100.0, 1.1, 0.1 + 0.2, 12345678.5, 1e7, 0.00015, 1850.2]
+    row = level_files.render_level_files(spark.createDataFrame([("A", prices)], "symbol string, levels array<double>")).first()
+    assert row.csv_text == "100,1.1,0.30000000000000004,12345678.5,10000000,0.00015,1850.2"
+    assert [float(p) for p in row.csv_text.split(",")] == prices
