@@ -180,8 +180,9 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     sketched = F.pandas_udf(sketches, "digest binary, bands array<long>, runs binary")
     rows = docs.select(F.col(id_col).alias("doc_id"), sketched(F.col(text_col).cast("string")).alias("s"))
     rows = stage(rows.select("doc_id", "s.*"), "sketches")
-    keys = rows.select("digest", F.explode("bands").alias("band")).distinct()
-    sizes = keys.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.min("digest").alias("leader"))
+    # equal texts have equal keys, so they are put together before there is a row for each key
+    keys = rows.select("digest", "bands").dropDuplicates(["digest"]).select("digest", F.explode("bands").alias("band"))
+    sizes = keys.groupBy("band").agg(F.count(F.lit(1)).alias("size"))
     members = stage(keys.join(sizes.filter("size > 1"), "band"), "buckets")
     runs = stage(rows.select("digest", "runs").join(members.select("digest").distinct(), "digest", "left_semi")
                  .groupBy("digest").agg(F.first("runs").alias("runs")), "runs")
@@ -189,7 +190,9 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     small = members.filter(F.col("size") <= SMALL_BUCKET).select("band", "digest")
     within = (small.toDF("band", "a").join(small.toDF("band", "b"), "band").filter("a < b").select("a", "b"))
     large = members.filter(F.col("size") > SMALL_BUCKET)
-    pairs = within.union(large.filter("digest > leader").select("leader", "digest")).distinct()
+    leaders = large.groupBy("band").agg(F.min("digest").alias("leader"))
+    led = large.join(leaders, "band").filter("digest > leader").select("leader", "digest")
+    pairs = within.union(led).distinct()
     seen = stage(compared(pairs, runs), "links")
     while True:
         links = seen.filter(F.col("similarity") >= threshold)
