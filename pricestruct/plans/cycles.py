@@ -25,6 +25,11 @@ def rejected_bar_lines(spark: SparkSession, base: str) -> DataFrame:
     return parsed_exports(spark, base)[1]
 
 
+def vendor_bar_history(spark: SparkSession, base: str) -> DataFrame:
+    """One bar history per symbol and timeframe from all vendors' exports, with their disagreement."""
+    return BX.merge_vendors(parsed_exports(spark, base)[0])
+
+
 def daily_bars(spark: SparkSession, base: str) -> DataFrame:
     """D1 bars, one per (symbol, UTC date), from the alphabetically first file."""
     b = parsed_exports(spark, base)[0].where(F.col("timeframe") == "D1")

@@ -98,3 +98,17 @@ def parse_bar_exports(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
                     F.regexp_extract(base, r"^[^_]+_([^_]+)_", 1).alias("timeframe"),
                     "ts", "b.open", "b.high", "b.low", "b.close", "b.volume"))
     return good, rejected
+
+
+def merge_vendors(bars: DataFrame) -> DataFrame:
+    """One bar per (symbol, timeframe, ts) of all files' ``bars``.
+
+    A bar comes whole from the alphabetically first file that has it, so files named later
+    only fill holes.  ``files`` and ``close_spread`` show how many files have the bar and how
+    far their closes lie apart.
+    """
+    values = ["open", "high", "low", "close", "volume", "file_name"]
+    return (bars.groupBy("symbol", "timeframe", "ts")
+            .agg(F.min_by(F.struct(*values), "file_name").alias("b"), F.count(F.lit(1)).alias("files"),
+                 (F.max("close") - F.min("close")).alias("close_spread"))
+            .select("symbol", "timeframe", "ts", "b.*", "files", "close_spread"))

@@ -3,9 +3,11 @@ hand-made rows."""
 
 import datetime as dt
 import math
+import random
 from decimal import Decimal
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from pricestruct.operators import cycles, deals, edits, returns, rotation, selector
@@ -141,6 +143,27 @@ def test_rotation_escalates_after_paired_losses(spark):
         (2, "active", "v3a", 0), (5, "active", "v3b", 1), (7, "active", "v3c", 2), (9, "watching", None, 0), (10, "active", "v3d", 0)]
 
 
+def test_rotation_in_blocks_equals_one_replay(spark):
+    rnd = random.Random(11)
+    trades = []
+    for symbol, share in [("A", 0.2), ("B", 0.5), ("C", 0.0)]:
+        for i in range(600):
+            # a signal lasts for six trades, so that it is often lost again, on the same day or the next
+            signal = JAN(1) + dt.timedelta(hours=30 * (i // 6))
+            exit_ts = JAN(1) + dt.timedelta(hours=5 * i + rnd.randrange(12))
+            trades.append((symbol, rnd.choice(rotation.STRATEGIES), i, signal, exit_ts, rnd.random() < share))
+    names = "symbol string, strategy string, setup_id long, signal_ts timestamp, exit_ts timestamp, won boolean"
+    df = spark.createDataFrame(trades, names)
+    want = []
+    for symbol in "ABC":
+        own = pd.DataFrame([t for t in trades if t[0] == symbol], columns=[c.split()[0] for c in names.split(", ")])
+        want += [(r[0], r[1].to_pydatetime(), *r[2:]) for r in rotation.replay(own)[0]]
+    assert len(want) > 40
+    for block in ("day", "week"):
+        assert sorted(map(tuple, rotation.rotation_timeline(df, block).collect())) == sorted(want)
+    assert rotation.rotation_timeline(df.limit(0)).collect() == []
+
+
 def test_cycle_phases_flips_legs_and_calendar(spark):
     closes = [9.0, 10.0, 16.0, 12.0, 12.0, 5.0, 12.0, 12.0]
     daily = spark.createDataFrame([("A", JAN(i + 1).date(), c) for i, c in enumerate(closes)], "symbol string, day date, close double")

@@ -37,6 +37,18 @@ def test_first_line_of_a_time_wins(spark):
     assert [r.line_no for r in rejected.collect()] == [5]
 
 
+def test_later_vendors_only_fill_holes(spark):
+    hour = lambda h: T0 + dt.timedelta(hours=h)
+    rows = [("b.csv", "X", "H1", hour(0), 1.0, 3.0, 1.0, 2.5, 7), ("a.csv", "X", "H1", hour(0), 1.0, 2.0, 1.0, 2.0, None),
+            ("b.csv", "X", "H1", hour(2), 4.0, 4.0, 4.0, 4.0, 9), ("c.csv", "X", "D1", hour(0), 5.0, 5.0, 5.0, 5.0, 1)]
+    bars = spark.createDataFrame(rows, "file_name string, symbol string, timeframe string, ts timestamp, open double, "
+                                       "high double, low double, close double, volume long")
+    got = {(r.timeframe, r.ts): (r.close, r.volume, r.file_name, r.files, r.close_spread)
+           for r in bar_exports.merge_vendors(bars).collect()}
+    assert got == {("H1", hour(0)): (2.0, None, "a.csv", 2, 0.5), ("H1", hour(2)): (4.0, 9, "b.csv", 1, 0.0),
+                   ("D1", hour(0)): (5.0, 1, "c.csv", 1, 0.0)}
+
+
 def test_unparsable_level_file_is_an_empty_set(spark):
     rows = [("a.json", "X", T0, "[1.5, 2"), ("b.json", "Y", T0, "[1.5]")]
     files = level_files.packed_level_files(
