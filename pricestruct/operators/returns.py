@@ -118,6 +118,22 @@ def risk_ratios(returns: DataFrame, summary: DataFrame, periods: int = 252, keys
             .select(*keys, "sharpe", "profit_factor", "recovery"))
 
 
+def compare_curves(curves: DataFrame, days: DataFrame) -> DataFrame:
+    """Performance of every curve over exactly the given (portfolio, day) rows.
+
+    ``curves``: portfolio, kind, name, day, ret.  A day that a curve lacks, or has without a
+    return, counts as 0.  ``max_drawdown`` is in positive points.
+    """
+    keys = ("portfolio", "kind", "name")
+    every = days.join(curves.select(*keys).distinct(), "portfolio")
+    full = (every.join(curves.select(*keys, "day", "ret"), [*keys, "day"], "left")
+            .withColumn("ret", F.coalesce("ret", F.lit(0.0))))
+    summary = performance_summary(full, keys)
+    return (summary.join(risk_ratios(full, summary, keys=keys), list(keys))
+            .select(*keys, F.col("final_return").alias("total_return"), F.abs("max_drawdown").alias("max_drawdown"),
+                    "sharpe", "profit_factor", "recovery", F.col("win_rate_all").alias("win_days")))
+
+
 def best_strategy(returns: DataFrame) -> DataFrame:
     """Each (portfolio, day)'s highest-return strategy, ties by name."""
     r = returns.where(F.col("ret").isNotNull())

@@ -240,12 +240,31 @@ def boosted_selector_sweep(spark: SparkSession, base: str) -> DataFrame:
                            ["portfolio", "max_depth", "n_estimators", "learning_rate"])
 
 
+def allocation_report(spark: SparkSession, base: str) -> DataFrame:
+    """Does the allocation beat its own strategies?  Each selector and each single strategy over the same test days."""
+    r, probs = probabilities(spark, base)
+    weights = stage_table(SL.power_weights(probs), fresh_run_dir(spark, "weights"))
+    days = (RT.time_split(r).where("role = 'test'").select("portfolio", "day")
+            .join(weights.select("portfolio").distinct(), "portfolio", "left_semi"))
+    selectors = {"meta": SL.blend_returns(weights, r, gate=True), "classic": SL.blend_returns(weights, r, gate=False),
+                 "momentum": follow_momentum(r)}
+    curves = r.select("portfolio", F.lit("strategy").alias("kind"), F.col("strategy").alias("name"), "day", "ret")
+    for name, daily in selectors.items():
+        curves = curves.unionByName(daily.select("portfolio", F.lit("selector").alias("kind"), F.lit(name).alias("name"),
+                                                 "day", "ret"))
+    return RT.compare_curves(stage_table(curves, fresh_run_dir(spark, "compared-curves")), days)
+
+
 def momentum_selector(spark: SparkSession, base: str, lookback: int = 45, ema_span: int = 20) -> DataFrame:
     """Follow the strategy with the best smoothed trailing return as of yesterday."""
+    return follow_momentum(daily_returns(spark, base), lookback, ema_span)
+
+
+def follow_momentum(r: DataFrame, lookback: int = 45, ema_span: int = 20) -> DataFrame:
+    """Each day's choice, the strategy with the best smoothed ``lookback``-day return until the day before."""
     import pandas as pd
     from pyspark.sql import types as T
     ship_module(__name__)
-    r = daily_returns(spark, base)
     w = Window.partitionBy("portfolio", "strategy").orderBy("day")
     win = w.rowsBetween(-(lookback - 1), 0)
     trailing = F.when(F.count(F.lit(1)).over(win) == lookback,

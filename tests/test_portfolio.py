@@ -143,6 +143,20 @@ def test_rotation_escalates_after_paired_losses(spark):
         (2, "active", "v3a", 0), (5, "active", "v3b", 1), (7, "active", "v3c", 2), (9, "watching", None, 0), (10, "active", "v3d", 0)]
 
 
+def test_curves_are_compared_over_the_same_days(spark):
+    rows = [("P", "strategy", "a", 1, 9.0), ("P", "strategy", "a", 2, 0.5), ("P", "strategy", "a", 3, -0.5),
+            ("P", "strategy", "a", 4, None), ("P", "selector", "m", 3, 0.25), ("Q", "strategy", "a", 2, 1.0)]
+    curves = spark.createDataFrame([(*r[:3], JAN(r[3]).date(), r[4]) for r in rows],
+                                   "portfolio string, kind string, name string, day date, ret double")
+    days = spark.createDataFrame([("P", JAN(d).date()) for d in (2, 3, 4, 5)], "portfolio string, day date")
+    got = {(r.portfolio, r.name): r for r in returns.compare_curves(curves, days).collect()}
+    assert set(got) == {("P", "a"), ("P", "m")}
+    a, m = got["P", "a"], got["P", "m"]
+    assert (a.total_return, a.max_drawdown, a.profit_factor, a.win_days) == pytest.approx((-25.0, 75.0, 1.0, 25.0))
+    assert a.recovery == pytest.approx(-25 / 75.1) and a.sharpe == 0.0
+    assert (m.total_return, m.max_drawdown, m.profit_factor, m.win_days) == (25.0, 0.0, None, 25.0)
+
+
 def test_rotation_in_blocks_equals_one_replay(spark):
     rnd = random.Random(11)
     trades = []
