@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,3 +102,21 @@ def test_one_trade_at_a_time_on_long_chains(spark, monkeypatch, block):
     got = overlap.one_at_a_time(df.where("symbol is not null"), ["symbol"]).collect()
     assert sorted((r.symbol, r.setup_id) for r in got) == sorted(t for t in taken if t[0])
     assert overlap.one_at_a_time(df.limit(0), ["symbol"]).count() == 0
+
+
+def test_no_frame_shrinks_row_by_row(spark):
+    """A frame from each row to the end is gone through again for every row: quadratic in a symbol's trades."""
+    t = spark.createDataFrame([("AAA", T0, 1, 100.0)], "symbol string, ts timestamp, seq long, price double")
+    s = spark.createDataFrame([("AAA", 1, 1, 100.0, 101.0, 99.0, T0, 0)], "symbol string, setup_id long, side int, entry double, "
+                              "target double, stop double, start_ts timestamp, start_seq long")
+    trades = s.selectExpr("symbol", "setup_id id", "start_ts start", "start_ts exit")
+    for df in (O.label_outcomes(s, t, ticks_to_bars(t, "1 hour")), overlap.next_starts(trades, ["symbol"])):
+        assert "currentrow$(), unboundedfollowing$()" not in df._jdf.queryExecution().toString()
+
+
+def test_first_price_reaching_a_bound():
+    prices = np.array([3.0, 1, 4, 1, 5, 9, 2, 6])
+    for begin in range(9):
+        for bound in (0.0, 2, 4, 5.5, 9, 10, np.nan):
+            want = next((i for i in range(begin, 8) if prices[i] >= bound), 8)
+            assert O.first_reaching(prices, np.array([begin]), np.array([bound])).tolist() == [want]
