@@ -109,6 +109,8 @@ def test_midline_crossings_equal_a_plain_scan(spark):
         spark.createDataFrame(files, f"file_name string, symbol string, saved_ts timestamp, {LEVELS}"))
     assert len(expected) > 10
     assert sorted((r.seq, r.direction) for r in got.collect()) == expected
+    # once for ticks within a file's days and once for those after the newest file
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD [seq#") == 2
 
 
 def test_newest_file_is_in_force(spark):
