@@ -50,6 +50,15 @@ def manual_set_in_force(rows: DataFrame, versions: DataFrame, at: str = "ts") ->
 
 
 def merged_level_sets(combos: DataFrame, files: DataFrame, versions: DataFrame) -> DataFrame:
+def manual_sets(versions: DataFrame) -> DataFrame:
+    """The manual levels of each version, to be joined on (symbol, manual_seq).
+
+    Every version repeats the levels before it, so together they are far larger than the change
+    log that Spark judges them by: they are merged in, not sent whole through the driver.
+    """
+    return versions.select("symbol", F.col("edit_seq").alias("manual_seq"), F.col("levels").alias("manual")).hint("merge")
+
+
     """The merged level set of each distinct (symbol, file_name, manual_seq).
 
     Manual levels come first, ascending; file levels follow in file order
@@ -60,7 +69,7 @@ def merged_level_sets(combos: DataFrame, files: DataFrame, versions: DataFrame)
     """
     empty_d = F.array().cast("array<double>")
     empty_l = F.array().cast("array<struct<ord:int,price:double>>")
-    m = versions.select("symbol", F.col("edit_seq").alias("manual_seq"), F.col("levels").alias("manual"))
+    m = manual_sets(versions)
     f = files.select("file_name", F.col("levels").alias("file_levels"))
     j = (combos.join(m, ["symbol", "manual_seq"], "left").join(f, "file_name", "left")
          .withColumn("manual", F.coalesce("manual", empty_d))
@@ -214,7 +223,7 @@ def indicator_signals(spark: SparkSession, base: str, lookback: int = 5000,
     bars = stage_table(LFJ.bars_with_tick(spark, base), f"{run}/h1_bars", ["symbol"])
     versions = apply_level_edits(read_table(spark, base, "level_edits"))
     ctx = manual_set_in_force(bars.select("symbol", "ts", "idx", "tick_size"), versions, at="ts")
-    manual = versions.select("symbol", F.col("edit_seq").alias("manual_seq"), F.col("levels").alias("manual"))
+    manual = manual_sets(versions)
     snaps = (ctx.join(manual, ["symbol", "manual_seq"], "left")
              .select("symbol", (F.col("idx") - 1).alias("e"),
                      (F.lit(tolerance_ticks) * F.col("tick_size")).alias("tol"),
@@ -248,7 +257,7 @@ def touch_strategy_signals(spark: SparkSession, base: str, lookback: int = 5000,
     bars = stage_table(LFJ.bars_with_tick(spark, base), f"{run}/h1_bars", ["symbol"])
     versions = apply_level_edits(read_table(spark, base, "level_edits"))
     ctx = manual_set_in_force(bars.select("symbol", "ts", "idx", "tick_size"), versions, at="ts")
-    manual = versions.select("symbol", F.col("edit_seq").alias("manual_seq"), F.col("levels").alias("manual"))
+    manual = manual_sets(versions)
     snaps = (ctx.join(manual, ["symbol", "manual_seq"], "left")
              .select("symbol", (F.col("idx") - 1).alias("e"),
                      (F.lit(tolerance_ticks) * F.col("tick_size")).alias("tol"),
@@ -269,7 +278,7 @@ def touch_strategy_signals(spark: SparkSession, base: str, lookback: int = 5000,
                                        "target", "stop", "start_ts", "start_seq"), f"{run}/setups", ["symbol"])
     tk = ticks(spark, base).select("symbol", "ts", "seq", "price")
     labelled = O.label_outcomes(setups, tk, h1_bars(spark, base))
-    resolved = labelled.where(F.col("reason") != "open")
+    resolved = stage_table(labelled.where(F.col("reason") != "open"), f"{run}/outcomes")
     kept = O.limit_overlap(resolved, max_open, keys=("symbol",))
     return kept.select("symbol", "signal_ts", "side", "kind", "focus", "entry", "target", "stop", "reason",
                        "exit_ts", "exit_price", "pnl", "won", "ambiguous")
