@@ -24,8 +24,12 @@ def packed_files(spark: SparkSession, base: str) -> DataFrame:
     return LF.packed_level_files(level_lists(spark, base))
 
 
+def with_tick_size(spark: SparkSession, base: str, rows: DataFrame) -> DataFrame:
+    return rows.join(specs(spark, base).select("symbol", "tick_size"), "symbol", "left")
+
+
 def bars_with_tick(spark: SparkSession, base: str) -> DataFrame:
-    return h1_bars(spark, base).join(specs(spark, base).select("symbol", "tick_size"), "symbol", "left")
+    return with_tick_size(spark, base, h1_bars(spark, base))
 
 
 def ingest_level_lists(spark: SparkSession, base: str) -> DataFrame:
@@ -33,9 +37,11 @@ def ingest_level_lists(spark: SparkSession, base: str) -> DataFrame:
     return LF.parse_level_files(level_lists(spark, base))
 
 
-def bars_in_force(spark: SparkSession, base: str, at: str = "ts") -> DataFrame:
-    """H1 bars with context, tick size and the file level set in force at ``at``."""
-    bars = B.bar_context(S.with_next_open(bars_with_tick(spark, base)))
+def bars_in_force(spark: SparkSession, base: str, at: str = "ts", bars: DataFrame | None = None) -> DataFrame:
+    """H1 bars with context, tick size and the file level set in force at ``at``.
+
+    Jobs that have written their ``bars`` already pass them on, here and below."""
+    bars = B.bar_context(S.with_next_open(with_tick_size(spark, base, h1_bars(spark, base) if bars is None else bars)))
     return AT.attach_levels(bars, packed_files(spark, base), at=at)
 
 
@@ -88,8 +94,8 @@ def level_crossings(spark: SparkSession, base: str) -> DataFrame:
     return S.level_crossings(bars_in_force(spark, base))
 
 
-def focused(spark: SparkSession, base: str, at: str = "ts") -> DataFrame:
-    b = bars_in_force(spark, base, at)
+def focused(spark: SparkSession, base: str, at: str = "ts", bars: DataFrame | None = None) -> DataFrame:
+    b = bars_in_force(spark, base, at, bars)
     return S.focus_level(b, tol=0.5 * F.col("tick_size"))
 
 
@@ -138,10 +144,11 @@ def bracket_targets(spark: SparkSession, base: str, ratio: float = 1.0) -> DataF
     return out.select("symbol", F.col("ts").alias("signal_ts"), "side", "kind", "entry", "target", "stop")
 
 
-def next_open_setups(spark: SparkSession, base: str, strategy: str, reversal: bool) -> DataFrame:
+def next_open_setups(spark: SparkSession, base: str, strategy: str, reversal: bool,
+                     bars: DataFrame | None = None) -> DataFrame:
     """Next-open setups of one strategy against the file in force at the bar's
     end, with the next bar's ts (``next_ts``) where the entry happens."""
-    f = focused(spark, base, at="end_ts")
+    f = focused(spark, base, at="end_ts", bars=bars)
     sig = S.classify_signals(f, ref="next_open", on_equal="sell")
     red, green = F.col("colour") == "red", F.col("colour") == "green"
     if reversal:
@@ -164,13 +171,13 @@ def continuation_entries(spark: SparkSession, base: str) -> DataFrame:
     return next_open_setups(spark, base, "v3b", reversal=False).drop("next_ts")
 
 
-def midline_events(spark: SparkSession, base: str) -> DataFrame:
+def midline_events(spark: SparkSession, base: str, market: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Tick events crossing their channel's midpoint after the last closed H1
     bar tested a channel edge (see :func:`pricestruct.operators.channels.midline_crossings`)."""
     from pricestruct.operators.channels import midline_crossings as mc
-    tk = ticks(spark, base).select("seq", "symbol", "ts", "price")
-    tk = tk.join(specs(spark, base).select("symbol", "tick_size"), "symbol", "left")
-    return mc(tk, h1_bars(spark, base), packed_files(spark, base))
+    tk, bars = market or (ticks(spark, base), h1_bars(spark, base))
+    tk = with_tick_size(spark, base, tk.select("seq", "symbol", "ts", "price"))
+    return mc(tk, bars, packed_files(spark, base))
 
 
 def midline_crossings(spark: SparkSession, base: str) -> DataFrame:

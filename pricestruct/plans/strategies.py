@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pricestruct.functions.folds import suppress_near
 from pricestruct.operators import attach as AT
 from pricestruct.operators import bars as B
+from pricestruct.operators import channels as C
 from pricestruct.operators import outcomes as O
 from pricestruct.operators import rotation as R
 from pricestruct.operators import signals as S
@@ -49,7 +50,6 @@ def manual_set_in_force(rows: DataFrame, versions: DataFrame, at: str = "ts") ->
     return rows.join(carried, ["symbol", at], "left")
 
 
-def merged_level_sets(combos: DataFrame, files: DataFrame, versions: DataFrame) -> DataFrame:
 def manual_sets(versions: DataFrame) -> DataFrame:
     """The manual levels of each version, to be joined on (symbol, manual_seq).
 
@@ -59,6 +59,7 @@ def manual_sets(versions: DataFrame) -> DataFrame:
     return versions.select("symbol", F.col("edit_seq").alias("manual_seq"), F.col("levels").alias("manual")).hint("merge")
 
 
+def merged_level_sets(combos: DataFrame, files: DataFrame, versions: DataFrame) -> DataFrame:
     """The merged level set of each distinct (symbol, file_name, manual_seq).
 
     Manual levels come first, ascending; file levels follow in file order
@@ -143,8 +144,8 @@ TRADE_COLUMNS = ["symbol", "strategy", "setup_id", "entry_type", "side", "signal
 
 def _market_trades(spark: SparkSession, base: str, bars: DataFrame, tk: DataFrame) -> DataFrame:
     """Reversal and continuation setups entered at the next bar's first tick."""
-    setups = (LFJ.next_open_setups(spark, base, "v3a", reversal=True)
-              .unionByName(LFJ.next_open_setups(spark, base, "v3b", reversal=False)))
+    setups = (LFJ.next_open_setups(spark, base, "v3a", reversal=True, bars=bars)
+              .unionByName(LFJ.next_open_setups(spark, base, "v3b", reversal=False, bars=bars)))
     nb = bars.select("symbol", F.col("ts").alias("next_ts"), "first_tick")
     s = (setups.join(nb, ["symbol", "next_ts"], "inner")
          .withColumn("setup_id", F.concat_ws("|", "strategy", "symbol", F.col("signal_ts").cast("string")))
@@ -153,14 +154,15 @@ def _market_trades(spark: SparkSession, base: str, bars: DataFrame, tk: DataFram
     return O.label_outcomes(s, tk, bars, deadline_from="next_ts").select(*TRADE_COLUMNS)
 
 
-def _pending_trades(spark: SparkSession, base: str, bars: DataFrame, tk: DataFrame) -> DataFrame:
+def _pending_trades(spark: SparkSession, base: str, bars: DataFrame, tk: DataFrame, run: str) -> DataFrame:
     """Breakout stop and fade limit legs, filled within 24 hours, then labelled from the fill."""
-    legs = LFJ.breakout_setups(spark, base).unionByName(LFJ.fade_setups(spark, base))
+    events = stage_table(LFJ.midline_events(spark, base, (tk, bars)), f"{run}/midline_events")
+    legs = C.breakout_setups(events).unionByName(C.fade_setups(events))
     legs = legs.withColumn("setup_id", F.concat_ws("|", "strategy", "symbol", F.col("seq").cast("string"),
                                                    "entry_type"))
     filled = (O.first_touch(legs, tk, bars).where(F.col("status") == "filled")
               .withColumn("start_ts", F.col("fill_ts")).withColumn("start_seq", F.col("fill_seq")))
-    return O.label_outcomes(filled, tk, bars).select(*TRADE_COLUMNS)
+    return O.label_outcomes(stage_table(filled, f"{run}/fills"), tk, bars).select(*TRADE_COLUMNS)
 
 
 def rotation_orchestrator(spark: SparkSession, base: str, max_open: int = 1) -> DataFrame:
@@ -177,8 +179,8 @@ def rotation_orchestrator(spark: SparkSession, base: str, max_open: int = 1) ->
     """
     run = fresh_run_dir(spark, "rotation-orchestrator")
     tk = stage_table(ticks(spark, base).select("symbol", "ts", "seq", "price"), f"{run}/ticks", ["symbol"])
-    bars = stage_table(h1_bars(spark, base), f"{run}/h1_bars", ["symbol"])
-    trades = _market_trades(spark, base, bars, tk).unionByName(_pending_trades(spark, base, bars, tk))
+    bars = stage_table(B.ticks_to_bars(tk, "1 hour"), f"{run}/h1_bars", ["symbol"])
+    trades = _market_trades(spark, base, bars, tk).unionByName(_pending_trades(spark, base, bars, tk, run))
     trades = stage_table(trades, f"{run}/outcomes", ["symbol"])
     resolved = trades.where(F.col("reason") != "open")
     by_entry = resolved.withColumnRenamed("signal_ts", "setup_ts").withColumn("signal_ts", F.col("start_ts"))
