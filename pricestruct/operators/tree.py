@@ -14,8 +14,8 @@ import numpy as np
 
 
 def _gini_counts(counts: np.ndarray, n: np.ndarray) -> np.ndarray:
-    p = counts / n[:, None]
-    return 1.0 - (p * p).sum(axis=1)
+    p = counts / n[:, None, None]
+    return 1.0 - (p * p).sum(axis=2)
 
 
 def fit_tree(X: np.ndarray, y: np.ndarray, n_classes: int, max_depth: int, pick=range) -> list:
@@ -23,6 +23,7 @@ def fit_tree(X: np.ndarray, y: np.ndarray, n_classes: int, max_depth: int, pick=
 
     ``pick`` gives the features to try at a node, out of their number."""
     nodes: list = []
+    classes = np.eye(n_classes)[y]
 
     def build(idx: np.ndarray, depth: int) -> int:
         counts = np.bincount(y[idx], minlength=n_classes).astype(float)
@@ -31,23 +32,20 @@ def fit_tree(X: np.ndarray, y: np.ndarray, n_classes: int, max_depth: int, pick=
         n = len(idx)
         if depth >= max_depth or n < 2 or counts.max() == n:
             return me
+        # all features at once, one column each
+        tried = np.asarray(pick(X.shape[1]))
+        values = X[idx[:, None], tried]
+        order = np.argsort(values, axis=0, kind="stable")
+        values = np.take_along_axis(values, order, axis=0)
+        left = np.cumsum(classes[idx[order]], axis=0)[:-1]
+        nl = np.arange(1, n, dtype=float)
+        nr = n - nl
+        w = (nl[:, None] * _gini_counts(left, nl) + nr[:, None] * _gini_counts(counts - left, nr)) / n
+        w = np.where(values[:-1] < values[1:], w, np.inf)
         best_w, best = np.inf, None
-        onehot = np.eye(n_classes)[y[idx]]
-        for f in pick(X.shape[1]):
-            order = np.argsort(X[idx, f], kind="mergesort")
-            xs = X[idx, f][order]
-            left = np.cumsum(onehot[order], axis=0)[:-1]
-            ok = xs[:-1] < xs[1:]
-            if not ok.any():
-                continue
-            nl = np.arange(1, n, dtype=float)
-            nr = n - nl
-            right = counts[None, :] - left
-            w = (nl * _gini_counts(left, nl) + nr * _gini_counts(right, nr)) / n
-            w = np.where(ok, w, np.inf)
-            i = int(np.argmin(w))
-            if w[i] < best_w - 1e-12:
-                best_w, best = w[i], (f, (xs[i] + xs[i + 1]) / 2.0)
+        for column, i in enumerate(np.argmin(w, axis=0)):
+            if w[i, column] < best_w - 1e-12:
+                best_w, best = w[i, column], (int(tried[column]), (values[i, column] + values[i + 1, column]) / 2.0)
         if best is None:
             return me
         f, thr = best
