@@ -92,6 +92,15 @@ def test_weights_cash_days_and_blended_returns(spark):
         [0.865651, 0, 0], abs=1e-6)
 
 
+def test_weights_may_carry_the_returns(spark):
+    day = dt.date(2024, 1, 1)
+    weighted = spark.createDataFrame([("P", day, "a", 0.7, 0.9, "a"), ("P", day, "b", 0.3, 0.1, "a")],
+                                     "portfolio string, day date, strategy string, p double, weight double, active string")
+    r = spark.createDataFrame([("P", day, "a", 0.1), ("P", day, "b", -0.2)], "portfolio string, day date, strategy string, ret double")
+    carried = selector.blend_returns(selector.with_returns(weighted, r), None).collect()
+    assert carried == selector.blend_returns(weighted, r).collect() and math.isclose(carried[0].ret, 0.07)
+
+
 def test_loss_streaks_count_signals_once(spark):
     rows = [(1, 7, True), (2, 7, True), (3, 8, True), (4, 9, False), (5, 8, True)]
     closed = spark.createDataFrame([("A", "v3a", JAN(i), i, s, lost) for i, s, lost in rows],
