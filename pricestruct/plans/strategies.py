@@ -13,10 +13,13 @@ lost executor recomputes from the last written stage, not from raw ticks.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricestruct.functions.folds import suppress_near
+from pricestruct.functions.folds import prices_apart
+from pricestruct.functions.shipping import ship_module
 from pricestruct.operators import attach as AT
 from pricestruct.operators import bars as B
 from pricestruct.operators import channels as C
@@ -68,41 +71,53 @@ def merged_level_sets(combos: DataFrame, files: DataFrame, versions: DataFrame)
     to the few times either source changed.
     Rows: symbol, file_name, manual_seq, levels array<struct<ord, price>>.
     """
-    empty_d = F.array().cast("array<double>")
-    empty_l = F.array().cast("array<struct<ord:int,price:double>>")
     m = manual_sets(versions)
-    f = files.select("file_name", F.col("levels").alias("file_levels"))
+    f = files.select("file_name", F.transform("levels", lambda x: x["price"]).alias("saved"))
+    none = F.array().cast("array<double>")
     j = (combos.join(m, ["symbol", "manual_seq"], "left").join(f, "file_name", "left")
-         .withColumn("manual", F.coalesce("manual", empty_d))
-         .withColumn("file_levels", F.coalesce("file_levels", empty_l)))
-    kept = suppress_near(F.col("file_levels"), F.col("manual"), F.lit(FILE_LEVEL_EPSILON), inclusive=False)
-    prices = F.concat(F.col("manual"), F.transform(kept, lambda x: x["price"]))
+         .withColumn("manual", F.coalesce("manual", none)).withColumn("saved", F.coalesce("saved", none)))
+    ship_module(__name__)
+    far = F.arrow_udf(lambda manual, saved: prices_apart(manual, saved, FILE_LEVEL_EPSILON), "array<double>")
     return j.select("symbol", "file_name", "manual_seq", F.transform(
-        prices, lambda p, i: F.struct((i + 1).cast("int").alias("ord"), p.alias("price"))).alias("levels"))
+        F.concat("manual", far("manual", "saved")),
+        lambda p, i: F.struct((i + 1).cast("int").alias("ord"), p.alias("price"))).alias("levels"))
 
 
 def recent_touches(signals: DataFrame, bars: DataFrame, lookback: int = TOUCH_LOOKBACK) -> DataFrame:
     """Adds ``touches``: bars among the signal bar and its ``lookback - 1``
     predecessors with low <= focus <= high.
 
-    Signals meet bars through a range join bucketed on ``idx // lookback``,
-    so each signal reads at most two blocks of its own symbol's bars.
+    Signals meet bars in blocks of ``lookback`` bars of a symbol, so each is counted
+    in two blocks at most.
     """
+    ship_module(__name__)
+    block = lambda idx: F.floor(idx / lookback)
     sig = (signals.select("symbol", F.col("idx").alias("sig_idx"), "focus")
            .withColumn("block", F.explode(F.sequence(
-               F.floor(F.greatest(F.col("sig_idx") - (lookback - 1), F.lit(0)) / lookback).cast("long"),
-               F.floor(F.col("sig_idx") / lookback).cast("long")))))
-    b = (bars.select("symbol", "idx", "high", "low")
-         .withColumn("block", F.floor(F.col("idx") / lookback).cast("long")))
-    counts = (sig.join(b, ["symbol", "block"], "inner")
-              .where((F.col("idx") > F.col("sig_idx") - lookback) & (F.col("idx") <= F.col("sig_idx"))
-                     & (F.col("low") <= F.col("focus")) & (F.col("focus") <= F.col("high")))
-              .groupBy("symbol", "sig_idx").agg(F.count(F.lit(1)).alias("touches")))
-    return (signals.join(counts.withColumnRenamed("sig_idx", "idx"), ["symbol", "idx"], "left")
+               block(F.greatest(F.col("sig_idx") - (lookback - 1), F.lit(0))), block(F.col("sig_idx"))))))
+    b = bars.select("symbol", "idx", "high", "low").withColumn("block", block(F.col("idx")))
+    # both sides may come from the same bars; fresh aliases keep their columns apart
+    sig, b = (df.select(*[F.col(c).alias(c) for c in df.columns]) for df in (sig, b))
+    counts = (sig.groupBy("symbol", "block").cogroup(b.groupBy("symbol", "block"))
+              .applyInPandas(lambda s, own: touches_in_block(s, own, lookback), "symbol string, idx long, touches long")
+              .groupBy("symbol", "idx").agg(F.sum("touches").alias("touches")))
+    return (signals.join(counts, ["symbol", "idx"], "left")
             .withColumn("touches", F.coalesce("touches", F.lit(0).cast("long"))))
 
 
-def file_level_signals(spark: SparkSession, base: str, pct: float = 12.5, ratio: float = 1.0) -> DataFrame:
+def touches_in_block(signals: pd.DataFrame, bars: pd.DataFrame, lookback: int) -> pd.DataFrame:
+    """How many of the block's bars each signal counts."""
+    bars = bars.sort_values("idx")
+    idx, low, high = (bars[c].to_numpy() for c in ("idx", "low", "high"))
+    last = signals["sig_idx"].to_numpy()
+    begin, end = np.searchsorted(idx, last - lookback, "right"), np.searchsorted(idx, last, "right")
+    touches = [np.count_nonzero((low[b:e] <= focus) & (focus <= high[b:e]))
+               for b, e, focus in zip(begin, end, signals["focus"].to_numpy())]
+    return pd.DataFrame({"symbol": signals["symbol"], "idx": last, "touches": np.array(touches, np.int64)})
+
+
+def file_level_signals(spark: SparkSession, base: str, pct: float = 12.5, ratio: float = 1.0,
+                       bars: DataFrame | None = None) -> DataFrame:
     """Bar-close signals against saved level files merged with manual levels.
 
     Each H1 bar takes the level file and the manual level version in force at
@@ -110,11 +125,13 @@ def file_level_signals(spark: SparkSession, base: str, pct: float = 12.5, ratio:
     the close (an equal close gives none), the channel-width gate (at least
     ``pct``% of the previous day's range) and a level target two ticks beyond
     with a mirrored stop follow.  Each setup carries how many of the last
-    3000 bars traded through its focus level.
+    3000 bars traded through its focus level.  Jobs that have written their
+    H1 ``bars`` already pass them on.
     Rows: symbol, signal_ts, side, kind, focus, touches, entry, target, stop.
     """
     run = fresh_run_dir(spark, "file-level-signals")
-    bars = stage_table(LFJ.bars_with_tick(spark, base), f"{run}/h1_bars", ["symbol"])
+    bars = LFJ.with_tick_size(spark, base, h1_bars(spark, base) if bars is None else bars)
+    bars = stage_table(bars, f"{run}/h1_bars", ["symbol"])
     files = LFJ.packed_files(spark, base)
     versions = apply_level_edits(read_table(spark, base, "level_edits"))
     ctx = B.bar_context(bars)
@@ -127,14 +144,16 @@ def file_level_signals(spark: SparkSession, base: str, pct: float = 12.5, ratio:
     merged = merged_level_sets(combos, files, versions)
     with_levels = ctx.join(merged, ["symbol", "file_name", "manual_seq"], "inner")
     tick = F.col("tick_size")
-    focused = S.focus_level(with_levels.where(F.size("levels") > 0), tol=0.5 * tick)
+    focused = S.focus_level(with_levels, tol=0.5 * tick)
     sig = S.classify_signals(focused, ref="close")
     pdr = B.previous_day_range(bars).select("symbol", "ts", "prev_range")
     sig = S.channel_width_filter(sig.join(pdr, ["symbol", "ts"], "left"), tol=0.5 * tick, pct=pct)
     setups = S.bracket_targets(sig, gap=2 * tick, ratio=ratio)
-    setups = recent_touches(setups, bars)
-    out = setups.select("symbol", F.col("ts").alias("signal_ts"), "side", "kind", "focus", "touches",
-                        "entry", "target", "stop")
+    # written, since touches are counted for them and then joined to them
+    setups = stage_table(setups.select("symbol", "idx", F.col("ts").alias("signal_ts"), "side", "kind", "focus", "entry",
+                                       "target", "stop"), f"{run}/untouched")
+    out = recent_touches(setups, bars).select("symbol", "signal_ts", "side", "kind", "focus", "touches", "entry", "target",
+                                              "stop")
     return stage_table(out, f"{run}/setups", ["symbol"])
 
 

@@ -2,8 +2,11 @@ import datetime as dt
 import os
 import random
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from pricestruct.functions.folds import prices_apart
 from pricestruct.plans import strategies as ST
 
 T0 = dt.datetime(2024, 1, 1)
@@ -68,3 +71,20 @@ def test_orchestrator_keeps_one_open_trade_per_strategy(spark, data_root):
         for a, b in zip(trades, trades[1:]):
             assert b.start_ts >= a.exit_ts
     assert len({r.setup_id for r in out}) == len(out)
+
+
+def test_prices_are_kept_apart_from_anchors_and_each_other():
+    rng = np.random.default_rng(3)
+    anchors = [sorted(rng.uniform(1, 2, n).round(2)) for n in (0, 1, 30, 0, 30)]
+    saved = [list(rng.uniform(1, 2, n).round(3)) for n in (200, 50, 200, 0, 3)]
+    expected = []
+    for fixed, prices in zip(anchors, saved):
+        kept = []
+        for p in prices:
+            if all(abs(a - p) >= 0.004 for a in fixed + kept):
+                kept.append(p)
+        expected.append(kept)
+    lists = [pa.array(x, pa.list_(pa.float64())) for x in (anchors, saved)]
+    assert prices_apart(*lists, 0.004).to_pylist() == expected
+    assert prices_apart(*(x.slice(2) for x in lists), 0.004).to_pylist() == expected[2:]
+    assert prices_apart(*(x.slice(0, 0) for x in lists), 0.004).to_pylist() == []
