@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricestruct.operators import snapshots as SN
-from tests.naive import replay_clusters, swings
+from tests.naive import replay_clusters, replay_grid, swings
 from tests.test_grid_levels import _bars_df, _walk_bars
 
 
@@ -54,6 +54,33 @@ def test_cluster_lock_per_snapshot_matches_replay(spark, lookback):
     assert checked > 40
 
 
+@pytest.mark.parametrize("lookback", [30, 5000])
+def test_levels_of_many_snapshots_match_each_window(spark, lookback):
+    rows = _walk_bars(31, 260, "AAA") + _walk_bars(32, 2, "BBB") + _walk_bars(33, 120, "CCC")
+    bars = _bars_df(spark, rows).drop("grid", "min_dist")
+    # every 7th bar ends a snapshot, each with its own scale and spacing
+    snaps = (bars.where(F.col("idx") % 7 == 3)
+             .select("symbol", F.col("idx").alias("snap"), F.col("idx").alias("e"), (1.0 + F.col("idx") % 3).alias("tol"),
+                     (1.0 + F.col("idx") % 3).alias("grid"), (5.0 + F.col("idx") % 4).alias("min_dist")))
+    for scale, replay in (("tol", replay_clusters), ("grid", replay_grid)):
+        by_snap = {}
+        for r in SN.levels_by_snapshot(bars, snaps, lookback, scale).collect():
+            by_snap.setdefault((r.symbol, r.snap), []).append(r)
+        for s in snaps.collect():
+            sub = [r for r in rows if r[0] == s.symbol and s.e - lookback < r[3] <= s.e]
+            want = replay([r[5] for r in sub], [r[6] for r in sub], s[scale], s.min_dist)
+            mine = sorted(by_snap.get((s.symbol, s.snap), []), key=lambda r: r.ord)
+            assert [(m.price, m.taps) for m in mine] == [(w[0], w[1]) for w in want], (scale, s.symbol, s.snap)
+            for m, w in zip(mine, want):
+                assert m.strength == pytest.approx(w[2])
+        assert len(by_snap) > 20
+
+
+def test_no_tap_is_copied_for_every_snapshot(spark):
+    bars = _bars_df(spark, _walk_bars(31, 260, "AAA"))
+    assert SN.taps_by_block(bars, 100).count() <= 2 * SN.swing_points(bars).count()
+
+
 def test_daily_range_levels_are_nearest_per_side(spark):
     rows = _walk_bars(41, 500, "AAA") + _walk_bars(42, 300, "BBB")
     bars = _bars_df(spark, rows).drop("grid", "min_dist").withColumn("tick_size", F.lit(0.01))
