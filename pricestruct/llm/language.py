@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from pricestruct.functions.shipping import ship_module
+from pricestruct.llm.staging import send_few_texts
 
 ship_module(__name__)
 
@@ -211,6 +212,8 @@ def identify(docs: DataFrame, net: GatedNetwork | None, text_col: str = "text")
     A text that is null or has no letter is ``und`` with score 0, as is every text without
     a network.  Columns named lang_pred or score are replaced.
     """
+    send_few_texts(docs.sparkSession)
+
     @F.pandas_udf("lang_pred string, score double")
     def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:

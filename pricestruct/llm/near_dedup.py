@@ -27,7 +27,7 @@ from pyspark.sql.window import Window
 from pricestruct.functions.shipping import ship_module
 from pricestruct.llm.components import components
 from pricestruct.llm.dart_minhash import STEP, mixed, signatures
-from pricestruct.llm.staging import stage
+from pricestruct.llm.staging import send_few_texts, stage
 
 ship_module(__name__)
 
@@ -177,6 +177,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     of its own.  Repeated rows fall in one class, as any copies do.  Other columns of
     ``docs`` are ignored; an empty table gives no rows.
     """
+    send_few_texts(docs.sparkSession)
     sketched = F.pandas_udf(sketches, "digest binary, bands array<long>, runs binary")
     rows = docs.select(F.col(id_col).alias("doc_id"), sketched(F.col(text_col).cast("string")).alias("s"))
     rows = stage(rows.select("doc_id", "s.*"), "sketches")

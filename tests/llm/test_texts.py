@@ -7,8 +7,9 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from pricestruct.llm import language, packing, pieces, secret_scan, token_counts
+from pricestruct.llm import language, near_dedup, packing, pieces, secret_scan, token_counts
 
 DOCS = "doc_id long, text string"
 
@@ -203,3 +204,14 @@ def test_near_copies_are_packed_apart(spark, tmp_path):
     spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
     got = packing.packed_documents(spark, str(tmp_path)).collect()
     assert len(got) == 4 and len({r.sequence_id for r in got}) == 3
+
+
+@pytest.mark.parametrize("work", [lambda docs: language.identify(docs, None), near_dedup.near_copies])
+def test_python_tasks_get_few_texts_at_a_time(spark, work):
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(rows)
+    spark.conf.set(rows, "10000")
+    work(spark.createDataFrame([(1, "some words of a text")], "doc_id long, text string"))
+    sizes = F.pandas_udf(lambda ids: ids * 0 + len(ids), "long")
+    assert spark.range(0, 5000, 1, 1).select(sizes("id").alias("n")).agg(F.max("n")).first()[0] <= 1000
+    spark.conf.set(rows, before)
