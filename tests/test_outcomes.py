@@ -12,6 +12,7 @@ from pricestruct.operators import overlap
 from pricestruct.operators import returns as RT
 from pricestruct.operators import selector as SL
 from pricestruct.operators.bars import ticks_to_bars
+from pricestruct.session import stage_table
 
 T0 = dt.datetime(2024, 3, 5)
 DAY = dt.timedelta(days=1)
@@ -120,3 +121,20 @@ def test_first_price_reaching_a_bound():
         for bound in (0.0, 2, 4, 5.5, 9, 10, np.nan):
             want = next((i for i in range(begin, 8) if prices[i] >= bound), 8)
             assert O.first_reaching(prices, np.array([begin]), np.array([bound])).tolist() == [want]
+
+
+def test_ways_between_blocks_start_where_blocks_are_entered(spark, monkeypatch):
+    written = {}
+
+    def counted(df, folder):
+        out = stage_table(df, folder)
+        written[folder.rsplit("/", 1)[1]] = out.count()
+        return out
+
+    monkeypatch.setattr(overlap, "BLOCK", 100)
+    monkeypatch.setattr(overlap, "stage_table", counted)
+    trades = spark.range(1000).selectExpr("'AAA' symbol", "id setup_id", "timestamp_seconds(id * 3600) signal_ts",
+                                          "timestamp_seconds(id * 3600 + 9000) exit_ts")
+    assert {r.setup_id for r in overlap.one_at_a_time(trades, ["symbol"]).collect()} == set(range(0, 1000, 3))
+    # three ways at most lead into each of the ten blocks
+    assert written["ways-0"] <= 30
