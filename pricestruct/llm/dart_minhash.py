@@ -50,10 +50,11 @@ def throw(elements: np.ndarray, weights: np.ndarray, heights: np.ndarray, ahead:
         turns = np.arange(turn, turn + ahead, dtype=np.uint64) + np.uint64(1)
         dart = mixed(seed[:, None] + turns * STEP)
         landed = at[:, None] - np.cumsum(np.log(share(dart)), axis=1)
-        row, place = np.nonzero(landed <= limit[:, None])
-        hit = share(mixed(dart[row, place] ^ STEP)) < room[row]
-        row, place = row[hit], place[hit]
-        found.append((owner[row], dart[row, place], landed[row, place]))
+        hit = landed <= limit[:, None]
+        part = np.flatnonzero(room < 1)      # all darts hit a column that is full
+        if len(part):
+            hit[part] &= share(mixed(dart[part] ^ STEP)) < room[part, None]
+        found.append((np.repeat(owner, np.count_nonzero(hit, axis=1)), dart[hit], landed[hit]))
         going = landed[:, -1] <= limit
         seed, at, room, limit, owner = seed[going], landed[going, -1], room[going], limit[going], owner[going]
         turn += ahead
@@ -75,12 +76,10 @@ def signatures(sets: np.ndarray, elements: np.ndarray, weights: np.ndarray, n_se
                 own = np.flatnonzero((missing & (kind == one))[sets])
                 row, names, landed = throw(elements[own], weights[own], heights[sets[own]], 2 ** one)
                 aims = sets[own][row] * k + (names % np.uint64(k)).astype(np.int64)
-                order = np.argsort(aims.astype(np.uint16) if n_sets * k <= 1 << 16 else aims, kind="stable")
-                aims, names, landed = aims[order], names[order], landed[order]
-                first = np.flatnonzero(np.diff(aims, prepend=-1))
-                lowest = np.repeat(np.minimum.reduceat(landed, first), np.diff(np.append(first, len(aims))))
-                lowest = landed == lowest
-                found.reshape(-1)[aims[lowest]] = names[lowest]
-                missing[kind == one] &= np.bincount(aims[first] // k, minlength=n_sets)[kind == one] < k
+                lowest = np.full(n_sets * k, np.inf)
+                np.minimum.at(lowest, aims, landed)
+                first = landed == lowest[aims]
+                found.reshape(-1)[aims[first]] = names[first]
+                missing[kind == one] &= np.isinf(lowest).reshape(n_sets, k).any(axis=1)[kind == one]
             heights = np.where(missing, 2 * heights, heights)
     return found

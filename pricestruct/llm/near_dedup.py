@@ -4,7 +4,7 @@ ones counted as often as they occur.
 Weighted MinHash signatures, cut into bands, bring likely pairs together; the runs
 themselves decide.  Texts of the same words are handled as one from the start.  In a band
 bucket with few texts all are compared.  In a larger one each is compared with a leader,
-then, as long as that joins groups, with the text that has the most links so far: the
+then, as long as that joins many, with the text that has the most links so far: the
 original of a large family of copies soon leads its buckets, and the work stays in
 proportion to the bucket.  Where a large bucket still holds several groups, such as pages
 with much common boilerplate, its texts are joined on their rarest runs, which finds every
@@ -37,8 +37,20 @@ BANDS, ROWS = 24, 6      # finds a pair at 0.8 with probability 0.999, one at 0.
 SMALL_BUCKET = 6         # texts that are all compared with one another
 TOGETHER = 1 << 20       # characters of texts that are sketched together
 RUN_TEXTS = 1024         # texts with one run that a task pairs with as many others
+FEW_LINKS = 100          # leaders that find no more are the last; a join finds the other pairs
 
 WORD = re.compile(r"\w+")
+# Latin-1 with blanks for all that is in no word
+PLAIN = bytes(i if WORD.match(chr(i)) else 32 for i in range(256))
+
+
+def words_of(text: str) -> list[str]:
+    """The words in small letters; texts in Latin-1 take a shorter way to the same."""
+    text = text.lower()
+    try:
+        return text.encode("latin-1").translate(PLAIN).decode("latin-1").split()
+    except UnicodeEncodeError:
+        return WORD.findall(text)
 
 
 def sketch(texts: list[str]) -> pd.DataFrame:
@@ -48,7 +60,7 @@ def sketch(texts: list[str]) -> pd.DataFrame:
     A text shorter than a run is one run.  Repeated runs weigh by their count, and each
     repetition has a hash of its own, so that shares of hashes are shares of weight.
     """
-    words = [WORD.findall(text.lower()) for text in texts]
+    words = [words_of(text) for text in texts]
     out = [(None, [], None)] * len(texts)
     some = [i for i, own in enumerate(words) if own]
     if not some:
@@ -85,12 +97,18 @@ def sketch(texts: list[str]) -> pd.DataFrame:
 
 
 def sketches(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-    """Sketch texts together as long as they are not many or long."""
+    """Sketch texts together as long as they are not many or long.
+
+    Of equal texts in a batch all get the digest, but only the first gets bands and runs.
+    """
     for batch in batches:
-        texts = batch.fillna("").tolist()
+        codes, texts = pd.factorize(batch.fillna(""))
         ends = np.cumsum([len(t) for t in texts]) // TOGETHER
-        for _, group in groupby(range(len(texts)), lambda i: (ends[i], i // 256)):
-            yield sketch([texts[i] for i in group])
+        groups = groupby(range(len(texts)), lambda i: (ends[i], i // 256))
+        found = [row for _, group in groups for row in sketch([texts[i] for i in group]).itertuples(index=False, name=None)]
+        again = pd.Series(codes).duplicated()
+        yield pd.DataFrame([(found[code][0], None, None) if repeated else found[code] for code, repeated in zip(codes, again)],
+                           columns=["digest", "bands", "runs"])
 
 
 def similarity(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -181,10 +199,13 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     sketched = F.pandas_udf(sketches, "digest binary, bands array<long>, runs binary")
     rows = docs.select(F.col(id_col).alias("doc_id"), sketched(F.col(text_col).cast("string")).alias("s"))
     rows = stage(rows.select("doc_id", "s.*"), "sketches")
-    keys = rows.select("digest", F.explode("bands").alias("band")).distinct()
-    sizes = keys.groupBy("band").agg(F.count(F.lit(1)).alias("size"))
-    members = stage(keys.join(sizes.filter("size > 1"), "band"), "buckets")
-    runs = stage(rows.select("digest", "runs").join(members.select("digest").distinct(), "digest", "left_semi")
+    # most bands have one text; the others are counted again without copies
+    size = F.count(F.lit(1)).over(Window.partitionBy("band"))
+    shared = (rows.select("digest", F.explode("bands").alias("band")).withColumn("size", size).filter("size > 1")
+              .select("digest", "band").distinct())
+    members = stage(shared.withColumn("size", size).filter("size > 1"), "buckets")
+    runs = stage(rows.filter("runs is not null").select("digest", "runs")
+                 .join(members.select("digest").distinct(), "digest", "left_semi")
                  .groupBy("digest").agg(F.first("runs").alias("runs")), "runs")
 
     small = members.filter(F.col("size") <= SMALL_BUCKET).select("band", "digest")
@@ -208,15 +229,19 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  .join(seen, ["a", "b"], "left_anti"))
         new = stage(compared(pairs, runs), "links")
         seen = seen.union(new)
-        if not new.filter(F.col("similarity") >= threshold).head(1):
+        found = new.filter(F.col("similarity") >= threshold).count()
+        if found <= FEW_LINKS:
             break
     several = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
     texts = stage(placed.join(several, "band", "left_semi").select("digest", "component").distinct(), "ungrouped")
+    links = seen.filter(F.col("similarity") >= threshold)
     if texts.head(1):
         pairs = pairs_between_groups(texts, runs, threshold).join(seen, ["a", "b"], "left_anti")
         new = stage(compared(pairs, runs).filter(F.col("similarity") >= threshold), "links")
-        if new.head(1):
-            groups = components(links.union(new))
+        found += len(new.head(1))
+        links = links.union(new)
+    if found:
+        groups = components(links)
     named = (rows.select("doc_id", "digest").join(groups.withColumnRenamed("node", "digest"), "digest", "left")
              .select("doc_id", F.coalesce("component", "digest").alias("component")))
     classes = named.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("class_id"))

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 
 from pricestruct.llm import components, dart_minhash, exact_dedup, line_dedup, near_dedup
 from pricestruct.session import fresh_run_dir
@@ -99,6 +100,19 @@ def test_near_copies_with_repeated_passages(spark):
     assert {i: c for i, c in got.items() if i != c} == want
 
 
+def test_words_of_texts_in_and_outside_latin_1():
+    text = "It's ÉTÉ_2²\xa0\x85\x1fµ-Straße " + "".join(map(chr, range(256)))
+    for own in (text, text + " Ωmega’s"):
+        assert near_dedup.words_of(own) == re.findall(r"\w+", own.lower())
+
+
+def test_equal_texts_are_sketched_once():
+    texts = pd.Series(["some words", None, "some words", "other words", "Some words!", ""])
+    got = pd.concat(near_dedup.sketches(iter([texts])), ignore_index=True)
+    assert got.digest[0] == got.digest[2] == got.digest[4] != got.digest[3] and got.digest[[1, 5]].isna().all()
+    assert got.runs.notna().tolist() == [True, False, False, True, True, False]
+
+
 def later_copies(docs, least):
     """Lines in later copies of repeated runs, by following every pair of equal lines."""
     seen, gone = defaultdict(list), defaultdict(set)
